@@ -1,0 +1,87 @@
+"""Folder operations on any file system that Spark can reach: local, HDFS or cloud storage."""
+
+import posixpath
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+
+class Storage:
+    """The Hadoop file system that holds `location`."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries, without the hidden ones. Empty if it does not exist."""
+        if not self.exists(folder):
+            return []
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def size_of(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def make_folder(self, folder: str) -> None:
+        self._fs.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. An existing target is an error, so nothing is ever replaced."""
+        target_path = self._path(target)
+        if self._fs.exists(target_path):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), target_path):
+            raise OSError(f"could not move {source} to {target}")
+
+
+class OwnFolders(Storage):
+    """Storage that makes folders and remembers them. Only those can be removed again."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._made: set[str] = set()
+
+    def make_unique(self, prefix: str) -> str:
+        """Make a folder that did not exist before, with a path that starts with `prefix`."""
+        folder = prefix + uuid.uuid4().hex
+        self.make_folder(folder)
+        self._made.add(folder)
+        return folder
+
+    def write_once(self, folder: str, write: Callable[[str], None]) -> bool:
+        """Make `folder` appear whole or not at all. Returns False, without writing, if it exists.
+
+        `write` fills a hidden sibling, which is then renamed. Like Spark's own streaming checkpoints, this
+        relies on the file system renaming atomically.
+        """
+        if self.exists(folder):
+            return False
+        draft = f"{posixpath.dirname(folder)}/_draft-{uuid.uuid4().hex}"
+        self._made.add(draft)
+        try:
+            write(draft)
+            self.move(draft, folder)
+        finally:
+            self.discard(draft)
+        self._made.add(folder)
+        return True
+
+    def remember(self, folder: str, word: str) -> str:
+        """The word kept in `folder`. The first call keeps `word` there, for all later calls and runs."""
+        self.write_once(folder, lambda draft: self.make_folder(f"{draft}/{word}"))
+        return self.names_in(folder)[0]
+
+    def discard(self, folder: str) -> None:
+        """Remove `folder` if this object made it, and leave it alone otherwise."""
+        if folder in self._made:
+            self._made.remove(folder)
+            self._fs.delete(self._path(folder), True)

@@ -1,0 +1,51 @@
+"""Intermediate tables, kept in the shared folder that the cluster names in `spark.checkpoint.dir`.
+
+A written table cuts lineage, outlives any executor and tells the optimizer its true size, so that Spark
+broadcasts it only if it really is small.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstream.sources.files import OwnFolders
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may do without a configured one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/tillstream-{context.applicationId}"
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder. Like a checkpoint it stays, because lazy results may still read from it."""
+    root = shared_root(spark)
+    return OwnFolders(spark, root).make_unique(f"{root}/{label}-")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new, empty folder that is removed when the block ends."""
+    root = shared_root(spark)
+    storage = OwnFolders(spark, root)
+    folder = storage.make_unique(f"{root}/{label}-")
+    try:
+        yield folder
+    finally:
+        storage.discard(folder)
+
+
+def materialize(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Compute `rows` once and return them as a table stored in `folder`, by default a new work folder."""
+    spark = rows.sparkSession
+    path = f"{folder or work_folder(spark, name)}/{name}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
