@@ -8,6 +8,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillstream.plans.sql import expand
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in the folder."""
@@ -20,7 +22,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with connect(data_dir) as connection:
-        return pa.table(connection.sql(sql))
+        return pa.table(connection.sql(expand(sql)))
+
+
+def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
+    return rows_of(run_sql(data_dir, sql))
 
 
 def _plain(value):

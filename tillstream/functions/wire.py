@@ -34,7 +34,9 @@ def parse_whole(text: Column, data_type: str) -> Column:
         f"values array<{data_type}>, closed boolean",
         STRICT_JSON,
     )
-    return F.when(document["closed"] & (F.size(document["values"]) == 1), F.get(document["values"], 0))
+    # Each mention of `document` may parse the text again, so it is tested through a lambda's argument.
+    complete = F.filter(F.array(document), lambda parsed: parsed["closed"] & (F.size(parsed["values"]) == 1))
+    return F.get(F.get(complete, 0)["values"], 0)
 
 
 def is_quoted(text: Column) -> Column:

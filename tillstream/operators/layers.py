@@ -74,6 +74,13 @@ def with_silver_types(records: DataFrame, feed: Feed) -> DataFrame:
     return records.withColumns({field.column: F.col(field.column).cast(field.silver_type) for field in feed.fields})
 
 
+def from_silver(silver: DataFrame, feed: Feed) -> DataFrame:
+    """Silver rows in the form that reports take: column names, and store and item ids as numbers again."""
+    ids = [field for field in feed.fields if field.silver_type == "string" and field.sent_type != "string"]
+    numbers = {field.column: F.col(field.column).try_cast(field.sent_type) for field in ids}
+    return with_column_names(silver, feed).withColumns(numbers)
+
+
 def with_key_names(records: DataFrame, feed: Feed) -> DataFrame:
     """Rename `order_id` to `OrderID`, and so on."""
     return records.withColumnsRenamed(dict(zip(feed.columns, feed.keys)))

@@ -80,10 +80,11 @@ def validate(messages: DataFrame, feed: Feed) -> DataFrame:
     # Any value fits a text field, so this second reading tells a missing field from a mistyped one. It is
     # evaluated only for the few messages that have a null field.
     untyped = parse_payload(wire_decode(text), ", ".join(f"{key} string" for key in feed.keys))
+    lacks_field = F.exists(F.array(untyped), lambda fields: _any_null(fields, feed))
     reason = (
         F.when(is_empty(text), "empty")
         .when(payload.isNull(), "malformed")
-        .when(_any_null(payload, feed), F.when(_any_null(untyped, feed), "missing_field").otherwise("wrong_type"))
+        .when(_any_null(payload, feed), F.when(lacks_field, "missing_field").otherwise("wrong_type"))
         .otherwise(_broken_rule(payload, feed))
     )
     return (

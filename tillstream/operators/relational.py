@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,14 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table of settings, such as reader groups. More than `limit` is an error."""
+    collected = rows.take(limit + 1)
+    if len(collected) > limit:
+        raise ValueError(f"more than {limit} {what}")
+    return collected
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables. Columns are matched by name, and are null where a table lacks them."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -9,7 +9,7 @@ from tillstream.functions.clock import DAY, HOUR, day_start, floor_time, monday_
 from tillstream.functions.measures import share_within, top_value, total
 from tillstream.operators.orders import dated, line_sums_by, listed_stores
 from tillstream.operators.percentiles import percentile, ranked_histogram, sample_stddev
-from tillstream.operators.relational import join_null_safe
+from tillstream.operators.relational import join_null_safe, union_all
 from tillstream.schemas import STORE
 
 
@@ -67,17 +67,19 @@ def order_value_percentiles(orders: DataFrame) -> DataFrame:
 def regional_rollup(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales of every listed store, region and country and of the chain, each as a share of the level above."""
     per_store = listed_stores(stores, "sales_region").join(sales_performance(orders, STORE), STORE, "left")
-    level = (
-        F.when(F.grouping("country") == 1, "chain")
-        .when(F.grouping("sales_region") == 1, "country")
-        .when(F.grouping("store_id") == 1, "region")
-        .otherwise("store")
-    )
-    levels = per_store.rollup("country", "sales_region", "store_id").agg(
-        level.alias("rollup_level"),
+    measures = [
         F.count("*").alias("store_count"),
         total("order_count").alias("order_count"),
         total("revenue").alias("revenue"),
+    ]
+    keys = ["country", "sales_region", "store_id"]
+    level = F.when(F.grouping("sales_region") == 1, "country").when(F.grouping("store_id") == 1, "region")
+    parts = per_store.groupingSets([keys[:1], keys[:2], keys], *keys)
+    levels = union_all(
+        [
+            parts.agg(level.otherwise("store").alias("rollup_level"), *measures),
+            per_store.agg(F.lit("chain").alias("rollup_level"), *measures),
+        ]
     )
     # A parent's revenue is the sum over its children, which are the rows of a level that share its keys.
     siblings = Window.partitionBy(
@@ -88,9 +90,7 @@ def regional_rollup(orders: DataFrame, stores: DataFrame) -> DataFrame:
     parent_share = F.try_divide("revenue", F.sum("revenue").over(siblings))
     return levels.select(
         "rollup_level",
-        "country",
-        "sales_region",
-        "store_id",
+        *keys,
         "store_count",
         "order_count",
         "revenue",

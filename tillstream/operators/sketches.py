@@ -80,7 +80,8 @@ def popular_baskets(items: DataFrame, min_share: float = 0.005, error: float = 0
         .groupBy(F.spark_partition_id() % TOP_K_MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(basket, {counters})").alias("sketch"), F.count("*").alias("n"))
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row when there are no baskets, and so no sketches to merge.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("total_baskets")
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {most_popular})")

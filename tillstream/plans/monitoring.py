@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs.lake_tables import quarantine_messages
+from tillstream.jobs.reconcile import reconcile_layers
 from tillstream.operators import log_health, message_checks
 from tillstream.operators.relational import union_all
 from tillstream.schemas import FEEDS
@@ -10,6 +11,7 @@ from tillstream.sources.dataset import Dataset
 from tillstream.sources.lake import Lake
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.freshness import FreshnessMonitor
+from tillstream.streaming.ingest import run_all_layers
 
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,14 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_checks.schema_drift(Dataset(spark, data_dir).messages)
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a run through all layers, whether each holds exactly the rows that the one before gave it."""
+    data, lake = Dataset(spark, data_dir), Lake.scratch(spark, "reconciliation")
+    warehouse = Warehouse.in_folder(spark, lake.path("warehouse"))
+    run_all_layers(data.log, lake, warehouse)
+    return reconcile_layers(data.messages, lake, warehouse)
+
+
 def ingest_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latency of each batch on the way to bronze, silver and the warehouse, and whether a layer stalls."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark, "freshness")

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs.lake_tables import upsert_menu
-from tillstream.jobs.publish import publish_records, publish_till_lines, published_records
+from tillstream.jobs.publish import publish_orders, publish_records, publish_till_lines, published_records
 from tillstream.operators import pricing
 from tillstream.operators.generate import SyntheticOrders
 from tillstream.operators.relational import union_all
@@ -30,12 +30,16 @@ def assemble_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.assemble_orders(pricing.price_lines(data.till_lines, data.menu))
 
 
+def _both_topics(log: FileLog) -> DataFrame:
+    return union_all(published_records(log, feed).select("topic", *feed.columns) for feed in FEEDS)
+
+
 def publish_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the till lines and their orders to a new log, and decode what the log then holds."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark, "order-feed")
     log = FileLog(spark, lake.path("log"))
     publish_till_lines(data.till_lines, data.menu, log, lake)
-    return union_all(published_records(log, feed).select("topic", *feed.columns) for feed in FEEDS)
+    return _both_topics(log)
 
 
 def republish_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +69,11 @@ def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the orders of `generate_orders`."""
     return _as_many_as_stored(Dataset(spark, data_dir)).items()
+
+
+def publish_generated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the synthetic orders and their lines as a load test, and decode what the log then holds."""
+    generated = _as_many_as_stored(Dataset(spark, data_dir))
+    log = FileLog(spark, Lake.scratch(spark, "generated-feed").path("log"))
+    publish_orders(generated.orders(), generated.items(), log)
+    return _both_topics(log)

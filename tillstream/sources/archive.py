@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.operators.relational import empty_table
 from tillstream.sources.files import Storage
 
 # Only a line feed ends a line; by default Spark would also split at carriage returns.
@@ -30,7 +31,6 @@ def write_compacted(lines: DataFrame, root: str) -> None:
 
     Rebalancing gathers a day's lines, and splits a day that is too large for one task.
     """
-    Storage(lines.sparkSession, root).make_folder(root)
     (
         lines.select("topic", "archive_day", "line")
         .hint("rebalance", "topic", "archive_day")
@@ -42,5 +42,7 @@ def write_compacted(lines: DataFrame, root: str) -> None:
 
 
 def read_compacted(spark: SparkSession, root: str) -> DataFrame:
-    reader = spark.read.schema("line string, topic string, archive_day date")
-    return reader.text(root, lineSep=LINE_FEED)
+    schema = "line string, topic string, archive_day date"
+    if not Storage(spark, root).names_in(root):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).text(root, lineSep=LINE_FEED)

@@ -9,7 +9,19 @@ from tillstream.schemas import ITEMS, ORDERS, Feed
 from tillstream.sources.lake import stream_files
 from tillstream.sources.log import FileLog
 
-BACKLOG = "raw_value string, producer_timestamp timestamp"
+TABLES = {
+    "broker_log": schemas.MESSAGE,
+    "consumer_offsets": f"group_id string, {schemas.OFFSETS}",
+    "bronze_order_backlog": "raw_value string, producer_timestamp timestamp",
+    "bronze_item_backlog": "raw_value string, producer_timestamp timestamp",
+    "archive_files": "file_path string, file_text string",
+    "store_orders": schemas.STORED_ORDERS,
+    "order_items": schemas.STORED_ITEMS,
+    "till_lines": schemas.TILL_LINES,
+    "menu": schemas.MENU,
+    "menu_file": "line_no bigint, line_text string",
+    "stores": schemas.STORES,
+}
 BACKLOG_TABLES = {ORDERS.topic: "bronze_order_backlog", ITEMS.topic: "bronze_item_backlog"}
 
 
@@ -23,8 +35,8 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
     @property
     def log(self) -> FileLog:
@@ -32,44 +44,44 @@ class Dataset:
 
     @property
     def messages(self) -> DataFrame:
-        return self._read("broker_log", schemas.MESSAGE)
+        return self.read("broker_log")
 
     @property
     def consumer_offsets(self) -> DataFrame:
-        return self._read("consumer_offsets", f"group_id string, {schemas.OFFSETS}")
+        return self.read("consumer_offsets")
 
     @property
     def archive_files(self) -> DataFrame:
-        return self._read("archive_files", "file_path string, file_text string")
+        return self.read("archive_files")
 
     @property
     def orders(self) -> DataFrame:
-        return self._read("store_orders", schemas.STORED_ORDERS)
+        return self.read("store_orders")
 
     @property
     def items(self) -> DataFrame:
-        return self._read("order_items", schemas.STORED_ITEMS)
+        return self.read("order_items")
 
     @property
     def till_lines(self) -> DataFrame:
-        return self._read("till_lines", schemas.TILL_LINES)
+        return self.read("till_lines")
 
     @property
     def menu(self) -> DataFrame:
-        return self._read("menu", schemas.MENU)
+        return self.read("menu")
 
     @property
     def menu_file(self) -> DataFrame:
-        return self._read("menu_file", "line_no bigint, line_text string")
+        return self.read("menu_file")
 
     @property
     def stores(self) -> DataFrame:
-        return self._read("stores", schemas.STORES)
+        return self.read("stores")
 
     def backlog(self, feed: Feed) -> DataFrame:
         """The bronze rows of a feed that wait to be parsed."""
-        return self._read(BACKLOG_TABLES[feed.topic], BACKLOG).withColumnRenamed("raw_value", "value")
+        return self.read(BACKLOG_TABLES[feed.topic]).withColumnRenamed("raw_value", "value")
 
     def backlog_stream(self, feed: Feed) -> DataFrame:
-        path = self.path(BACKLOG_TABLES[feed.topic])
-        return stream_files(self.spark, path, BACKLOG).withColumnRenamed("raw_value", "value")
+        table = BACKLOG_TABLES[feed.topic]
+        return stream_files(self.spark, self.path(table), TABLES[table]).withColumnRenamed("raw_value", "value")

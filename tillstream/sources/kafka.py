@@ -8,8 +8,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.operators.relational import collect_at_most
 from tillstream.sources.log import Subscription, start_offsets
 
+MAX_PARTITIONS = 200_000
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source, with the columns of `schemas.MESSAGE`."""
@@ -38,7 +41,7 @@ def topic_options(subscription: Subscription) -> dict[str, str]:
 def offsets_json(offsets: DataFrame) -> str:
     """A table with one row per topic partition, in the form that `startingOffsets` takes."""
     by_topic: dict[str, dict[int, int]] = {}
-    for topic, partition_no, next_offset in offsets.collect():
+    for topic, partition_no, next_offset in collect_at_most(offsets, MAX_PARTITIONS, "topic partitions"):
         by_topic.setdefault(topic, {})[partition_no] = next_offset
     return json.dumps(by_topic, sort_keys=True)
 

@@ -11,6 +11,9 @@ from tillstream.sources.batch_tables import BatchTable, KeyedTable
 from tillstream.sources.files import Storage
 from tillstream.sources.scratch import work_folder
 
+# Formats that are just files. Any other, such as `delta`, is taken to keep its own schema and file list.
+PLAIN_FORMATS = ("parquet", "orc")
+
 
 def stream_files(
     spark: SparkSession,
@@ -20,13 +23,10 @@ def stream_files(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a table as a stream: all that it holds, then whatever is added. It may be a single file."""
-    storage = Storage(spark, path)
-    if storage.is_file(path):
+    if Storage(spark, path).is_file(path):
         # The file source takes a folder or a glob, so name the file by a glob that matches nothing else.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    elif not storage.exists(path):
-        storage.make_folder(path)
     return spark.readStream.format(file_format).schema(schema).options(**(options or {})).load(path)
 
 
@@ -56,11 +56,20 @@ class Lake:
     def read(self, table: str, schema: str | StructType | None = None) -> DataFrame:
         """A snapshot of the committed rows. Without `schema`, it has every column that any append wrote."""
         reader = self.spark.read.format(self.file_format)
-        reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
+        if self.file_format in PLAIN_FORMATS:
+            reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
         return reader.load(self.path(table))
 
     def stream(self, table: str, schema: str) -> DataFrame:
-        return stream_files(self.spark, self.path(table), schema, self.file_format)
+        if self.file_format in PLAIN_FORMATS:
+            return stream_files(self.spark, self.path(table), schema, self.file_format)
+        return self.spark.readStream.format(self.file_format).load(self.path(table))
+
+    def register(self, table: str) -> None:
+        """Make an existing table known to the catalog under its name, for `spark.table` and SQL."""
+        if not self.spark.catalog.tableExists(table):
+            self.spark.catalog.createTable(table, self.path(table), self.file_format, self.read(table).schema)
+        self.spark.catalog.refreshTable(table)
 
     def append(self, rows: DataFrame, table: str) -> None:
         rows.write.save(self.path(table), self.file_format, "append")

@@ -8,10 +8,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.relational import empty_table
 from tillstream.operators.sequencing import with_sequence
 from tillstream.schemas import MESSAGE, OFFSETS, PARTITION
-from tillstream.sources.files import OwnFolders, Storage
+from tillstream.sources.files import OwnFolders
 from tillstream.sources.lake import stream_files
 from tillstream.sources.scratch import temporary_folder
 
@@ -84,8 +83,6 @@ class FileLog:
     stream_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        if not Storage(self.spark, self.path).exists(self.path):
-            return empty_table(self.spark, MESSAGE)
         return self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
@@ -113,6 +110,8 @@ class FileLog:
 
         The messages are never shuffled, and all of them become visible at once.
         """
+        storage = OwnFolders(self.spark, self.path)
+        storage.make_folder(self.path)
         ends = end_offsets(self.read().where(F.col("topic") == topic)).drop("topic")
         with temporary_folder(self.spark, "publish") as folder:
             numbered = with_sequence(values, "turn", folder).rows
@@ -129,5 +128,4 @@ class FileLog:
                     F.lit(0).alias("ts_type"),
                 )
             )
-            segment = f"{self.path}/segment-{uuid.uuid4().hex}"
-            OwnFolders(self.spark, self.path).write_once(segment, messages.write.parquet)
+            storage.write_once(f"{self.path}/segment-{uuid.uuid4().hex}", messages.write.parquet)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.orders import strict_int
+from tillstream.operators.pricing import next_prices
 
 # Numbers are read as text and checked afterwards, so that a bad one leaves the line's other fields intact.
 CSV_SCHEMA = "Id string, Item string, Price string"
@@ -26,6 +27,12 @@ def read_menu(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(*_menu_columns(F.struct(*lines.columns)))
 
 
+def read_price_list(spark: SparkSession, path: str) -> DataFrame:
+    """The menu that a CSV file describes: for each id, its last usable line."""
+    place_in_file = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return next_prices(read_menu(spark, path).withColumn("line_no", place_in_file))
+
+
 def parse_menu_lines(lines: DataFrame) -> DataFrame:
     """Add the menu columns to a file held as (line_no, line_text) rows, without header and empty lines."""
     header_no = lines.agg(F.min("line_no")).scalar()

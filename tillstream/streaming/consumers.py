@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.measures import whole_quotient
 from tillstream.operators.layers import to_bronze
-from tillstream.operators.relational import last_per
+from tillstream.operators.relational import collect_at_most, last_per
 from tillstream.schemas import BRONZE, OFFSETS, PARTITION, POSITION
 from tillstream.session import run_together
 from tillstream.sources.batch_tables import BATCH_ID, BatchTable, KeyedTable
@@ -23,6 +23,9 @@ from tillstream.streaming.runner import DRAIN, start_append, start_batches
 
 RECEIVED = f"topic string, partition_no bigint, msg_offset bigint, {BRONZE}"
 
+# Every group is a streaming query of its own.
+MAX_GROUPS_PER_SESSION = 256
+
 
 def start_subscription(
     log: MessageLog, lake: Lake, table: str, subscription: Subscription, trigger: str = DRAIN
@@ -76,7 +79,8 @@ def resume_groups(
         subscription = Subscription(topics, start=saved_offsets.where(F.col("group_id") == group_id))
         return ReaderGroup(lake, group_id).start(log, subscription, trigger)
 
-    topics_of = dict(saved_offsets.groupBy("group_id").agg(F.collect_set("topic")).collect())
+    groups = saved_offsets.groupBy("group_id").agg(F.collect_set("topic"))
+    topics_of = dict(collect_at_most(groups, MAX_GROUPS_PER_SESSION, "reader groups"))
     queries = run_together(lake.spark, *(partial(resume, *group) for group in topics_of.items()))
     return dict(zip(topics_of, queries))
 

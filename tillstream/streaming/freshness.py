@@ -22,8 +22,8 @@ from tillstream.streaming.runner import DRAIN, await_all
 
 # Times are epoch seconds. `oldest`, `mean` and `newest` describe the broker times of the batch's messages.
 BATCH_RECORD = (
-    "layer string, topic string, batch_no bigint, committed double, messages bigint, oldest double, "
-    "mean double, newest double"
+    "layer string, topic string, batch_no bigint, started double, committed double, messages bigint, "
+    "oldest double, mean double, newest double"
 )
 LAYER = ["layer", "topic"]
 
@@ -55,8 +55,8 @@ class FreshnessMonitor:
                 if times and times.messages and progress.batchId > self._recorded_up_to.get((layer, topic), -1):
                     started = datetime.fromisoformat(progress.timestamp).timestamp()
                     committed = started + progress.durationMs["triggerExecution"] / 1000
-                    batch = {"layer": layer, "topic": topic, "batch_no": progress.batchId, "committed": committed}
-                    records.append(batch | times.asDict())
+                    batch = {"layer": layer, "topic": topic, "batch_no": progress.batchId}
+                    records.append({**batch, "started": started, "committed": committed, **times.asDict()})
                     self._recorded_up_to[layer, topic] = progress.batchId
         if records:
             self.lake.append(self.lake.spark.createDataFrame(pa.Table.from_pylist(records)), self.table)
@@ -64,9 +64,11 @@ class FreshnessMonitor:
     def export(self, warehouse: Warehouse) -> None:
         """Replace the warehouse tables, and record the silver batches that are new there as one batch."""
         new = _waiting_batches(self.batches()).where(F.col("layer") == "warehouse")
+        started = time.time()
         export_silver(self.lake, warehouse, "overwrite")
         exported = new.groupBy(*LAYER).agg(
             F.coalesce(F.max("last_batch_no") + 1, F.lit(0)).alias("batch_no"),
+            F.lit(started).alias("started"),
             F.lit(time.time()).alias("committed"),
             F.sum("messages").alias("messages"),
             F.min("oldest").alias("oldest"),
@@ -115,8 +117,16 @@ class FreshnessMonitor:
 
 
 def _waiting_batches(batches: DataFrame) -> DataFrame:
-    """The bronze and silver batches that the next layer has not taken in full, listed under that layer."""
-    taken = batches.groupBy(*LAYER).agg(F.sum("messages").alias("taken"), F.max("batch_no").alias("last_batch_no"))
+    """The bronze and silver batches that the next layer has yet to take, listed under that layer.
+
+    Both the times and the counts must say so. Either alone could raise a false alarm: the times when two
+    batches nearly coincide, the counts when a batch went unrecorded.
+    """
+    taken = batches.groupBy(*LAYER).agg(
+        F.sum("messages").alias("taken"),
+        F.max("batch_no").alias("last_batch_no"),
+        F.max("started").alias("last_started"),
+    )
     next_layer = F.when(F.col("layer") == "bronze", "silver").when(F.col("layer") == "silver", "warehouse")
     return (
         batches.withColumn("offered", F.sum("messages").over(Window.partitionBy(*LAYER).orderBy("batch_no")))
@@ -124,7 +134,7 @@ def _waiting_batches(batches: DataFrame) -> DataFrame:
         .dropna(subset="layer")
         .join(taken, LAYER, "left")
         .withColumn("messages", F.least("messages", F.col("offered") - F.coalesce("taken", F.lit(0))))
-        .where(F.col("messages") > 0)
+        .where((F.col("messages") > 0) & (F.col("committed") > F.coalesce("last_started", F.lit(0))))
     )
 
 

@@ -3,12 +3,13 @@
 A trigger is either `DRAIN`, which processes what is there and stops, or an interval such as `"20 seconds"`.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstream.session import settings
 from tillstream.sources.lake import Lake
 
 DRAIN = "drain"
@@ -26,28 +27,15 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Held while a query starts with settings of its own, so that two threads cannot restore each other's.
+_STARTING = threading.Lock()
+
 
 def _writer(stream: DataFrame, checkpoint: str, trigger: str) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True) if trigger == DRAIN else writer.trigger(processingTime=trigger)
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings while a query starts. The query keeps a copy, and the session gets its own back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def start_append(stream: DataFrame, lake: Lake, table: str, trigger: str) -> StreamingQuery:
     """Append a stream to a lake table exactly once, under a checkpoint named after the table."""
     writer = _writer(stream, lake.checkpoint(table), trigger).option("mergeSchema", "true")
@@ -75,7 +63,8 @@ def start_updates(
             # Spark saves a batch's state only as its output is read, even if that is stored already.
             changed.write.format("noop").mode("append").save()
 
-    with _settings(aggregate.sparkSession, state):
+    # The query keeps a copy of the settings that it starts with.
+    with _STARTING, settings(aggregate.sparkSession, state):
         return _writer(aggregate, checkpoint, trigger).outputMode("update").foreachBatch(handle).start()
 
 
@@ -85,8 +74,9 @@ def await_all(queries: Iterable[StreamingQuery], on_poll: Callable[[], None] = l
     try:
         while True:
             running = [query for query in queries if query.isActive]
-            for failure in filter(None, (query.exception() for query in queries)):
-                raise failure
+            for query in queries:
+                if failure := query.exception():
+                    raise failure
             on_poll()
             if not running:
                 return
