@@ -13,8 +13,8 @@ from tillstream.operators.archive import replay
 from tillstream.schemas import ITEMS, TOPICS
 from tillstream.sources.archive import read_archive_files, read_archive_lines, read_compacted
 from tillstream.sources.dataset import TABLES, Dataset
-from tillstream.sources.files import Storage
 from tillstream.sources.log import EARLIEST, LATEST
+from tillstream.storage import Storage
 from tillstream.streaming.archive import start_archive
 from tillstream.streaming.runner import DRAIN, await_all
 

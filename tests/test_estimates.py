@@ -14,7 +14,7 @@ from tillstream.plans import estimates
 from tillstream.plans.quality import audit_order_sample
 from tillstream.schemas import STORED_ORDERS
 from tillstream.sources.dataset import Dataset
-from tillstream.sources.files import Storage
+from tillstream.storage import Storage
 
 
 def is_close(estimate: int, exact: int) -> bool:

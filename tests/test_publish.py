@@ -12,7 +12,7 @@ from tillstream.jobs.publish import REJECTED_LINES, publish_records, publish_til
 from tillstream.plans import tills
 from tillstream.schemas import ITEMS, MESSAGE, OFFSETS, STORED_ITEMS
 from tillstream.sources.dataset import Dataset
-from tillstream.sources.kafka import from_kafka_records, offsets_json, topic_options
+from tillstream.sources.kafka import KafkaLog, from_kafka_records, topic_options
 from tillstream.sources.log import FileLog, Subscription
 
 
@@ -76,9 +76,12 @@ def test_kafka_is_asked_for_only_the_subscribed_topics():
         topic_options(Subscription(["orders"], "order*"))
 
 
-def test_kafka_start_offsets_are_nested_by_topic_and_partition(spark):
-    offsets = table(spark, OFFSETS, [("orders", 0, 5), ("orders", 1, 2**40), ("orderitems", 0, 0)])
-    assert json.loads(offsets_json(offsets)) == {"orders": {"0": 5, "1": 2**40}, "orderitems": {"0": 0}}
+def test_kafka_starts_at_the_saved_offsets_and_elsewhere_at_the_end(spark):
+    kafka = KafkaLog(spark, "broker:9092", partitions=2, options={"maxOffsetsPerTrigger": "500"})
+    saved = table(spark, OFFSETS, [("orders", 1, 2**40), ("payments", 0, 5)])
+    options = kafka.stream_options(Subscription(["orders"], start=saved))
+    assert json.loads(options.pop("startingOffsets")) == {"orders": {"0": -1, "1": 2**40}}
+    assert options == {"kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "500", "subscribe": "orders"}
 
 
 def test_kafka_records_become_log_messages(spark):

@@ -8,12 +8,14 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
+from tillstream.operators import relational
 from tillstream.operators.generate import SyntheticOrders
 from tillstream.operators.layers import to_bronze, to_silver, to_wire, typed_messages
 from tillstream.operators.sequencing import with_sequence
 from tillstream.operators.skew import HotKeys
 from tillstream.plans.catalog import all_plans
+from tillstream.plans.sql import definition_of
 from tillstream.schemas import ITEMS, ORDERS
 from tillstream.session import settings
 from tillstream.sources.dataset import Dataset
@@ -46,7 +48,8 @@ def largest_task_share(rows) -> float:
 
 
 @pytest.mark.parametrize("name", all_plans())
-def test_no_result_needs_python_a_cross_join_a_forced_broadcast_or_a_global_window(spark, empty_data, name):
+def test_no_result_needs_python_a_cross_join_a_broadcast_or_a_global_window(spark, empty_data, name, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", -1)
     with settings(spark, AS_IF_LARGE):
         plan = plan_of(all_plans()[name](spark, empty_data))
     assert not re.search("Python|InPandas|InArrow|Cartesian|Broadcast", plan)
@@ -72,6 +75,15 @@ def test_a_report_reads_only_its_columns_and_aggregates_before_its_one_shuffle(s
     assert shuffles_in(plan) == 1 and "partial_sum" in plan
 
 
+@pytest.mark.parametrize(("limit", "shuffles"), [(relational.MAX_BROADCAST_BYTES, 0), (100, 2)])
+def test_the_menu_is_broadcast_only_within_the_size_limit(spark, typical_data, monkeypatch, limit, shuffles):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", limit)
+    with settings(spark, AS_IF_LARGE):
+        priced = all_plans()["price_till_lines"](spark, typical_data)
+        assert shuffles_in(plan_of(priced)) == shuffles
+        assert_same_rows(priced, run_sql(typical_data, definition_of("price_till_lines")))
+
+
 def test_sampling_keeps_few_rows_of_a_store_before_the_shuffle(spark, typical_data):
     assert "row_number(), 20, Partial" in plan_of(all_plans()["audit_order_sample"](spark, typical_data))
 

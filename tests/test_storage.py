@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.made_up import table
+from tillstream.scratch import shared_root, temporary_folder
 from tillstream.sources.batch_tables import BatchTable, KeyedTable
-from tillstream.sources.files import OwnFolders
-from tillstream.sources.scratch import shared_root, temporary_folder
+from tillstream.storage import OwnFolders
 
 SCHEMA = "key string, value int"
 

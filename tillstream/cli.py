@@ -71,7 +71,9 @@ def _add_log(parser: ArgumentParser) -> None:
 
 def _log(spark: SparkSession, args: Namespace) -> MessageLog:
     options = dict(args.log_option)
-    return KafkaLog(spark, args.kafka, options) if args.kafka else FileLog(spark, args.log, stream_options=options)
+    if args.kafka:
+        return KafkaLog(spark, args.kafka, options=options)
+    return FileLog(spark, args.log, stream_options=options)
 
 
 def _add_lake(parser: ArgumentParser) -> None:

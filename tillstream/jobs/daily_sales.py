@@ -8,8 +8,8 @@ from tillstream.operators.layers import typed_messages
 from tillstream.operators.order_matching import latest_orders, superseding
 from tillstream.operators.orders import dated
 from tillstream.schemas import ORDERS, SENT
+from tillstream.scratch import materialize, temporary_folder
 from tillstream.sources.lake import Lake
-from tillstream.sources.scratch import materialize, temporary_folder
 
 DAY = ["country", "order_day"]
 
@@ -38,9 +38,7 @@ class DailySales:
         self.spark = lake.spark
         self.known_orders = known_orders
         self.fields = ORDERS.only("order_id", "order_date", "country", "total_amount")
-        self.ledger = lake.keyed_table(
-            "daily_sales_ledger", f"{self.fields.typed_schema}, {SENT}, merge_action string", ["order_id"]
-        )
+        self.ledger = lake.keyed_table("daily_sales_ledger", f"{self.fields.typed_schema}, {SENT}", ["order_id"])
         self.summary = lake.keyed_table(
             "daily_sales",
             "country string, order_day date, known_orders bigint, known_revenue double, added_orders bigint, "

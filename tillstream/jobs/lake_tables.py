@@ -15,10 +15,10 @@ from tillstream.operators.pricing import is_usable_price, merge_menu, next_price
 from tillstream.operators.relational import union_all
 from tillstream.operators.sales import daily_dashboard
 from tillstream.schemas import FEEDS, MENU, POSITION, Feed
+from tillstream.scratch import materialize, temporary_folder
 from tillstream.session import run_together
 from tillstream.sources.lake import Lake
 from tillstream.sources.menu_csv import parse_menu_lines
-from tillstream.sources.scratch import materialize, temporary_folder
 from tillstream.sources.warehouse import Warehouse
 
 
@@ -88,9 +88,9 @@ def load_sales_facts(
 
 
 def export_order_documents(orders: DataFrame, items: DataFrame, folder: str) -> DataFrame:
-    """Write each order with its lines as one line of JSON."""
+    """Write each order with its lines as one line of JSON, into a folder that must not exist yet."""
     documents = order_documents(orders, items)
-    documents.write.json(folder, mode="overwrite", ignoreNullFields=False)
+    documents.write.json(folder, ignoreNullFields=False)
     return orders.sparkSession.read.schema(documents.schema).json(folder)
 
 

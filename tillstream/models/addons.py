@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.baskets import item_counts, order_baskets, pair_counts, weighted_baskets
-from tillstream.operators.relational import join_null_safe
+from tillstream.operators.pricing import on_menu
+from tillstream.operators.relational import broadcast_if_small, join_null_safe
 from tillstream.operators.skew import HotKeys
-from tillstream.sources.scratch import materialize
+from tillstream.scratch import materialize
 
 # Added to an item's basket count, so that a few chance pairings of a rare item carry little weight.
 PRIOR_BASKETS = 5
@@ -27,7 +28,7 @@ def fit_addon_model(items: DataFrame, menu: DataFrame) -> DataFrame:
 
     Rows with a null `given_item` apply to every basket and make each menu item a candidate.
     """
-    baskets = weighted_baskets(order_baskets(items.join(menu, "item_id", "left_semi")))
+    baskets = weighted_baskets(order_baskets(on_menu(items, menu)))
     singles = item_counts(baskets)
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("given_item", "item_id")
     conditional = (
@@ -48,8 +49,9 @@ def suggest(baskets: DataFrame, model: DataFrame, count: int = 3) -> DataFrame:
     """
     given = F.explode(F.array_append("basket", F.lit(None).cast("bigint"))).alias("given_item")
     best_first = F.sort_array(F.collect_list(F.struct(-F.col("score"), "item_id")))
+    distinct_baskets = baskets.select("basket").distinct()
     suggestions = (
-        join_null_safe(baskets.select("basket").distinct().select("basket", given), model, ["given_item"])
+        join_null_safe(distinct_baskets.select("basket", given), broadcast_if_small(model), ["given_item"])
         .where(~F.array_contains("basket", F.col("item_id")))
         .groupBy("basket", "item_id")
         .agg(F.sum("score").alias("score"))
@@ -63,8 +65,7 @@ def suggest(baskets: DataFrame, model: DataFrame, count: int = 3) -> DataFrame:
 def try_on_hidden_items(items: DataFrame, menu: DataFrame, model: DataFrame) -> DataFrame:
     """For each order with several menu items, hide one and see whether the others lead the model to it."""
     orders = (
-        items.dropna(subset="order_id")
-        .join(menu, "item_id", "left_semi")
+        on_menu(items.dropna(subset="order_id"), menu)
         .groupBy("order_id")
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("basket"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.orders import dated, store_item_units
 from tillstream.schemas import STORE
-from tillstream.sources.scratch import materialize
+from tillstream.scratch import materialize
 
 # A day's weight in a store's level halves over this many days.
 LEVEL_HALF_LIFE_DAYS = 42

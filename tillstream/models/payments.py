@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import local_clock
 from tillstream.functions.orders import size_band
-from tillstream.operators.orders import dated, listed_stores
-from tillstream.operators.relational import union_all
+from tillstream.operators.orders import at_listed_stores, dated, with_store_details
+from tillstream.operators.relational import broadcast_if_small, union_all
 from tillstream.schemas import PAYMENT_METHODS, STORE
-from tillstream.sources.scratch import materialize
+from tillstream.scratch import materialize
 
 # The column for each of `PAYMENT_METHODS`.
 PROBABILITIES = ("p_card", "p_cash", "p_mobile")
@@ -32,7 +32,7 @@ def payable_orders(orders: DataFrame, stores: DataFrame) -> DataFrame:
     usable = orders.where(
         F.col("order_id").isNotNull() & (F.col("total_amount") > 0) & F.col("payment_method").isin(*PAYMENT_METHODS)
     )
-    return dated(usable).distinct().join(listed_stores(stores, "time_zone"), STORE)
+    return with_store_details(dated(at_listed_stores(usable, stores)).distinct(), stores, "time_zone")
 
 
 def _levels() -> dict[str, Column]:
@@ -80,7 +80,7 @@ def predict_payment(orders: DataFrame, model: DataFrame) -> DataFrame:
     scored = orders.withColumn("chain_lifts", lifts_of("chain").drop("level").scalar())
     for factor, level in _levels().items():
         if PARENT_FACTOR[factor]:
-            scored = scored.withColumn("level", level).join(lifts_of(factor), "level", "left")
+            scored = scored.withColumn("level", level).join(broadcast_if_small(lifts_of(factor)), "level", "left")
 
     odds = [
         math.prod(F.coalesce(F.col(f"{factor}_lifts")[method], F.lit(1.0)) for factor in PARENT_FACTOR)

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.orders import store_item_units
+from tillstream.operators.pricing import on_menu
 from tillstream.schemas import STORE
+from tillstream.scratch import materialize
 from tillstream.session import run_together
-from tillstream.sources.scratch import materialize
 
 STORES_PER_TASK = 50_000
 MAX_ITERATIONS = 300
@@ -25,7 +26,7 @@ class Segmentation(NamedTuple):
 
 def store_profiles(items: DataFrame, orders: DataFrame, stores: DataFrame, menu: DataFrame) -> DataFrame:
     """Each store's `units`, and the `shares` of them that fall to the menu's `item_ids`."""
-    sold = store_item_units(items, orders, stores).join(menu, "item_id", "left_semi")
+    sold = store_item_units(on_menu(items, menu), orders, stores)
     shares = F.transform("item_ids", lambda item_id: F.coalesce(F.col("sold")[item_id], F.lit(0)) / F.col("units"))
     return (
         sold.groupBy(*STORE)

@@ -12,11 +12,11 @@ from tillstream.functions.clock import local_clock, parse_order_date
 from tillstream.functions.measures import share_within
 from tillstream.functions.orders import size_band, standard_spelling
 from tillstream.operators.baskets import order_line_totals
-from tillstream.operators.orders import listed_stores
-from tillstream.operators.relational import join_null_safe
+from tillstream.operators.orders import with_store_details
+from tillstream.operators.relational import broadcast_if_small, join_null_safe
 from tillstream.operators.skew import HotKeys
 from tillstream.schemas import PAYMENT_METHODS, STORE
-from tillstream.sources.scratch import materialize, work_folder
+from tillstream.scratch import materialize, work_folder
 
 TRAITS = ("amount", "basket", "hour", "payment", "balance")
 
@@ -40,19 +40,15 @@ def _bands() -> dict[str, Column]:
 def order_traits(orders: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
     """Each distinct order that has an id, with its band in each of the `TRAITS`."""
     orders = orders.dropna(subset="order_id")
-    return (
-        HotKeys.of(orders, "order_id")
-        .join(orders.distinct(), order_line_totals(items), "left")
-        .join(listed_stores(stores, "time_zone"), STORE, "left")
-        .select(
-            "order_id",
-            "order_date",
-            *STORE,
-            "payment_method",
-            "total_amount",
-            F.coalesce("line_count", F.lit(0)).alias("line_count"),
-            *(F.coalesce(band.cast("string"), F.lit("unknown")).alias(trait) for trait, band in _bands().items()),
-        )
+    with_lines = HotKeys.of(orders, "order_id").join(orders.distinct(), order_line_totals(items), "left")
+    return with_store_details(with_lines, stores, "time_zone").select(
+        "order_id",
+        "order_date",
+        *STORE,
+        "payment_method",
+        "total_amount",
+        F.coalesce("line_count", F.lit(0)).alias("line_count"),
+        *(F.coalesce(band.cast("string"), F.lit("unknown")).alias(trait) for trait, band in _bands().items()),
     )
 
 
@@ -84,7 +80,7 @@ def score_orders(orders: DataFrame, items: DataFrame, stores: DataFrame) -> Data
     greatest = F.greatest(*surprises)
     reasons = [F.when(F.col(f"{trait}_surprise") == greatest, trait) for trait in TRAITS]
     return (
-        join_null_safe(traits, model, STORE)
+        join_null_safe(traits, broadcast_if_small(model), STORE)
         .withColumns(surprises)
         .withColumn("score", sum(map(F.col, surprises)))
         .withColumn("main_reason", F.when(greatest > 0, F.coalesce(*reasons)))

@@ -1,15 +1,17 @@
 """Checks of the stored orders and items against each other, the menu and the store list."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import names_where, top_value, total
 from tillstream.functions.orders import global_store_id, line_total
 from tillstream.operators.baskets import order_line_totals
-from tillstream.operators.orders import dated, listed_stores
+from tillstream.operators.orders import dated, with_store_details
 from tillstream.operators.sessions import activity_slots, slot_of, with_session_start
 from tillstream.schemas import STORE
 
+PIECES_PER_SLOT = 1024
+
 
 def reconcile_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per order id in either table: its reported total, the sum of its lines, and how the two relate."""
@@ -94,18 +96,14 @@ def line_price_audit(items: DataFrame, menu: DataFrame) -> DataFrame:
 def store_identity_audit(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Each combination of country, store id and global id in use: is it right, shared, and listed?"""
     identities = orders.groupBy(*STORE, "global_id").agg(F.count("*").alias("order_count"))
-    sharing = identities.groupBy("global_id").agg(F.count_distinct("country").alias("countries"))
+    countries = F.collect_set("country").over(Window.partitionBy("global_id"))
     expected_id = global_store_id(F.col("country"), F.col("store_id"))
-    return (
-        identities.join(sharing, "global_id", "left")
-        .join(listed_stores(stores).withColumn("listed", F.lit(1)), STORE, "left")
-        .select(
-            *identities.columns,
-            expected_id.alias("expected_id"),
-            F.coalesce(F.col("global_id") == expected_id, F.lit(False)).alias("id_ok"),
-            F.coalesce("countries", F.lit(0)).alias("countries_sharing"),
-            F.col("listed").isNotNull().alias("is_listed"),
-        )
+    return with_store_details(identities, stores, "store_key").select(
+        *identities.columns,
+        expected_id.alias("expected_id"),
+        F.coalesce(F.col("global_id") == expected_id, F.lit(False)).alias("id_ok"),
+        F.when(F.col("global_id").isNull(), 0).otherwise(F.size(countries)).cast("bigint").alias("countries_sharing"),
+        F.col("store_key").isNotNull().alias("is_listed"),
     )
 
 
@@ -139,14 +137,25 @@ def double_charges(orders: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Runs of orders with different ids but the same store, payment and amount, each soon after the last.
 
     Runs are found among time slots and then joined back, so no two orders are ever compared with each other.
+    The join is on a slot and a hash piece of the order id, which divides even a single crowded minute.
     """
     keys = [*STORE, "payment_method", "total_amount"]
     charges = dated(orders.dropna(subset=["order_id", *keys]).where(F.col("total_amount") > 0))
-    runs = with_session_start(activity_slots(charges, keys, "order_ts", gap_seconds), keys, gap_seconds)
+    piece = F.pmod(F.xxhash64("order_id"), F.lit(PIECES_PER_SLOT)).alias("piece")
+    charges = charges.select(*keys, "order_id", "order_ts").distinct().select("*", piece)
+    slots = activity_slots(
+        charges, keys, "order_ts", gap_seconds, F.count("*").alias("charges"), F.collect_set("piece").alias("pieces")
+    )
+    runs = (
+        with_session_start(slots, keys, gap_seconds)
+        .withColumn("charges", F.sum("charges").over(Window.partitionBy(*keys, "session_start")))
+        .where(F.col("charges") > 1)
+        .select(*keys, "slot", F.explode("pieces").alias("piece"), F.col("session_start").alias("first_ts"))
+    )
     ids = (
-        charges.select(*keys, slot_of("order_ts", gap_seconds), "order_id", "order_ts")
-        .join(runs.select(*keys, "slot", "session_start"), [*keys, "slot"])
-        .groupBy(*keys, F.col("session_start").alias("first_ts"), "order_id")
+        charges.select("*", slot_of("order_ts", gap_seconds))
+        .join(runs, [*keys, "slot", "piece"])
+        .groupBy(*keys, "first_ts", "order_id")
         .agg(F.min("order_ts").alias("earliest"), F.max("order_ts").alias("latest"))
     )
     return (

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import share_within, total
-from tillstream.operators.relational import union_all
-from tillstream.sources.scratch import materialize, temporary_folder, work_folder
+from tillstream.operators.pricing import on_menu
+from tillstream.operators.relational import broadcast_if_small, union_all
+from tillstream.scratch import materialize, temporary_folder, work_folder
 
 
 def order_baskets(items: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def frequent_sets(items: DataFrame, min_support: float = 0.005, min_baskets: int
         # A frequent set of the next size would have size + 1 frequent subsets of this one.
         if frequent.count() <= size:
             break
-        sets = sets.join(frequent, "item_set", "left_semi")
+        sets = sets.join(broadcast_if_small(frequent), "item_set", "left_semi")
 
     return union_all(levels).select(
         F.array_join(F.col("item_set").cast("array<string>"), ",").alias("item_set"),
@@ -122,7 +123,7 @@ def greedy_reach(items: DataFrame, menu: DataFrame, picks: int = 10) -> DataFram
     spark = items.sparkSession
     chosen: dict[int, int] = {}
     with temporary_folder(spark, "reach") as folder:
-        unreached = weighted_baskets(order_baskets(items.join(menu, "item_id", "left_semi")), folder)
+        unreached = weighted_baskets(order_baskets(on_menu(items, menu)), folder)
         all_orders = unreached.agg(total("orders")).first()[0]
         while len(chosen) < picks and sum(chosen.values()) < all_orders:
             best = item_counts(unreached).orderBy(F.desc("item_baskets"), "item_id").first()

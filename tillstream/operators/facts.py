@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import utc_day
-from tillstream.operators.orders import dated, listed_stores
-from tillstream.operators.relational import last_per
+from tillstream.operators.orders import dated, with_store_details
+from tillstream.operators.relational import broadcast_if_small, last_per
 from tillstream.operators.skew import HotKeys
 from tillstream.schemas import ITEMS, ORDERS, STORE
 
@@ -23,9 +23,8 @@ def sold_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
 def sales_facts(lines: DataFrame, stores: DataFrame, menu: DataFrame) -> DataFrame:
     """The `sold_lines` that have an order, with their store's key and region and their name on the menu."""
     return (
-        lines.where(F.col("order_ts").isNotNull())
-        .join(listed_stores(stores, "store_key", "sales_region"), STORE, "left")
-        .join(menu.select("item_id", F.col("item_name").alias("menu_name")), "item_id", "left")
+        with_store_details(lines.where(F.col("order_ts").isNotNull()), stores, "store_key", "sales_region")
+        .join(broadcast_if_small(menu.select("item_id", F.col("item_name").alias("menu_name"))), "item_id", "left")
         .select(
             "order_item_id",
             "order_id",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.draws import draw_choice, draw_int, draw_uuid
 from tillstream.functions.orders import due_date, global_store_id, line_total
+from tillstream.operators.relational import broadcast_if_small
 from tillstream.operators.sequencing import Numbered, with_sequence
 from tillstream.schemas import COUNTRIES, PAYMENT_METHODS
 
@@ -60,7 +61,7 @@ class SyntheticOrders:
             .withColumn("menu_place", draw_int(self._identity("item", "line_no"), 0, menu_size - 1))
             .withColumn("quantity", draw_int(self._identity("quantity", "line_no"), *QUANTITIES))
         )
-        return lines.join(menu, "menu_place").select(
+        return lines.join(broadcast_if_small(menu), "menu_place").select(
             "country",
             "order_no",
             "line_no",

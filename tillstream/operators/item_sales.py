@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.measures import share_within, top_value
 from tillstream.functions.orders import line_total
-from tillstream.operators.orders import at_listed_stores, dated, line_sums_by, listed_stores, store_item_units
+from tillstream.operators.orders import at_listed_stores, dated, line_sums_by, store_item_units, with_store_details
+from tillstream.operators.relational import broadcast_if_small
 from tillstream.schemas import STORE
 
 # An item is in the first class whose share of revenue, in percent, the better sellers have not yet reached.
@@ -41,8 +42,7 @@ def regional_lift(items: DataFrame, orders: DataFrame, stores: DataFrame) -> Dat
     """Each item's share of a region's units, relative to its share of the chain's."""
     region = ["country", "sales_region"]
     sales = (
-        store_item_units(items, orders, stores)
-        .join(listed_stores(stores, "sales_region"), STORE)
+        with_store_details(store_item_units(items, orders, stores), stores, "sales_region")
         .groupBy(*region, "item_id")
         .agg(F.sum("units").alias("units"))
     )
@@ -65,7 +65,7 @@ def reprice_impact(items: DataFrame, orders: DataFrame, menu: DataFrame, changes
         "current_revenue": line_total(F.col("quantity"), F.col("price")),
         "next_revenue": line_total(F.col("quantity"), F.coalesce("next_price", "price")),
     }
-    lines = items.dropna(subset="quantity").join(prices, "item_id")
+    lines = items.dropna(subset="quantity").join(broadcast_if_small(prices), "item_id")
     per_store = line_sums_by(lines, orders, STORE, sums, line_columns=())
     return per_store.withColumn("change_ratio", F.try_divide("next_revenue", "current_revenue"))
 

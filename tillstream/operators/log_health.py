@@ -8,6 +8,7 @@ from tillstream.functions.measures import share_within, total
 from tillstream.operators.layers import typed_messages
 from tillstream.operators.orders import dated
 from tillstream.operators.percentiles import percentile, ranked_histogram, rows_where
+from tillstream.operators.relational import broadcast_if_small
 from tillstream.schemas import ORDERS, PARTITION
 
 OFFSET_BLOCK_BITS = 16
@@ -74,7 +75,7 @@ def consumer_lag(offsets: DataFrame, messages: DataFrame) -> DataFrame:
 
     held = (
         messages.select(*PARTITION, "msg_offset", "broker_ts", F.octet_length("msg_value").alias("bytes"))
-        .join(offsets, PARTITION)
+        .join(broadcast_if_small(offsets), PARTITION)
         .groupBy(*reader)
         .agg(
             F.min("msg_offset").alias("start_offset"),

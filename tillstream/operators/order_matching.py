@@ -1,6 +1,6 @@
 """Relating order and item messages to each other, and to what is already stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import add_seconds, floor_seconds
@@ -65,21 +65,17 @@ def latest_orders(orders: DataFrame) -> DataFrame:
     return last_per(orders.dropna(subset="order_id").drop("topic"), ["order_id"], SEND_ORDER)
 
 
-def superseding(latest: DataFrame, stored: DataFrame) -> DataFrame:
+def superseding(latest: DataFrame, stored: DataFrame, *about_stored: Column) -> DataFrame:
     """The rows of `latest_orders` that were sent after whatever `stored` holds for their order id.
 
-    Stored rows that did not come from a message have a null `broker_ts` and always give way. `merge_action`
-    is `updated` for an id that the table started with, however often it changes, and otherwise `inserted`.
+    Stored rows that did not come from a message have a null `broker_ts` and always give way. The aggregates
+    `about_stored` describe the rows that give way, and are null for a new id.
     """
     sent = F.struct(*SEND_ORDER)
-    held = (
-        stored.join(latest, "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.max(sent).alias("held"), F.bool_or(F.col("merge_action") != "inserted").alias("from_start"))
-    )
+    # Aggregating first tames a frequent id. When `latest` is small, the optimizer filters by it before that.
+    held = stored.groupBy("order_id").agg(F.max(sent).alias("held"), *about_stored)
     return (
-        latest.join(held, "order_id", "left")
+        latest.join(held.join(latest, "order_id", "left_semi"), "order_id", "left")
         .where(F.col("held").isNull() | (sent > F.col("held")))
-        .withColumn("merge_action", F.when(F.col("from_start"), "updated").otherwise("inserted"))
-        .drop("held", "from_start")
+        .drop("held")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import parse_order_date, utc_day
 from tillstream.functions.measures import total
 from tillstream.functions.orders import global_store_id, standard_spelling
-from tillstream.operators.relational import first_per, union_labelled, with_costly_column
+from tillstream.operators.relational import broadcast_if_small, first_per, union_labelled, with_costly_column
 from tillstream.schemas import COUNTRIES, PAYMENT_METHODS, STORE
 
 
@@ -30,7 +30,12 @@ def listed_stores(stores: DataFrame, *details: str) -> DataFrame:
 
 
 def at_listed_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    return rows.join(stores, STORE, "left_semi")
+    return rows.join(broadcast_if_small(stores), STORE, "left_semi")
+
+
+def with_store_details(rows: DataFrame, stores: DataFrame, *details: str) -> DataFrame:
+    """Add the named columns of the store list. They are null for a store that is not listed."""
+    return rows.join(broadcast_if_small(listed_stores(stores, *details)), STORE, "left")
 
 
 def merge_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.orders import due_date, global_store_id, line_total
-from tillstream.operators.relational import last_per
+from tillstream.operators.relational import broadcast_if_small, last_per
 
 # Till lines that agree in all of these belong to one order; an id alone may have been reused.
 ORDER_DETAILS = ["order_id", "country", "store_id", "payment_method", "rung_at", "lead_minutes"]
@@ -16,7 +16,7 @@ def price_lines(lines: DataFrame, menu: DataFrame, strict: bool = False) -> Data
     A line whose item is not on the menu keeps nulls, or in strict mode fails the job.
     """
     prices = menu.select("item_id", "item_name", F.col("price").alias("unit_price"), F.lit(True).alias("on_menu"))
-    priced = lines.join(prices, "item_id", "left").select(
+    priced = lines.join(broadcast_if_small(prices), "item_id", "left").select(
         *lines.columns,
         "item_name",
         "unit_price",
@@ -50,6 +50,11 @@ def assemble_orders(priced_lines: DataFrame) -> DataFrame:
     )
 
 
+def on_menu(rows: DataFrame, menu: DataFrame) -> DataFrame:
+    """The rows whose `item_id` is on the menu."""
+    return rows.join(broadcast_if_small(menu), "item_id", "left_semi")
+
+
 def with_max_item_id(menu: DataFrame) -> DataFrame:
     return menu.withColumn("max_item_id", menu.agg(F.max("item_id")).scalar())
 

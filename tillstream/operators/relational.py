@@ -6,6 +6,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its size, as Spark knows it from its files, is within the limit.
+
+    Meant for lookups by store, item or partition, whose few and uneven keys would shuffle badly. A larger
+    table is returned unmarked and takes an ordinary join.
+    """
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from any join or union."""

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.sources.scratch import materialize
+from tillstream.operators.relational import broadcast_if_small
+from tillstream.scratch import materialize
 
 
 class Numbered(NamedTuple):
@@ -32,5 +33,5 @@ def with_sequence(rows: DataFrame, name: str, folder: str | None = None) -> Numb
             "_shift": pa.array([start - task.first for task, start in zip(tasks, starts)], pa.int64()),
         }
     )
-    numbered = marked.join(rows.sparkSession.createDataFrame(shifts), "_task")
+    numbered = marked.join(broadcast_if_small(rows.sparkSession.createDataFrame(shifts)), "_task")
     return Numbered(numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name)), row_count)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import DAY, MINUTE, floor_time, local_clock, monday_of
 from tillstream.functions.measures import share_within, top_value
-from tillstream.operators.orders import at_listed_stores, dated, listed_stores
+from tillstream.operators.orders import at_listed_stores, dated, listed_stores, with_store_details
 from tillstream.operators.sales import sales_performance
 from tillstream.schemas import STORE
-from tillstream.sources.scratch import materialize
+from tillstream.scratch import materialize
 
 QUARTER_HOUR = 15 * MINUTE
 
@@ -92,9 +92,10 @@ def local_peak_hours(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """
     region = ["country", "sales_region"]
     clock = local_clock(F.col("minute"), F.col("time_zone"))
+    minutes = _sales_per(orders, "minute", floor_time(F.col("order_ts"), MINUTE))
     hours = (
-        _sales_per(orders, "minute", floor_time(F.col("order_ts"), MINUTE))
-        .join(listed_stores(stores, "sales_region", "time_zone").dropna(subset="time_zone"), STORE)
+        with_store_details(minutes, stores, "sales_region", "time_zone")
+        .dropna(subset="time_zone")
         .groupBy(*region, (F.weekday(clock) + 1).alias("local_weekday"), F.hour(clock).alias("local_hour"))
         .agg(F.sum("order_count").alias("order_count"), F.sum("revenue").alias("revenue"))
     )

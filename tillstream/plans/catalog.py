@@ -6,18 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.plans import (
-    archiving,
-    estimates,
-    ingestion,
-    live,
-    menu,
-    monitoring,
-    predictions,
-    quality,
-    sales,
-    tills,
-)
+from tillstream.plans import archiving, estimates, ingestion, live, menu, monitoring, predictions, quality, sales, tills
 
 Plan = Callable[[SparkSession, str], DataFrame]
 

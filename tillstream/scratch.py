@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.sources.files import OwnFolders
+from tillstream.storage import OwnFolders
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.relational import empty_table
-from tillstream.sources.files import Storage
+from tillstream.storage import Storage
 
 # Only a line feed ends a line; by default Spark would also split at carriage returns.
 LINE_FEED = "\n"

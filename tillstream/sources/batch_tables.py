@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.relational import empty_table, join_null_safe, last_per
-from tillstream.sources.files import OwnFolders
+from tillstream.storage import OwnFolders
 
 BATCH_ID = "batch_id"
 BEFORE_FIRST_BATCH = -1

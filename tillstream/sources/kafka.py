@@ -2,16 +2,17 @@
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.relational import collect_at_most
-from tillstream.sources.log import Subscription, start_offsets
+from tillstream.sources.log import Subscription
 
 MAX_PARTITIONS = 200_000
+END_OF_PARTITION = -1
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -38,11 +39,12 @@ def topic_options(subscription: Subscription) -> dict[str, str]:
     return {"subscribe": ",".join(topics)}
 
 
-def offsets_json(offsets: DataFrame) -> str:
-    """A table with one row per topic partition, in the form that `startingOffsets` takes."""
-    by_topic: dict[str, dict[int, int]] = {}
+def offsets_json(offsets: DataFrame, topics: Sequence[str], partitions: int) -> str:
+    """Saved offsets as the option `startingOffsets`, which must name every partition of every topic."""
+    by_topic = {topic: dict.fromkeys(range(partitions), END_OF_PARTITION) for topic in topics}
     for topic, partition_no, next_offset in collect_at_most(offsets, MAX_PARTITIONS, "topic partitions"):
-        by_topic.setdefault(topic, {})[partition_no] = next_offset
+        if topic in by_topic and partition_no < partitions:
+            by_topic[topic][partition_no] = next_offset
     return json.dumps(by_topic, sort_keys=True)
 
 
@@ -51,28 +53,33 @@ class KafkaLog:
     """`options` go to the connector: `maxOffsetsPerTrigger` bounds a batch, `kafka.*` set up the client.
 
     No consumer group is set. Each stream's checkpoint holds its progress, so streams cannot take messages
-    from one another.
+    from one another. `partitions`, the number per topic, matters only for starting from saved offsets.
     """
 
     spark: SparkSession
     bootstrap_servers: str
+    partitions: int = 32
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @property
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
-    def read(self, subscription: Subscription = Subscription()) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self._connection, **topic_options(subscription))
+    def read(self) -> DataFrame:
+        reader = self.spark.read.format("kafka").options(**self._connection, **topic_options(Subscription()))
         return from_kafka_records(reader.load())
 
+    def stream_options(self, subscription: Subscription) -> dict[str, str]:
+        topics, start = topic_options(subscription), subscription.start
+        if subscription.saved_offsets is not None:
+            if "subscribe" not in topics:
+                raise ValueError("starting from saved offsets needs a list of topics")
+            start = offsets_json(subscription.saved_offsets, topics["subscribe"].split(","), self.partitions)
+        return {**self._connection, **topics, "startingOffsets": start}
+
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
         """The connector itself keeps the start position in the query's checkpoint."""
-        start = subscription.start
-        if subscription.saved_offsets is not None:
-            start = offsets_json(start_offsets(self.read(subscription), subscription))
-        reader = self.spark.readStream.format("kafka").options(**self._connection)
-        return from_kafka_records(reader.options(**topic_options(subscription), startingOffsets=start).load())
+        return from_kafka_records(self.spark.readStream.load(format="kafka", **self.stream_options(subscription)))
 
     def publish(self, topic: str, values: DataFrame) -> None:
         writer = values.select(F.col("msg_value").alias("value")).write.format("kafka")

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstream.scratch import work_folder
 from tillstream.sources.batch_tables import BatchTable, KeyedTable
-from tillstream.sources.files import Storage
-from tillstream.sources.scratch import work_folder
+from tillstream.storage import Storage
 
 # Formats that are just files. Any other, such as `delta`, is taken to keep its own schema and file list.
 PLAIN_FORMATS = ("parquet", "orc")

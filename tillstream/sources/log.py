@@ -8,11 +8,12 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.operators.relational import broadcast_if_small
 from tillstream.operators.sequencing import with_sequence
 from tillstream.schemas import MESSAGE, OFFSETS, PARTITION
-from tillstream.sources.files import OwnFolders
+from tillstream.scratch import temporary_folder
 from tillstream.sources.lake import stream_files
-from tillstream.sources.scratch import temporary_folder
+from tillstream.storage import OwnFolders
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -92,7 +93,7 @@ class FileLog:
         if subscription.saved_offsets is None and subscription.start == EARLIEST:
             return messages
         return (
-            messages.join(self._pinned_start(subscription, checkpoint), PARTITION, "left")
+            messages.join(broadcast_if_small(self._pinned_start(subscription, checkpoint)), PARTITION, "left")
             .where(F.col("msg_offset") >= F.coalesce("next_offset", F.lit(0)))
             .drop("next_offset")
         )
@@ -112,7 +113,9 @@ class FileLog:
         """
         storage = OwnFolders(self.spark, self.path)
         storage.make_folder(self.path)
-        ends = end_offsets(self.read().where(F.col("topic") == topic)).drop("topic")
+        held = self.read().where((F.col("topic") == topic) & F.col("partition_no").between(0, self.partitions - 1))
+        # At most `self.partitions` rows, however large the log is.
+        ends = F.broadcast(end_offsets(held).drop("topic"))
         with temporary_folder(self.spark, "publish") as folder:
             numbered = with_sequence(values, "turn", folder).rows
             messages = (

@@ -13,8 +13,8 @@ from tillstream.functions.archive_paths import part_name_of
 from tillstream.functions.clock import HOUR, floor_seconds
 from tillstream.operators.archive import with_archive_line
 from tillstream.sources.archive import LINE_FEED
-from tillstream.sources.files import OwnFolders
 from tillstream.sources.log import LATEST, MessageLog, Subscription
+from tillstream.storage import OwnFolders
 from tillstream.streaming.runner import start_batches
 
 ARCHIVE_TRIGGER = "15 seconds"

@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.measures import whole_quotient
 from tillstream.operators.layers import to_bronze
-from tillstream.operators.relational import collect_at_most, last_per
+from tillstream.operators.relational import broadcast_if_small, collect_at_most, last_per
 from tillstream.schemas import BRONZE, OFFSETS, PARTITION, POSITION
+from tillstream.scratch import materialize, temporary_folder
 from tillstream.session import run_together
 from tillstream.sources.batch_tables import BATCH_ID, BatchTable, KeyedTable
-from tillstream.sources.files import OwnFolders, Storage
 from tillstream.sources.lake import Lake
 from tillstream.sources.log import EARLIEST, MessageLog, Subscription, end_offsets
-from tillstream.sources.scratch import materialize, temporary_folder
+from tillstream.storage import OwnFolders, Storage
 from tillstream.streaming.runner import DRAIN, start_append, start_batches
 
 RECEIVED = f"topic string, partition_no bigint, msg_offset bigint, {BRONZE}"
@@ -103,7 +103,8 @@ def split_into_batches(messages: DataFrame, limit: int, folder: str | None = Non
         .withColumn("turn", turn)
         .select(*PARTITION, "block", whole_quotient(before, stride).alias("batch_no"))
     )
-    return in_blocks.join(materialize(blocks, "blocks", folder), [*PARTITION, "block"]).drop("block")
+    blocks = materialize(blocks, "blocks", folder)
+    return in_blocks.join(broadcast_if_small(blocks), [*PARTITION, "block"]).drop("block")
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.clock import MINUTE
 from tillstream.functions.measures import total
 from tillstream.operators.layers import of_topics
-from tillstream.operators.relational import empty_table
+from tillstream.operators.relational import broadcast_if_small, empty_table
 from tillstream.schemas import TOPICS
 from tillstream.sources.lake import Lake
 from tillstream.sources.log import EARLIEST, MessageLog
@@ -148,7 +148,7 @@ def _waiting(batches: DataFrame, messages: DataFrame) -> DataFrame:
     in_bronze = batches.where(F.col("layer") == "bronze").groupBy("topic").agg(F.max("newest").alias("newest"))
     at_broker = (
         of_topics(messages, *TOPICS)
-        .join(in_bronze, "topic", "left")
+        .join(broadcast_if_small(in_bronze), "topic", "left")
         .where(F.col("newest").isNull() | (sent > F.col("newest")))
         .select(F.lit("bronze").alias("layer"), "topic", F.lit(1).alias("messages"), sent.alias("committed"))
     )

@@ -22,9 +22,9 @@ from tillstream.operators.relational import with_costly_column
 from tillstream.operators.sales import sales_measures
 from tillstream.operators.sessions import activity_slots, with_session_start
 from tillstream.schemas import ITEMS, ORDERS, Feed
+from tillstream.scratch import materialize, temporary_folder
 from tillstream.sources.lake import Lake
 from tillstream.sources.log import MessageLog
-from tillstream.sources.scratch import materialize, temporary_folder
 from tillstream.streaming.live_table import LiveTable
 from tillstream.streaming.runner import DRAIN, start_append, start_updates
 

@@ -11,18 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import HOUR, MICROS
 from tillstream.operators.layers import of_topics, typed_messages, with_silver_types
-from tillstream.operators.order_matching import (
-    completion_status,
-    first_parts,
-    latest_orders,
-    match_items,
-    superseding,
-)
+from tillstream.operators.order_matching import completion_status, first_parts, latest_orders, match_items, superseding
+from tillstream.operators.skew import HotKeys
 from tillstream.schemas import ITEMS, ORDERS, SEND_ORDER, SENT, TOPICS
+from tillstream.scratch import materialize, temporary_folder
 from tillstream.sources.batch_tables import BATCH_ID
 from tillstream.sources.lake import Lake
 from tillstream.sources.log import MessageLog
-from tillstream.sources.scratch import materialize, temporary_folder
 from tillstream.streaming.live_table import LiveTable
 from tillstream.streaming.runner import DRAIN, LARGE_STATE, start_batches, start_updates
 
@@ -154,7 +149,8 @@ class OrderCompletion(LiveTable):
     def _update_batch(self, parts: DataFrame, batch_id: int) -> None:
         self.parts.append(parts, batch_id)
         new = self.parts.read([batch_id])
-        earlier = self.parts.read_before(batch_id).join(new, "order_id", "left_semi")
+        earlier = self.parts.read_before(batch_id)
+        earlier = HotKeys.of(earlier, "order_id").join(earlier, new.select("order_id").distinct(), "left_semi")
         self.table.upsert(completion_status(first_parts(new.unionByName(earlier).drop(BATCH_ID))), batch_id)
 
     def read(self) -> DataFrame:
@@ -184,10 +180,13 @@ class CurrentOrders(LiveTable):
         return [start_batches(orders, self.merge, self.checkpoint, trigger)]
 
     def merge(self, orders: DataFrame, batch_id: int) -> None:
-        """Merge typed order messages into the table."""
+        """Merge typed order messages. An id that the table started with is `updated`, any other `inserted`."""
+        from_start = F.bool_or(F.col("merge_action") != "inserted").alias("from_start")
+        action = F.when(F.col("from_start"), "updated").otherwise("inserted")
         with temporary_folder(self.lake.spark, self.name) as folder:
             latest = materialize(latest_orders(orders), "latest", folder)
-            self.table.upsert(superseding(latest, self.table.read()), batch_id)
+            newer = superseding(latest, self.table.read(), from_start)
+            self.table.upsert(newer.withColumn("merge_action", action).drop("from_start"), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*SEND_ORDER)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.layers import typed_messages
+from tillstream.operators.relational import broadcast_if_small
 from tillstream.schemas import ITEMS
 from tillstream.sources.lake import Lake
 from tillstream.sources.log import MessageLog
@@ -24,7 +25,7 @@ def price_alerts(messages: DataFrame, menu: DataFrame) -> DataFrame:
     prices = menu.select(F.col("item_id").cast("string"), F.col("price").alias("menu_price"))
     return (
         typed_messages(messages, ITEMS.only("order_id", "item_id", "quantity", "unit_price"))
-        .join(prices, "item_id", "left")
+        .join(broadcast_if_small(prices), "item_id", "left")
         .select(
             "partition_no",
             "msg_offset",
