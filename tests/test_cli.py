@@ -41,6 +41,16 @@ def test_till_lines_are_published(spark, run, tmp_path, awkward_data):
     assert rows_of(topics) == [("orderitems",), ("orders",)]
 
 
+def test_wrong_prices_raise_alerts_and_a_stalled_layer_fails_the_check(spark, run, tmp_path):
+    made_up.arrive(f"{tmp_path}/log", [made_up.item_message(0, made_up.item(unit_price=50))])
+    run("price-alerts --menu ~/menu.csv --log ~/log --lake ~/lake --trigger drain")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/lake/price_alerts").select("alert")) == [("overcharged",)]
+    with pytest.raises(SystemExit, match="stalled"):
+        run("freshness --log ~/log --lake ~/lake")
+    run("bronze --log ~/log --lake ~/lake --start earliest --trigger drain")
+    run("freshness --log ~/log --lake ~/lake")
+
+
 def test_a_database_url_can_come_from_the_environment(spark, run, tmp_path, awkward_data, monkeypatch):
     data, database = Dataset(spark, awkward_data), Database.embedded(spark, "business")
     database.write(data.orders, "store_orders")

@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -6,9 +8,26 @@ from tillstream.plans.catalog import all_plans
 from tillstream.plans.sql import defined_plans, definition_of
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """Run the selected plans and their SQL ahead of their tests. One small job alone leaves most cores idle."""
+
+    def run(name: str, data_dir: str) -> tuple[pa.Table, pa.Table]:
+        return all_plans()[name](spark, data_dir).toArrow(), run_sql(data_dir, definition_of(name))
+
+    cases = [test.callspec.params for test in request.session.items if "outcomes" in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["typical_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", defined_plans())
-def test_plan_returns_what_its_sql_defines(spark, any_data, name):
-    assert_same_rows(all_plans()[name](spark, any_data), run_sql(any_data, definition_of(name)))
+def test_plan_returns_what_its_sql_defines(outcomes, name, data):
+    assert_same_rows(*outcomes[name, data].result())
 
 
 @pytest.mark.parametrize("name", defined_plans())

@@ -19,6 +19,7 @@ from tillstream.operators.generate import SyntheticOrders
 from tillstream.operators.layers import from_silver
 from tillstream.plans.catalog import all_plans
 from tillstream.schemas import COUNTRIES, FEEDS, TOPICS
+from tillstream.scratch import materialize
 from tillstream.session import build_session
 from tillstream.sources.archive import read_archive_files
 from tillstream.sources.database import Database, Ranges
@@ -28,6 +29,8 @@ from tillstream.sources.log import EARLIEST, LATEST, FileLog, MessageLog
 from tillstream.sources.menu_csv import read_price_list
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming import archive, ingest, metrics, orders
+from tillstream.streaming.freshness import STALL_SECONDS, FreshnessMonitor
+from tillstream.streaming.price_alerts import PriceAlerts
 from tillstream.streaming.runner import AS_ROWS_ARRIVE, DRAIN, await_all
 
 LIVE_TABLES = {
@@ -152,23 +155,34 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _bronze(spark: SparkSession, args: Namespace) -> None:
     """Land topics, unparsed, in bronze tables."""
     log, lake = _log(spark, args), _lake(spark, args)
-    await_all(ingest.start_bronze(log, lake, args.topics, args.pattern, args.start, args.trigger, args.keep).values())
+    queries = ingest.start_bronze(log, lake, args.topics, args.pattern, args.start, args.trigger, args.keep)
+    FreshnessMonitor(lake).watch("bronze", queries)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Parse the bronze tables into silver tables."""
-    feeds = [feed for feed in FEEDS if feed.topic in args.topics]
-    await_all(ingest.start_silver(_lake(spark, args), feeds, args.unwrap, args.trigger).values())
+    lake, feeds = _lake(spark, args), [feed for feed in FEEDS if feed.topic in args.topics]
+    FreshnessMonitor(lake).watch("silver", ingest.start_silver(lake, feeds, args.unwrap, args.trigger))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy the silver tables to the warehouse."""
-    ingest.export_silver(_lake(spark, args), _warehouse(spark, args), args.mode)
+    FreshnessMonitor(_lake(spark, args)).export(_warehouse(spark, args), args.mode)
 
 
 def _all_layers(spark: SparkSession, args: Namespace) -> None:
     """Bring bronze, silver and the warehouse up to date, and stop."""
-    ingest.run_all_layers(_log(spark, args), _lake(spark, args), _warehouse(spark, args), args.unwrap, args.start)
+    monitor = FreshnessMonitor(_lake(spark, args))
+    monitor.run_all_layers(_log(spark, args), _warehouse(spark, args), args.unwrap, args.start)
+
+
+def _freshness(spark: SparkSession, args: Namespace) -> None:
+    """Show the latency of the latest batches, and fail if a layer has stalled."""
+    report = FreshnessMonitor(_lake(spark, args)).report(_log(spark, args).read(), args.stall_seconds)
+    report = materialize(report, "freshness")
+    report.orderBy(["is_stalled", "committed_at"], ascending=False).show(truncate=False)
+    if not report.where("is_stalled").isEmpty():
+        raise SystemExit("a layer has stalled")
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -184,6 +198,13 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     table.read().show()
 
 
+def _price_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the item messages whose item or price is not the menu's."""
+    alerts = PriceAlerts(_lake(spark, args), materialize(read_price_list(spark, args.menu), "menu"))
+    await_all(alerts.start(_log(spark, args), args.trigger))
+    alerts.read().show()
+
+
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Extract a database table into the lake in parallel ranges."""
     ranges = Ranges(args.column, *args.bounds, args.ranges)
@@ -257,7 +278,7 @@ def build_parser() -> ArgumentParser:
     _add_trigger(command, AS_ROWS_ARRIVE)
 
     command = add("export", _export, _add_lake, _add_warehouse)
-    command.add_argument("--mode", choices=["errorifexists", "overwrite", "append"], default="errorifexists")
+    command.add_argument("--mode", choices=["errorifexists", "overwrite"], default="errorifexists")
 
     _add_start(add("all-layers", _all_layers, _add_log, _add_lake, _add_warehouse, _add_unwrap), EARLIEST)
 
@@ -267,6 +288,13 @@ def build_parser() -> ArgumentParser:
     command.add_argument("table", choices=LIVE_TABLES)
     _add_trigger(command, "1 minute")
 
+    command = add("price-alerts", _price_alerts, _add_log, _add_lake)
+    command.add_argument("--menu", required=True, metavar="CSV")
+    _add_trigger(command, AS_ROWS_ARRIVE)
+
+    command = add("freshness", _freshness, _add_log, _add_lake)
+    command.add_argument("--stall-seconds", type=int, default=STALL_SECONDS, help="default: %(default)s")
+
     command = add("extract", _extract, _add_lake)
     _add_options(command, "--source", "a JDBC option, at least url")
     command.add_argument("--table", required=True)

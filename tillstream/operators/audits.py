@@ -7,8 +7,10 @@ from tillstream.functions.measures import names_where, top_value, total
 from tillstream.functions.orders import global_store_id, line_total
 from tillstream.operators.baskets import order_line_totals
 from tillstream.operators.orders import dated, with_store_details
+from tillstream.operators.relational import broadcast_if_small
 from tillstream.operators.sessions import activity_slots, slot_of, with_session_start
 from tillstream.schemas import STORE
+from tillstream.scratch import materialize
 
 PIECES_PER_SLOT = 1024
 
@@ -45,23 +47,29 @@ def reconcile_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def id_conflicts(rows: DataFrame, id_column: str) -> DataFrame:
-    """The ids on more than one row: `redelivered` if the rows are equal, else `reused`, and in what."""
+    """The ids on more than one row: `redelivered` if the rows are equal, else `reused`, and in what.
+
+    Few ids repeat, so they are found from the id column alone, and only their rows are compared.
+    """
     contents = [column for column in rows.columns if column != id_column]
 
     def varies(column: str) -> Column:
         partly_null = F.count(column).between(1, F.count("*") - 1)
         return partly_null | (F.min(column) != F.max(column))
 
-    versions = rows.where(F.col(id_column).isNotNull()).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    return (
-        versions.groupBy(F.col(id_column).alias("record_id"))
-        .agg(
-            F.sum("_copies").alias("row_count"),
-            F.count("*").alias("versions"),
-            F.when(F.count("*") == 1, "redelivered").otherwise("reused").alias("kind"),
-            names_where({column: varies(column) for column in contents}).alias("differing_columns"),
-        )
-        .where(F.col("row_count") > 1)
+    repeated = materialize(rows.groupBy(id_column).count().where(F.col("count") > 1), "repeated_ids")
+    versions = (
+        rows.join(broadcast_if_small(repeated), id_column, "left_semi")
+        # Grouping by the columns themselves would keep the join's layout, with a frequent id in one task.
+        .groupBy(F.struct(*rows.columns).alias("version"))
+        .agg(F.count("*").alias("_copies"))
+        .select("version.*", "_copies")
+    )
+    return versions.groupBy(F.col(id_column).alias("record_id")).agg(
+        F.sum("_copies").alias("row_count"),
+        F.count("*").alias("versions"),
+        F.when(F.count("*") == 1, "redelivered").otherwise("reused").alias("kind"),
+        names_where({column: varies(column) for column in contents}).alias("differing_columns"),
     )
 
 

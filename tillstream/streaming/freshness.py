@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.clock import MINUTE
 from tillstream.functions.measures import total
 from tillstream.operators.layers import of_topics
-from tillstream.operators.relational import broadcast_if_small, empty_table
+from tillstream.operators.relational import broadcast_if_small, empty_table, union_all
 from tillstream.schemas import TOPICS
 from tillstream.sources.lake import Lake
 from tillstream.sources.log import EARLIEST, MessageLog
@@ -26,21 +26,28 @@ BATCH_RECORD = (
     "oldest double, mean double, newest double"
 )
 LAYER = ["layer", "topic"]
+LAYERS = ("bronze", "silver", "warehouse")
+STALL_SECONDS = 5 * MINUTE
+
+
+def _table_of(layer: str) -> str:
+    return f"freshness/{layer}"
 
 
 class FreshnessMonitor:
-    """Keeps a lake table with one record for each batch that bronze, silver or the warehouse committed."""
+    """Keeps one record in the lake for each batch that bronze, silver or the warehouse committed.
 
-    table = "ingest_batches"
+    Each layer appends to a table of its own, because the layers may run in separate processes.
+    """
 
     def __init__(self, lake: Lake):
         self.lake = lake
         self._recorded_up_to: dict[tuple[str, str], int] = {}
 
     def batches(self) -> DataFrame:
-        if not self.lake.exists(self.table):
-            return empty_table(self.lake.spark, BATCH_RECORD)
-        return self.lake.read(self.table, BATCH_RECORD)
+        tables = filter(self.lake.exists, map(_table_of, LAYERS))
+        records = (self.lake.read(table, BATCH_RECORD) for table in tables)
+        return union_all([empty_table(self.lake.spark, BATCH_RECORD), *records])
 
     def watch(self, layer: str, queries: Mapping[str, StreamingQuery]) -> None:
         """Record the batches of a layer's queries, given by topic, until they end."""
@@ -59,13 +66,13 @@ class FreshnessMonitor:
                     records.append({**batch, "started": started, "committed": committed, **times.asDict()})
                     self._recorded_up_to[layer, topic] = progress.batchId
         if records:
-            self.lake.append(self.lake.spark.createDataFrame(pa.Table.from_pylist(records)), self.table)
+            self.lake.append(self.lake.spark.createDataFrame(pa.Table.from_pylist(records)), _table_of(layer))
 
-    def export(self, warehouse: Warehouse) -> None:
-        """Replace the warehouse tables, and record the silver batches that are new there as one batch."""
+    def export(self, warehouse: Warehouse, mode: str = "overwrite") -> None:
+        """Export silver to the warehouse, and record the silver batches that are new there as one batch."""
         new = _waiting_batches(self.batches()).where(F.col("layer") == "warehouse")
         started = time.time()
-        export_silver(self.lake, warehouse, "overwrite")
+        export_silver(self.lake, warehouse, mode)
         exported = new.groupBy(*LAYER).agg(
             F.coalesce(F.max("last_batch_no") + 1, F.lit(0)).alias("batch_no"),
             F.lit(started).alias("started"),
@@ -75,15 +82,17 @@ class FreshnessMonitor:
             (F.sum(F.col("mean") * F.col("messages")) / F.sum("messages")).alias("mean"),
             F.max("newest").alias("newest"),
         )
-        self.lake.append(exported, self.table)
+        self.lake.append(exported, _table_of("warehouse"))
 
-    def run_all_layers(self, log: MessageLog, warehouse: Warehouse) -> None:
+    def run_all_layers(
+        self, log: MessageLog, warehouse: Warehouse, unwrap: str = "decode", start: str = EARLIEST
+    ) -> None:
         """Bring every layer up to date under observation."""
-        self.watch("bronze", start_bronze(log, self.lake, start=EARLIEST, trigger=DRAIN))
-        self.watch("silver", start_silver(self.lake, trigger=DRAIN))
+        self.watch("bronze", start_bronze(log, self.lake, start=start, trigger=DRAIN))
+        self.watch("silver", start_silver(self.lake, unwrap=unwrap, trigger=DRAIN))
         self.export(warehouse)
 
-    def report(self, messages: DataFrame, stall_seconds: int = 5 * MINUTE, now: float | None = None) -> DataFrame:
+    def report(self, messages: DataFrame, stall_seconds: int = STALL_SECONDS, now: float | None = None) -> DataFrame:
         """One row per recorded batch with the latency of its messages, in seconds since they were sent.
 
         A layer's last batch also tells how many messages now wait for the layer, and `is_stalled` if the

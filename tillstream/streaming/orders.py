@@ -78,6 +78,7 @@ class ItemsWithOrders(LiveTable):
         self.pairs = lake.batch_table(
             self.name, f"{self.item_schema}, item_ts timestamp, {self.order_schema}, order_ts timestamp"
         )
+        self._time_spans: dict[int, tuple[int, int]] = {}
 
     def start(self, log: MessageLog, trigger: str = DRAIN) -> list[StreamingQuery]:
         feeds = ITEMS.only(*self.item_fields), ORDERS.only(*self.order_fields)
@@ -95,14 +96,26 @@ class ItemsWithOrders(LiveTable):
         orders = of_topics(orders_from, ORDERS.topic).select(*self.order_fields, order_ts)
         return match_items(self._items(items_from), orders, self.within_seconds)
 
+    def _measure_new_batches(self) -> None:
+        """Note the first and last send time of each stored batch, so that a join opens only those near it."""
+        measured_up_to = max(self._time_spans, default=-1)
+        unmeasured = self.seen.read([batch_id for batch_id in self.seen.batch_ids() if batch_id > measured_up_to])
+        spans = unmeasured.groupBy(BATCH_ID).agg(F.struct(F.min("sent_micros"), F.max("sent_micros")))
+        self._time_spans.update(spans.collect())
+
     def _join_batch(self, messages: DataFrame, batch_id: int) -> None:
         self.seen.append(messages, batch_id)
-        new = self.seen.read([batch_id])
-        first, last = new.agg(F.min("sent_micros"), F.max("sent_micros")).first()
-        if first is None:
+        self._measure_new_batches()
+        if batch_id not in self._time_spans:
             return
-        reach = self.within_seconds * MICROS
-        old = self.seen.read_before(batch_id).where(F.col("sent_micros").between(first - reach, last + reach))
+        first, last = self._time_spans[batch_id]
+        since, until = first - self.within_seconds * MICROS, last + self.within_seconds * MICROS
+        near = [
+            earlier
+            for earlier, (begins, ends) in self._time_spans.items()
+            if earlier < batch_id and begins <= until and ends >= since
+        ]
+        new, old = self.seen.read([batch_id]), self.seen.read(near).where(F.col("sent_micros").between(since, until))
         self.pairs.append(self._match(new, old.union(new)).union(self._match(old, new)), batch_id)
 
     def read(self) -> DataFrame:
