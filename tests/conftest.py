@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
     yield session
+    # Background threads may log errors while the session shuts down under them.
+    session.sparkContext.setLogLevel("OFF")
     session.stop()
 
 

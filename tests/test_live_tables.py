@@ -84,6 +84,14 @@ def test_a_late_message_joins_two_sessions(log, lake):
     assert rows_of(sessions.catch_up(log)) == [("UK", "UK-7", plain(START), plain(at(minutes=60)), 3, 300.0)]
 
 
+@pytest.mark.parametrize(("forget_after", "expected"), [(None, "ab"), ("1 day", "aab")])
+def test_an_order_is_forgotten_only_if_that_is_asked_for(log, lake, forget_after, expected):
+    for offset, (order_id, day) in enumerate([("a", 0), ("a", 0), ("b", 5), ("b", 5), ("a", 5)]):
+        arrive(log.path, [order_message(offset, order(order_id), at(days=day))])
+    distinct = orders.DistinctOrders(lake, forget_after).catch_up(log)
+    assert [order_id for order_id, *_ in rows_of(distinct)] == list(expected)
+
+
 def test_an_item_waits_for_its_order(log, lake):
     joined = orders.ItemsWithOrders(lake)
     arrive(log.path, [item_message(0, item())])

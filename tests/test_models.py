@@ -16,6 +16,7 @@ from tillstream.plans import predictions
 from tillstream.schemas import MENU, PAYMENT_METHODS, STORED_ITEMS, STORED_ORDERS, STORES
 from tillstream.sources.dataset import Dataset
 
+STORE_DAYS = "country string, store_id bigint, order_day date, order_count bigint"
 HELD_OUT_DAYS = """
     SELECT country, store_id, order_day, order_count AS actual_orders,
         coalesce(avg(order_count) FILTER (NOT held_out) OVER (PARTITION BY country, store_id), 0) AS baseline_orders
@@ -46,13 +47,19 @@ def test_the_forecast_learns_a_weekly_pattern_and_never_sees_the_held_out_days(s
     def predicted(held_out_count):
         counts = [900 if day % 7 == 5 else 300 for day in range(56)] + [held_out_count] * 14
         rows = [("UK", 1, date(2024, 1, 1) + timedelta(day), count) for day, count in enumerate(counts)]
-        days = table(spark, "country string, store_id bigint, order_day date, order_count bigint", rows)
+        days = table(spark, STORE_DAYS, rows)
         return [row[-1] for row in rows_of(demand.backtest_order_forecast(days))]
 
     assert predicted(0) == pytest.approx([300, 300, 300, 300, 300, 900, 300] * 2, rel=0.01)
     assert predicted(5000) == pytest.approx(predicted(0))
 
 
+def test_a_freak_day_moves_the_forecast_less_than_it_moves_the_mean(spark):
+    rows = [("UK", 1, date(2024, 1, 1) + timedelta(day), 5000 if day == 30 else 100) for day in range(70)]
+    days = demand.backtest_order_forecast(table(spark, STORE_DAYS, rows)).toArrow().to_pandas()
+    assert (days.predicted_orders - 100).abs().sum() < 0.6 * (days.baseline_orders - 100).abs().sum()
+
+
 def test_every_store_is_in_the_segment_with_the_nearest_mean(spark, every_data):
     sold = sql_rows(
         every_data,

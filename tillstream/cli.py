@@ -13,10 +13,9 @@ from tillstream.functions.clock import HOUR
 from tillstream.functions.wire import UNWRAPPERS
 from tillstream.jobs import database
 from tillstream.jobs.archive import compact_archive
-from tillstream.jobs.lake_tables import refresh_dashboard
+from tillstream.jobs.lake_tables import refresh_dashboard_from_silver
 from tillstream.jobs.publish import publish_orders, publish_till_lines
 from tillstream.operators.generate import SyntheticOrders
-from tillstream.operators.layers import from_silver
 from tillstream.plans.catalog import all_plans
 from tillstream.schemas import COUNTRIES, FEEDS, TOPICS
 from tillstream.scratch import materialize
@@ -187,8 +186,7 @@ def _freshness(spark: SparkSession, args: Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the warehouse's dashboard table from the silver tables."""
-    tables = (from_silver(ingest.read_silver(_lake(spark, args), feed), feed) for feed in FEEDS)
-    refresh_dashboard(*tables, _warehouse(spark, args))
+    refresh_dashboard_from_silver(_lake(spark, args), _warehouse(spark, args))
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.facts import order_documents, sales_facts, sold_lines
-from tillstream.operators.layers import to_silver_with_provenance
+from tillstream.operators.layers import from_silver, to_silver_with_provenance
 from tillstream.operators.message_checks import validate
 from tillstream.operators.orders import cleaned_orders, rejected_orders
 from tillstream.operators.pricing import is_usable_price, merge_menu, next_prices
 from tillstream.operators.relational import union_all
 from tillstream.operators.sales import daily_dashboard
-from tillstream.schemas import FEEDS, MENU, POSITION, Feed
+from tillstream.schemas import FEEDS, ITEMS, MENU, ORDERS, POSITION, Feed
 from tillstream.scratch import materialize, temporary_folder
 from tillstream.session import run_together
 from tillstream.sources.lake import Lake
 from tillstream.sources.menu_csv import parse_menu_lines
 from tillstream.sources.warehouse import Warehouse
+from tillstream.streaming.ingest import read_silver
 
 
 def refresh_dashboard(orders: DataFrame, items: DataFrame, target: Warehouse, table: str = "dashboard") -> DataFrame:
@@ -28,6 +29,12 @@ def refresh_dashboard(orders: DataFrame, items: DataFrame, target: Warehouse, ta
     return target.read(table)
 
 
+def refresh_dashboard_from_silver(lake: Lake, target: Warehouse) -> DataFrame:
+    """Replace the dashboard's daily table from what the lake's silver tables hold now."""
+    orders, items = (from_silver(read_silver(lake, feed), feed) for feed in (ORDERS, ITEMS))
+    return refresh_dashboard(orders, items, target)
+
+
 def rebuild_silver(bronze: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
     """Replace `silver_<topic>_exact` with all of bronze, decoded without loss.
 

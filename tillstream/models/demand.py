@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.measures import share_within
 from tillstream.operators.orders import dated, store_item_units
 from tillstream.schemas import STORE
 from tillstream.scratch import materialize
 
-# A day's weight in a store's level halves over this many days.
-LEVEL_HALF_LIFE_DAYS = 42
+# A day's weight in a store's level halves over this many days: slowly, so that one freak day stays one of many.
+LEVEL_HALF_LIFE_DAYS = 84
 
 # A weekday pattern is drawn towards the broader one as if by this many extra orders.
 WEEKDAY_PRIOR_ORDERS = 40
@@ -17,24 +18,28 @@ WEEKDAY_PRIOR_ORDERS = 40
 def fit_order_forecast(history: DataFrame) -> DataFrame:
     """From gap-free daily counts, each store's plain mean, recent `level` and `weekday_factors`.
 
-    A small store's weekdays are mostly noise, so its pattern is drawn towards that of its country.
+    A small store's weekdays are mostly noise, so its pattern is drawn towards that of its country. A day far
+    above the store's busy days may be an event or a replaying till, so only half of its excess is believed.
     """
     store, country_weekday = Window.partitionBy(*STORE), Window.partitionBy("country", "weekday")
     prior = WEEKDAY_PRIOR_ORDERS
     age = F.datediff(F.max("order_day").over(store), "order_day")
+    plausible = 2 * F.percentile("order_count", 0.9).over(store) + 3
+    believed = F.least("order_count", (F.col("order_count") + plausible) / 2)
     country_factor = (F.sum("orders").over(country_weekday) + prior) / (F.sum("flat").over(country_weekday) + prior)
     level = F.sum("recent_orders").over(store) / F.sum(F.col("factor") * F.col("recent_days")).over(store)
     return (
-        history.withColumn("weight", F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS))
+        history.withColumns({"weight": F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS), "believed": believed})
         .groupBy(*STORE, F.weekday("order_day").alias("weekday"))
         .agg(
-            F.sum("order_count").alias("orders"),
+            F.sum("order_count").alias("counted"),
+            F.sum("believed").alias("orders"),
             F.count("*").alias("days"),
-            F.sum(F.col("weight") * F.col("order_count")).alias("recent_orders"),
+            F.sum(F.col("weight") * F.col("believed")).alias("recent_orders"),
             F.sum("weight").alias("recent_days"),
         )
-        .withColumn("baseline_orders", F.sum("orders").over(store) / F.sum("days").over(store))
-        .withColumn("flat", F.col("baseline_orders") * F.col("days"))
+        .withColumn("baseline_orders", F.sum("counted").over(store) / F.sum("days").over(store))
+        .withColumn("flat", F.sum("orders").over(store) * share_within("days", *STORE))
         .withColumn("factor", (F.col("orders") + prior * country_factor) / (F.col("flat") + prior))
         .withColumn("level", level)
         .groupBy(*STORE, "baseline_orders", "level")

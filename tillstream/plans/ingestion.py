@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.jobs.lake_tables import rebuild_silver
+from tillstream.jobs.lake_tables import rebuild_silver, refresh_dashboard_from_silver
 from tillstream.operators.layers import of_topics, with_column_names, with_key_names, with_silver_types
 from tillstream.operators.relational import empty_table, union_all, union_labelled
 from tillstream.schemas import BRONZE, FEEDS, ITEMS, ORDERS, POSITION, TOPICS, Feed
@@ -96,3 +96,10 @@ def topics_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_folder(spark, lake.path("warehouse"))
     ingest.run_all_layers(Dataset(spark, data_dir).log, lake, warehouse, unwrap="strip")
     return _warehouse_rows(warehouse)
+
+
+def topics_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's daily table, built from the order topics by way of bronze and exactly decoded silver."""
+    lake = Lake.scratch(spark, "dashboard")
+    ingest.catch_up(Dataset(spark, data_dir).log, lake)
+    return refresh_dashboard_from_silver(lake, Warehouse.in_folder(spark, lake.path("warehouse")))

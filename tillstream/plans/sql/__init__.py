@@ -1,7 +1,7 @@
 """What each plan returns, stated in DuckDB SQL over views named like the input tables.
 
 These are the plainest possible definitions, with no regard for scale. The tests hold the Spark code to them.
-A file may use one of the fragments below by writing its name in braces. Times are UTC, without a zone.
+A file may use a fragment below, or another file, by writing its name in braces. Times are UTC, without a zone.
 """
 
 import re
@@ -129,8 +129,8 @@ NEXT_MENU = """(
 
 
 def expand(sql: str) -> str:
-    """Replace each `{fragment}` by the constant of that name in this module."""
-    return re.sub(r"\{([a-z_]+)\}", lambda name: expand(globals()[name[1].upper()]), sql)
+    """Replace each `{name}` by this module's constant of that name, or else by that plan's definition."""
+    return re.sub(r"\{([a-z_]+)\}", lambda name: expand(globals().get(name[1].upper()) or definition_of(name[1])), sql)
 
 
 def defined_plans() -> list[str]:

@@ -1,6 +1,7 @@
 WITH o AS {dated_orders},
 sales AS (
-    SELECT country, order_day, count(*) AS order_count, coalesce(sum(total_amount), 0)::BIGINT AS revenue,
+    SELECT country, order_day, count(*) AS order_count,
+        cast_to_type(coalesce(sum(total_amount), 0), min(total_amount)) AS revenue,
         count(DISTINCT store_id) AS active_stores
     FROM o
     GROUP BY ALL

@@ -1,6 +1,7 @@
 """A folder of named tables, with the checkpoints of the streams that fill them."""
 
 import posixpath
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.scratch import work_folder
 from tillstream.sources.batch_tables import BatchTable, KeyedTable
-from tillstream.storage import Storage
+from tillstream.storage import OwnFolders, Storage
 
 # Formats that are just files. Any other, such as `delta`, is taken to keep its own schema and file list.
 PLAIN_FORMATS = ("parquet", "orc")
@@ -30,6 +31,15 @@ def stream_files(
     return spark.readStream.format(file_format).schema(schema).options(**(options or {})).load(path)
 
 
+def append_segment(rows: DataFrame, path: str) -> None:
+    """Add rows below `path` as a Parquet folder that appears all at once. Several writers may do so together."""
+    OwnFolders(rows.sparkSession, path).write_once(f"{path}/segment-{uuid.uuid4().hex}", rows.write.parquet)
+
+
+def read_segments(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class Lake:
     """Tables in a columnar file format under `root`. Checkpoints default to `<root>/_checkpoints`."""

@@ -1,6 +1,5 @@
 """Message logs: topics of partitioned, numbered messages that can be published to and streamed from."""
 
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -12,8 +11,8 @@ from tillstream.operators.relational import broadcast_if_small
 from tillstream.operators.sequencing import with_sequence
 from tillstream.schemas import MESSAGE, OFFSETS, PARTITION
 from tillstream.scratch import temporary_folder
-from tillstream.sources.lake import stream_files
-from tillstream.storage import OwnFolders
+from tillstream.sources.lake import append_segment, read_segments, stream_files
+from tillstream.storage import OwnFolders, Storage
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -84,7 +83,7 @@ class FileLog:
     stream_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return read_segments(self.spark, self.path, MESSAGE)
 
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
         options = {"recursiveFileLookup": "true", **self.stream_options}
@@ -111,8 +110,7 @@ class FileLog:
 
         The messages are never shuffled, and all of them become visible at once.
         """
-        storage = OwnFolders(self.spark, self.path)
-        storage.make_folder(self.path)
+        Storage(self.spark, self.path).make_folder(self.path)
         held = self.read().where((F.col("topic") == topic) & F.col("partition_no").between(0, self.partitions - 1))
         # At most `self.partitions` rows, however large the log is.
         ends = F.broadcast(end_offsets(held).drop("topic"))
@@ -131,4 +129,4 @@ class FileLog:
                     F.lit(0).alias("ts_type"),
                 )
             )
-            storage.write_once(f"{self.path}/segment-{uuid.uuid4().hex}", messages.write.parquet)
+            append_segment(messages, self.path)

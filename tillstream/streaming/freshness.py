@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.clock import MINUTE
 from tillstream.functions.measures import total
 from tillstream.operators.layers import of_topics
-from tillstream.operators.relational import broadcast_if_small, empty_table, union_all
+from tillstream.operators.relational import broadcast_if_small, empty_table
 from tillstream.schemas import TOPICS
-from tillstream.sources.lake import Lake
+from tillstream.sources.lake import Lake, append_segment, read_segments
 from tillstream.sources.log import EARLIEST, MessageLog
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.ingest import BROKER_TIMES, export_silver, start_bronze, start_silver
@@ -26,28 +26,23 @@ BATCH_RECORD = (
     "oldest double, mean double, newest double"
 )
 LAYER = ["layer", "topic"]
-LAYERS = ("bronze", "silver", "warehouse")
 STALL_SECONDS = 5 * MINUTE
 
 
-def _table_of(layer: str) -> str:
-    return f"freshness/{layer}"
-
-
 class FreshnessMonitor:
-    """Keeps one record in the lake for each batch that bronze, silver or the warehouse committed.
+    """Keeps a lake table with one record for each batch that bronze, silver or the warehouse committed."""
 
-    Each layer appends to a table of its own, because the layers may run in separate processes.
-    """
+    table = "ingest_batches"
 
     def __init__(self, lake: Lake):
         self.lake = lake
+        self._path = lake.path(self.table)
         self._recorded_up_to: dict[tuple[str, str], int] = {}
 
     def batches(self) -> DataFrame:
-        tables = filter(self.lake.exists, map(_table_of, LAYERS))
-        records = (self.lake.read(table, BATCH_RECORD) for table in tables)
-        return union_all([empty_table(self.lake.spark, BATCH_RECORD), *records])
+        if not self.lake.exists(self.table):
+            return empty_table(self.lake.spark, BATCH_RECORD)
+        return read_segments(self.lake.spark, self._path, BATCH_RECORD)
 
     def watch(self, layer: str, queries: Mapping[str, StreamingQuery]) -> None:
         """Record the batches of a layer's queries, given by topic, until they end."""
@@ -66,7 +61,7 @@ class FreshnessMonitor:
                     records.append({**batch, "started": started, "committed": committed, **times.asDict()})
                     self._recorded_up_to[layer, topic] = progress.batchId
         if records:
-            self.lake.append(self.lake.spark.createDataFrame(pa.Table.from_pylist(records)), _table_of(layer))
+            append_segment(self.lake.spark.createDataFrame(pa.Table.from_pylist(records)), self._path)
 
     def export(self, warehouse: Warehouse, mode: str = "overwrite") -> None:
         """Export silver to the warehouse, and record the silver batches that are new there as one batch."""
@@ -82,7 +77,7 @@ class FreshnessMonitor:
             (F.sum(F.col("mean") * F.col("messages")) / F.sum("messages")).alias("mean"),
             F.max("newest").alias("newest"),
         )
-        self.lake.append(exported, _table_of("warehouse"))
+        append_segment(exported, self._path)
 
     def run_all_layers(
         self, log: MessageLog, warehouse: Warehouse, unwrap: str = "decode", start: str = EARLIEST
@@ -116,6 +111,7 @@ class FreshnessMonitor:
                 "batch_no",
                 F.col("messages").alias("message_count"),
                 F.timestamp_seconds("committed").alias("committed_at"),
+                (F.col("committed") - F.col("started")).alias("batch_seconds"),
                 latency("newest").alias("min_latency"),
                 latency("mean").alias("mean_latency"),
                 latency("oldest").alias("max_latency"),

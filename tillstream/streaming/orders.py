@@ -23,28 +23,36 @@ from tillstream.streaming.runner import DRAIN, LARGE_STATE, start_batches, start
 
 
 class DistinctOrders(LiveTable):
-    """Each different order once. Orders that share an id but differ in a field are all kept."""
+    """Each different order once. Orders that share an id but differ in a field are all kept.
+
+    By default every order is remembered for ever. `forget_after`, an interval such as `"30 days"`, bounds the
+    state with a watermark: a repeat that comes later than that passes, and a message that old is dropped.
+    """
 
     name = "distinct_orders"
     topics = [ORDERS.topic]
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, forget_after: str | None = None):
         super().__init__(lake)
+        self.forget_after = forget_after
         self.table = lake.batch_table(self.name, ORDERS.typed_schema)
 
-    def start(self, log: MessageLog, trigger: str = DRAIN) -> list[StreamingQuery]:
+    def _first_sightings(self, orders: DataFrame) -> DataFrame:
+        if self.forget_after:
+            return orders.withWatermark("broker_ts", self.forget_after).dropDuplicatesWithinWatermark(ORDERS.columns)
         # `dropDuplicates` would send every copy of an order to one task, whereas an aggregate merges them
         # before the shuffle. In a stream the current time is that of the batch, also on a replay, so an order
         # is new if all of its sightings have the same time.
-        new_orders = (
-            typed_messages(self._messages(log), ORDERS)
-            .dropna(subset="order_id")
-            .withColumn("seen_at", F.current_timestamp())
+        return (
+            orders.withColumn("seen_at", F.current_timestamp())
             .groupBy(*ORDERS.columns)
             .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
             .where("is_new")
-            .drop("is_new")
         )
+
+    def start(self, log: MessageLog, trigger: str = DRAIN) -> list[StreamingQuery]:
+        orders = typed_messages(self._messages(log), ORDERS).dropna(subset="order_id")
+        new_orders = self._first_sightings(orders).select(*ORDERS.columns)
         return [start_updates(new_orders, self.table.append, self.checkpoint, trigger, LARGE_STATE)]
 
     def read(self) -> DataFrame:
