@@ -150,7 +150,7 @@ def double_charges(orders: DataFrame, gap_seconds: int = 60) -> DataFrame:
     keys = [*STORE, "payment_method", "total_amount"]
     charges = dated(orders.dropna(subset=["order_id", *keys]).where(F.col("total_amount") > 0))
     piece = F.pmod(F.xxhash64("order_id"), F.lit(PIECES_PER_SLOT)).alias("piece")
-    charges = charges.select(*keys, "order_id", "order_ts").distinct().select("*", piece)
+    charges = charges.select(*keys, "order_id", "order_ts", piece)
     slots = activity_slots(
         charges, keys, "order_ts", gap_seconds, F.count("*").alias("charges"), F.collect_set("piece").alias("pieces")
     )
@@ -161,7 +161,8 @@ def double_charges(orders: DataFrame, gap_seconds: int = 60) -> DataFrame:
         .select(*keys, "slot", F.explode("pieces").alias("piece"), F.col("session_start").alias("first_ts"))
     )
     ids = (
-        charges.select("*", slot_of("order_ts", gap_seconds))
+        charges.distinct()
+        .select("*", slot_of("order_ts", gap_seconds))
         .join(runs, [*keys, "slot", "piece"])
         .groupBy(*keys, "first_ts", "order_id")
         .agg(F.min("order_ts").alias("earliest"), F.max("order_ts").alias("latest"))
