@@ -69,6 +69,14 @@ def _one_per(
     return picked.select(*keys, "_picked.*").select(*rows.columns)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, with as many underscores in front as it takes to differ from all columns of `rows`."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however later steps use it.
 

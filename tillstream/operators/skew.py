@@ -5,11 +5,14 @@ lookup table that was just aggregated on the join key does not, so such joins ar
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.relational import unused_name
+
 KEY_BUCKETS = 4096
 MIN_ROWS_PER_PIECE = 20_000
 
@@ -26,22 +29,27 @@ class HotKeys:
     pieces: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, min_rows_per_piece: int = MIN_ROWS_PER_PIECE) -> "HotKeys":
-        """Count the rows in each bucket. This reads one column and collects at most `KEY_BUCKETS` counts."""
-        counts = dict(rows.groupBy(_bucket(key)).count().collect())
+    def of(
+        cls, rows: DataFrame, key: str, min_rows_per_piece: int = MIN_ROWS_PER_PIECE, weight: Column | int = 1
+    ) -> "HotKeys":
+        """Count the rows in each bucket, each as `weight` rows. This collects at most `KEY_BUCKETS` counts."""
+        counts = dict(rows.groupBy(_bucket(key)).agg(F.sum(F.lit(weight))).collect())
         piece = max(2 * sum(counts.values()) / KEY_BUCKETS, min_rows_per_piece)
         return cls(key, {bucket: math.ceil(count / piece) for bucket, count in counts.items() if count > piece})
 
-    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, facts: DataFrame, lookup: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()
+    ) -> DataFrame:
         """The same rows as `facts.join(lookup, key, how)`, for an inner, left, semi or anti join.
 
-        Facts of a hot bucket are spread over its pieces by a hash of all their columns, so they should be
-        distinct rows. Its lookup rows are copied to every piece, which at most doubles the lookup table.
+        Facts of a hot bucket are spread over its pieces by a hash of `spread_by`, by default of all their columns,
+        so these should differ between rows. Its lookup rows are copied to every piece, which at most doubles the
+        lookup table.
         """
         if not self.pieces:
             return facts.join(lookup, self.key, how)
         by_bucket = F.create_map(*(F.lit(number) for entry in self.pieces.items() for number in entry))
-        pieces = F.coalesce(by_bucket[_bucket(self.key)], F.lit(1))
-        spread = facts.withColumn("_piece", F.pmod(F.xxhash64(*facts.columns), pieces).cast("int"))
-        copied = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return spread.join(copied, [self.key, "_piece"], how).drop("_piece")
+        pieces, piece = F.coalesce(by_bucket[_bucket(self.key)], F.lit(1)), unused_name(facts, "_piece")
+        spread = facts.withColumn(piece, F.pmod(F.xxhash64(*(spread_by or facts.columns)), pieces).cast("int"))
+        copied = lookup.withColumn(piece, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return spread.join(copied, [self.key, piece], how).drop(piece)

@@ -31,6 +31,14 @@ class Storage:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def write_file(self, path: str, content: bytes) -> None:
+        """Write a small new file. An existing one is an error."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
