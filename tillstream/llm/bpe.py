@@ -164,10 +164,10 @@ def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     return with_computed(docs, "ids array<int>", lambda texts: [shared.value.encode(texts)], whole_text())
 
 
-def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add or replace `decoded`, the text that `ids` spell. A null list spells the empty text.
+def decode(rows: DataFrame, codec: BytePairCodec, into: str = "decoded") -> DataFrame:
+    """Add or replace the column `into` with the text that `ids` spell. A null list spells the empty text.
 
     Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
     shared = rows.sparkSession.sparkContext.broadcast(BytePairCodec(codec.ids, {}, codec.special_ids))
-    return with_computed(rows, "decoded string", lambda ids: [shared.value.decode(ids)], F.col("ids"))
+    return with_computed(rows, f"{into} string", lambda ids: [shared.value.decode(ids)], F.col("ids"))

@@ -7,17 +7,23 @@ long results, so that two runs can be compared cheaply.
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import bpe
 from tillstream.llm.corpus import Corpus, tokenizer_file
+from tillstream.llm.cross_entropy import cross_entropy_difference
 from tillstream.llm.decontamination import find_benchmark_passages
 from tillstream.llm.exact_dedup import mark_duplicates
-from tillstream.llm.tasks import with_computed
+from tillstream.llm.jaccard_join import jaccard_components
+from tillstream.llm.secret_scan import INFERRED, RULES, scan_for_secrets
+from tillstream.llm.style_tree import extract_main_text
+from tillstream.llm.tasks import store, with_computed
 from tillstream.llm.token_counts import count_tokens
 from tillstream.llm.token_shards import write_token_shards
+from tillstream.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
 from tillstream.llm.word_tokenizer import WordTokenizer
+from tillstream.operators.relational import broadcast_if_small
 from tillstream.scratch import work_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -26,6 +32,29 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
 
+def is_held_out() -> Column:
+    """The fifth of all documents whose labels are kept from the toxicity model, so that it can be tested."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document as kind:start:end, with counts by kind and a digest of the rules' finds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return scan_for_secrets(Corpus(spark, data_dir).documents).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(of_kinds(INFERRED)).cast("bigint").alias("n_inferred"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a 10-word window of the benchmark, and of how many items."""
     corpus = Corpus(spark, data_dir)
@@ -55,6 +84,38 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document is like those labelled as good: lower scores are more alike."""
+    corpus = Corpus(spark, data_dir)
+    good = store(corpus.labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good")), "quality-labels")
+    docs = corpus.documents.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left")
+    return cross_entropy_difference(docs, F.col("is_good"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    extracted = extract_main_text(Corpus(spark, data_dir).pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and links, at a Jaccard similarity of 0.9 in three-word shingles."""
+    return jaccard_components(Corpus(spark, data_dir).documents, shingle_words=3, threshold=0.9)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, from a model that never saw the held-out labels."""
+    corpus = Corpus(spark, data_dir)
+    docs = corpus.documents
+    return score_toxicity(docs, train_toxicity_model(docs, corpus.labels.where(~is_held_out()))).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        "toxic_sentences",
+    )
+
+
 def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus written as wavelet-matrix shards and read back: each document's place, length and checksum."""
     tokenizer = WordTokenizer.from_file(tokenizer_file(WORD_VOCABULARY))

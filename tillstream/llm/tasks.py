@@ -119,13 +119,14 @@ def store(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
         return materialize(rows, name, folder)
 
 
-def one_row_per(docs: DataFrame, key: str) -> DataFrame:
-    """For each value of the column `key`, the row with the largest `doc_id`, without that column.
+def one_row_per(docs: DataFrame, key: str, among: DataFrame | None = None) -> DataFrame:
+    """For each value of the column `key`, or each that is `among` some, the row with the largest `doc_id`.
 
-    The other columns break ties, so a retried task picks the same row. Each task reduces a frequent key to one
-    row before the shuffle.
+    The key is dropped. The other columns break ties, so a retried task picks the same row. Each task reduces a
+    frequent key to one row before the shuffle, which the join then shares.
     """
     columns = {name: F.col("`" + name.replace("`", "``") + "`") for name in docs.columns if name != key}
     details = F.to_json(F.struct(*(column for name, column in columns.items() if name != "text")))
-    picked = F.max_by(F.struct(*columns.values()), F.struct("doc_id", details))
-    return docs.groupBy(F.col(key).alias("key")).agg(picked.alias("row")).select("row.*")
+    row = unused_name(docs, "row")
+    picked = docs.groupBy(key).agg(F.max_by(F.struct(*columns.values()), F.struct("doc_id", details)).alias(row))
+    return (picked if among is None else picked.join(among, key, "left_semi")).select(f"{row}.*")

@@ -44,8 +44,8 @@ def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space: the space and U+0009 to U+000D."""
     pieces = pc.ascii_split_whitespace(texts)
     is_word = pc.binary_length(pieces.values).to_numpy() > 0
-    encoded = pieces.values.dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], offsets_of(is_word)[pieces.offsets])
+    encoded = pieces.values.filter(is_word).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(is_word)[pieces.offsets])
 
 
 def plain_form(words: pa.Array) -> pa.Array:
