@@ -30,9 +30,11 @@ def spark(tmp_path_factory):
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
     yield session
-    # Background threads may log errors while the session shuts down under them.
-    session.sparkContext.setLogLevel("OFF")
-    session.stop()
+    # Another suite in this process may share the session, and have stopped it already.
+    if session.sparkContext._jsc is not None:
+        # Background threads may log errors while the session shuts down under them.
+        session.sparkContext.setLogLevel("OFF")
+        session.stop()
 
 
 @pytest.fixture(scope="session")
