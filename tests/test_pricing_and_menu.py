@@ -39,6 +39,11 @@ def test_every_line_of_a_menu_file_is_read_with_its_bad_fields_null(spark, menu_
     assert rows_of(with_max_item_id(read_menu(spark, menu_csv)).select("max_item_id")) == [(12,)] * 12
 
 
+def test_a_line_of_only_spaces_is_a_row_of_nulls(spark, tmp_path):
+    (tmp_path / "menu.csv").write_text("Id,Item,Price\r\n   \r\n\r\n1,Soup,50\r\n\t")
+    assert rows_of(read_menu(spark, str(tmp_path / "menu.csv"))) == [(None, None, None)] * 2 + [(1, "Soup", 50)]
+
+
 def test_a_price_list_keeps_the_last_usable_line_of_each_id(spark, menu_csv):
     assert rows_of(read_price_list(spark, menu_csv).drop("item_name")) == [(1, 49), (2, 54), (3, 60), (4, 61), (11, -5)]
 

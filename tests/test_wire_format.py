@@ -51,6 +51,13 @@ def test_decoding_is_as_strict_as_a_json_parser(spark, pieces):
     assert evaluate(spark, wire_decode, texts) == [v if isinstance(v, str) else t for v, t in zip(values, texts)]
 
 
+def test_text_that_closes_the_brackets_around_it_is_still_malformed(spark):
+    texts = ['"a"],"x":[1', '{"OrderID":"a"}],"x":[1', '"a","b"]}', '{},{}]}', '"a"]} {"values":["b"', "{}]}"]
+    texts += ['"a"],"values":["b"', '{}],"values":[{}', '"a",null],"x":[1']
+    assert evaluate(spark, wire_decode, texts) == texts
+    assert not any(evaluate(spark, is_json_object, texts))
+
+
 def test_a_message_has_its_keys_in_order_and_its_nulls_written_out(spark):
     record = item(item_name='Crêpe "XL"\n', quantity=None)
     [(text,)] = rows_of(to_wire(table(spark, STORED_ITEMS, [record]), ITEMS).select(message_text()))

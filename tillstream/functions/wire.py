@@ -1,10 +1,15 @@
 """The wire format: a record is written as a JSON object, and that text is encoded again as a JSON string."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 JSON_WHITESPACE = " \t\r\n"
+# No sender can know this word, so no message can contain it.
+END_MARK = f"end_{uuid.uuid4().hex[:16]}"
 
 
 def row_json(*fields: Column | str) -> Column:
@@ -22,21 +27,18 @@ def message_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
-def parse_whole(text: Column, data_type: str) -> Column:
-    """`text` read as exactly one JSON value of `data_type`, or null if it is anything else.
+def _followed_by(text: Column, mark: str, data_type: str, is_mark: Callable[[Column], Column]) -> Column:
+    """An array of the one JSON value of `data_type` that `text` is, or an empty array if it is anything else.
 
     On its own, `from_json` ignores whatever follows the first value, and returns the same all-null struct
-    for a broken object as for an empty one. Parsing the text inside a larger document settles both in the
-    same pass: the closing marker is reached only if all that precedes it is well formed.
+    for a broken object as for an empty one. Parsing the text in an array, before a mark that it cannot forge,
+    settles both in the same pass: the mark comes second only if the text is one well-formed value.
     """
-    document = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{data_type}>, closed boolean",
-        STRICT_JSON,
-    )
+    wrapped = F.concat(F.lit(f'{{"{END_MARK}":['), text, F.lit(f",{mark}]}}"))
+    document = F.from_json(wrapped, f"{END_MARK} array<{data_type}>", STRICT_JSON)
     # Each mention of `document` may parse the text again, so it is tested through a lambda's argument.
-    complete = F.filter(F.array(document), lambda parsed: parsed["closed"] & (F.size(parsed["values"]) == 1))
-    return F.get(F.get(complete, 0)["values"], 0)
+    complete = F.filter(F.array(document), lambda parsed: is_mark(F.get(parsed[END_MARK], 1)))
+    return F.transform(complete, lambda parsed: parsed[END_MARK][0])
 
 
 def is_quoted(text: Column) -> Column:
@@ -46,7 +48,8 @@ def is_quoted(text: Column) -> Column:
 
 def wire_decode(text: Column) -> Column:
     """The content of `text` if all of it is one JSON string, otherwise `text` itself. Nothing is lost."""
-    return F.coalesce(parse_whole(F.when(is_quoted(text), text), "string"), text)
+    content = _followed_by(F.when(is_quoted(text), text), f'"{END_MARK}"', "string", lambda last: last == END_MARK)
+    return F.coalesce(F.get(content, 0), text)
 
 
 def strip_escapes(text: Column) -> Column:
@@ -67,7 +70,15 @@ def parse_payload(text: Column, schema: str) -> Column:
     Keys match by exact case and unknown keys are ignored. A missing or mistyped field is null and leaves the
     others intact. A text field takes any value, a non-string as its JSON text.
     """
-    return parse_whole(text, f"struct<{schema}>")
+    marked = f"struct<{schema}, {END_MARK} boolean>"
+    record = _followed_by(text, f'{{"{END_MARK}":true}}', marked, lambda last: last[END_MARK])
+    return F.get(F.transform(record, lambda fields: fields.dropFields(END_MARK)), 0)
+
+
+def parse_fields(text: Column) -> Column:
+    """A map of all keys to their values as text, or null unless `text` is one JSON object."""
+    fields = _followed_by(text, f'{{"{END_MARK}":true}}', "map<string,string>", lambda last: last[END_MARK] == "true")
+    return F.get(fields, 0)
 
 
 def is_json_object(text: Column) -> Column:

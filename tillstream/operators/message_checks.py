@@ -15,7 +15,7 @@ from tillstream.functions.wire import (
     is_quoted,
     message_text,
     parse_payload,
-    parse_whole,
+    parse_fields,
     strip_escapes,
     wire_decode,
 )
@@ -115,7 +115,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """
     # Read as a map of text, `"7"` and `7` would look the same, so every string first gets a marker.
     marked = F.regexp_replace(wire_decode(message_text()), JSON_STRING, '"s$1"')
-    parsed = with_costly_column(of_topics(messages, *TOPICS), "fields", parse_whole(marked, "map<string,string>"))
+    parsed = with_costly_column(of_topics(messages, *TOPICS), "fields", parse_fields(marked))
     shapes = (
         parsed.where(F.col("fields").isNotNull())
         .groupBy(

@@ -21,16 +21,22 @@ def _menu_columns(fields: Column) -> list[Column]:
     ]
 
 
-def read_menu(spark: SparkSession, path: str) -> DataFrame:
-    """(item_id, item_name, price) for each line of a CSV file. Missing, empty and bad fields are null."""
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.options(**CSV_DIALECT).csv(path, schema=CSV_SCHEMA, header=True)
     return lines.select(*_menu_columns(F.struct(*lines.columns)))
 
 
+def read_menu(spark: SparkSession, path: str) -> DataFrame:
+    """(item_id, item_name, price) for each non-empty line of a CSV file. Missing, empty and bad fields are null."""
+    # Spark's CSV reader skips a line of only white space, although that is a record with a bad id.
+    skipped = spark.read.text(path).where(F.col("value").rlike(r"\A[\x00-\x20]+\z")).select()
+    return _read_records(spark, path).unionByName(skipped, allowMissingColumns=True)
+
+
 def read_price_list(spark: SparkSession, path: str) -> DataFrame:
     """The menu that a CSV file describes: for each id, its last usable line."""
     place_in_file = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    return next_prices(read_menu(spark, path).withColumn("line_no", place_in_file))
+    return next_prices(_read_records(spark, path).withColumn("line_no", place_in_file))
 
 
 def parse_menu_lines(lines: DataFrame) -> DataFrame:
