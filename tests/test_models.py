@@ -12,6 +12,7 @@ from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql, sql_rows
 from tests.made_up import item, order, table
 from tillstream.models import addons, demand, payments, unusual_orders
+from tillstream.models.segments import segment_stores
 from tillstream.plans import predictions
 from tillstream.schemas import MENU, PAYMENT_METHODS, STORED_ITEMS, STORED_ORDERS, STORES
 from tillstream.sources.dataset import Dataset
@@ -87,6 +88,12 @@ def test_segments_are_the_same_on_a_rerun(spark, data_root):
     assert_same_rows(*(predictions.store_segments(spark, str(data_root / "sf0.001")) for _ in range(2)))
 
 
+def test_segments_that_have_not_converged_are_an_error(spark):
+    profiles = spark.range(200).selectExpr("'UK' AS country", "id AS store_id", "array(sin(id), cos(id*3)) AS shares")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        segment_stores(profiles, restarts=1, max_iterations=1)
+
+
 def test_suggestions_find_the_hidden_item_more_often_than_the_best_sellers_do(spark, every_data):
     menu = [item_id for (item_id,) in sql_rows(every_data, "SELECT item_id FROM menu")]
     baskets = sql_rows(

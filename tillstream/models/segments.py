@@ -1,6 +1,5 @@
 """Groups of stores that sell a similar mix of items."""
 
-import math
 from functools import partial
 from typing import NamedTuple
 
@@ -15,8 +14,10 @@ from tillstream.schemas import STORE
 from tillstream.scratch import materialize
 from tillstream.session import run_together
 
-STORES_PER_TASK = 50_000
+FIT_PARTITIONS = 8
 MAX_ITERATIONS = 300
+# Centres that move less than this differ only by the order in which their sums were taken.
+ROUNDING_NOISE = 1e-12
 
 
 class Segmentation(NamedTuple):
@@ -39,29 +40,44 @@ def store_profiles(items: DataFrame, orders: DataFrame, stores: DataFrame, menu:
     )
 
 
-def _with_segment(profiles: DataFrame, segments: int, restarts: int, seed: int) -> DataFrame:
+def _with_segment(
+    profiles: DataFrame, segments: int, restarts: int, seed: int, partitions: int, max_iterations: int
+) -> DataFrame:
     """Run k-means to convergence from several starts, and label the profiles by the best outcome."""
-    store_count = profiles.count()
-    if store_count < 2:
+    if profiles.count() < 2:
         return profiles.withColumn("segment", F.lit(0))
     # The starting centres depend on how rows are laid out, so the layout is fixed to make reruns agree.
     points = (
-        profiles.repartition(math.ceil(store_count / STORES_PER_TASK), *STORE)
+        profiles.repartition(partitions, *STORE)
         .sortWithinPartitions(*STORE)
         .withColumn("features", array_to_vector("shares"))
     )
 
     def fit(restart: int) -> KMeansModel:
-        kmeans = KMeans(k=segments, seed=seed + restart, tol=0.0, maxIter=MAX_ITERATIONS, predictionCol="segment")
-        return kmeans.fit(points)
+        kmeans = KMeans(k=segments, seed=seed + restart, tol=ROUNDING_NOISE, predictionCol="segment")
+        model = kmeans.setMaxIter(max_iterations + 1).fit(points)
+        if model.summary.numIter > max_iterations:
+            raise RuntimeError(f"k-means did not converge in {max_iterations} iterations")
+        return model
 
     models = run_together(profiles.sparkSession, *(partial(fit, restart) for restart in range(restarts)))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    return min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(points).drop("features")
 
 
-def segment_stores(profiles: DataFrame, segments: int = 4, restarts: int = 4, seed: int = 0) -> Segmentation:
-    """Each store with its segment and its distance from that segment's mean profile, and those means."""
-    labelled = _with_segment(materialize(profiles, "store_profiles"), segments, restarts, seed)
+def segment_stores(
+    profiles: DataFrame,
+    segments: int = 4,
+    restarts: int = 4,
+    seed: int = 0,
+    partitions: int = FIT_PARTITIONS,
+    max_iterations: int = MAX_ITERATIONS,
+) -> Segmentation:
+    """Each store with its segment and its distance from that segment's mean profile, and those means.
+
+    The grouping depends on `seed` and `partitions` alone. A fit that has not converged is an error.
+    """
+    stored = materialize(profiles, "store_profiles")
+    labelled = _with_segment(stored, segments, restarts, seed, partitions, max_iterations)
     shares = labelled.select(
         *STORE, "units", "segment", F.inline(F.arrays_zip("item_ids", "shares")).alias("item_id", "share")
     )
