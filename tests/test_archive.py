@@ -44,7 +44,7 @@ def test_files_lie_by_topic_and_second_and_are_neither_empty_nor_too_long(log, r
     arrive(log.path, [message("orderitems", offset, text) for offset, text in enumerate([None, "", '""'])])
     run_archive(batch_size=2, folder_seconds=1)
     files = [file for file in root.rglob("part-*")]
-    assert all(re.fullmatch(r"part-[0-9a-f]{15}\.json", file.name) for file in files)
+    assert all(re.fullmatch(r"part-\d+-[0-9a-f-]{36}\.c\d+\.txt", file.name) for file in files)
     assert sorted((str(file.parent.relative_to(root)), file.read_text()) for file in files) == [
         (f"orders/{SECOND}", "x\n"),
         (f"orders/{SECOND}", "x\nx\n"),
@@ -66,7 +66,7 @@ def test_a_batch_that_was_half_moved_into_place_is_completed(log, root, run_arch
     move = Storage.move
 
     def fail_in_second_hour(storage, source, target):
-        if f"/{SECOND + 3600}/" in target:
+        if f"/{SECOND + 3600}" in target:
             raise OSError("storage unreachable")
         move(storage, source, target)
 
@@ -79,6 +79,22 @@ def test_a_batch_that_was_half_moved_into_place_is_completed(log, root, run_arch
     assert archived_lines(root) == ["a", "b"]
 
 
+def test_a_new_folder_takes_one_rename_and_only_late_files_are_moved_singly(log, root, run_archive, monkeypatch):
+    move, moved_to = Storage.move, []
+
+    def recording_move(storage, source, target):
+        move(storage, source, target)
+        moved_to.append(target)
+
+    monkeypatch.setattr(Storage, "move", recording_move)
+    arrive(log.path, [message("orders", offset, "a") for offset in range(5)])
+    arrive(log.path, [message("orders", 5, "late")])
+    run_archive(batch_size=1)
+    folder, late_file = (Path(target) for target in moved_to if f"/{SECOND}" in target)
+    assert folder == late_file.parent == root / "orders" / str(SECOND)
+    assert archived_lines(root) == [*"aaaaa", "late"]
+
+
 def test_a_new_checkpoint_can_go_on_in_the_same_archive(spark, log, root, run_archive):
     arrive(log.path, [message("orders", 0, "a")])
     run_archive()
@@ -115,3 +131,10 @@ def test_compacting_a_day_again_replaces_only_that_day(spark, root):
         "archive_day=1970-01-01",
         "archive_day=1970-01-02",
     ]
+
+
+def test_a_day_that_now_has_only_an_empty_file_loses_its_lines(spark, root):
+    for text in ("1\n2", ""):
+        report = compact_archive(table(spark, TABLES["archive_files"], [("/orders/0/a.json", text)]), str(root))
+    assert rows_of(report.drop("topic", "archive_day")) == [(1, 1, 0, 0, 0)]
+    assert not [file for file in root.glob("topic=*/*/*") if file.is_file()]

@@ -21,6 +21,7 @@ def test_generated_orders_reach_the_warehouse_the_dashboard_and_the_archive(spar
     run("generate --menu ~/menu.csv --count 10 --countries UK Peru --base-time 2024-05-06T12:00 --log ~/log")
     run("bronze --log ~/log --lake ~/lake --start earliest --trigger drain")
     run("silver --lake ~/lake --trigger drain")
+    run("rebuild-silver --lake ~/lake --topics orders")
     run("export --lake ~/lake --warehouse path=~/warehouse")
     run("all-layers --log ~/log --lake ~/lake --warehouse path=~/warehouse")
     run("dashboard --lake ~/lake --warehouse path=~/warehouse")

@@ -4,16 +4,19 @@ from itertools import groupby
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.failures import forget_last_commit
 from tests.made_up import arrive, message, table
+from tests.measuring import rows_read_by
+from tillstream.operators.layers import of_topics
 from tillstream.plans.ingestion import bounded_batch_drain
 from tillstream.schemas import OFFSETS, POSITION
 from tillstream.sources.batch_tables import BatchTable
 from tillstream.sources.dataset import TABLES, Dataset
-from tillstream.sources.log import Subscription
-from tillstream.streaming.consumers import BoundedReader, ReaderGroup, resume_groups, split_into_batches
+from tillstream.sources.log import FileLog, Subscription
+from tillstream.streaming.consumers import BoundedReader, ReaderGroup, drain_groups, plan_batches, resume_groups
 from tillstream.streaming.runner import await_all
 
 
@@ -83,8 +86,8 @@ def test_a_backlog_is_drained_whole_in_bounded_batches(spark, any_data):
 
 @pytest.mark.parametrize("limit", [1, 2, 31, 32, 100, 10_000])
 def test_any_limit_is_kept(spark, awkward_data, limit):
-    messages = Dataset(spark, awkward_data).messages
-    batches = split_into_batches(messages, limit)
+    messages = of_topics(Dataset(spark, awkward_data).messages, "orderitems")
+    batches = messages.join(plan_batches(messages, limit), "partition_no").where("msg_offset BETWEEN first AND last")
     assert batches.count() == messages.count()
     assert_batches_are_lawful(batches, limit, first_no=0)
 
@@ -99,3 +102,46 @@ def test_a_drain_that_stopped_between_batches_goes_on_where_it_was(log, lake, mo
     arrive(log.path, [message("orders", 5, "x")])
     await_all([reader.start(log)])
     assert rows_of(reader.read().select("msg_offset", "batch_no")) == list(enumerate([1, 1, 2, 2, 3, 4]))
+
+
+def test_a_batch_is_stored_before_any_payload_of_the_next_is_read(spark, log, lake):
+    def guarded(messages):
+        value = F.when(F.col("msg_offset") < 4, F.col("msg_value")).otherwise(F.raise_error("payload was read"))
+        return messages.withColumn("msg_value", value)
+
+    class GuardedLog(FileLog):
+        def read(self):
+            return guarded(super().read())
+
+        def stream(self, subscription, checkpoint):
+            return guarded(super().stream(subscription, checkpoint))
+
+    arrive(log.path, [message("orders", offset, "x") for offset in range(6)])
+    reader = BoundedReader(lake, "orders", limit=2)
+    with pytest.raises(StreamingQueryException, match="payload was read"):
+        await_all([reader.start(GuardedLog(spark, log.path))])
+    assert rows_of(reader.read().select("msg_offset", "batch_no")) == list(enumerate([1, 1, 2, 2]))
+
+
+def test_a_batch_reads_only_its_own_offsets(spark, log, lake):
+    reader = BoundedReader(lake, "orders", limit=5000)
+    arrive(log.path, [message("orders", offset, "x") for offset in range(5000)])
+    await_all([reader.start(log)])
+    arrive(log.path, [message("orders", 5000, "x")])
+    assert 0 < rows_read_by(spark, lambda: await_all([reader.start(log)])) < 100
+
+
+def test_groups_are_drained_in_waves(spark, log, lake, monkeypatch):
+    start, running = ReaderGroup.start, []
+
+    def counting_start(*arguments):
+        query = start(*arguments)
+        running.append(len(spark.streams.active))
+        return query
+
+    monkeypatch.setattr(ReaderGroup, "start", counting_start)
+    arrive(log.path, [message("orders", offset, "x") for offset in range(3)])
+    saved = table(spark, TABLES["consumer_offsets"], [(str(offset), "orders", 0, offset) for offset in range(3)])
+    groups = sorted(drain_groups(log, lake, saved, at_once=2))
+    assert [ReaderGroup(lake, group).inbox.read().count() for group in groups] == [3, 2, 1]
+    assert max(running) <= 2

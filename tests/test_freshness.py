@@ -50,3 +50,22 @@ def test_the_alert_follows_the_first_layer_that_stops(spark, log, lake):
         longest = (batch.committed_at - START).total_seconds()
         latencies = batch.min_latency, batch.mean_latency, batch.max_latency
         assert latencies == pytest.approx((longest - 10, longest - 5, longest), abs=0.01)
+
+
+def test_waiting_messages_are_told_by_their_offset_whatever_their_time(log, lake):
+    def stalled():
+        report = monitor.report(log.read(), now=time.time() + 3600)
+        return rows_of(report.where("is_stalled AND layer = 'bronze'").select("waiting_messages"))
+
+    def run_bronze():
+        monitor.watch("bronze", start_bronze(log, lake, ["orders"], trigger=DRAIN))
+
+    monitor, far_ahead = FreshnessMonitor(lake), at(days=36_500)
+    arrive(log.path, [order_message(0, order("skipped backlog"), partition=1)])
+    run_bronze()
+    arrive(log.path, [order_message(0, order(), far_ahead)])
+    assert stalled() == [(1,)]
+    run_bronze()
+    assert stalled() == []
+    arrive(log.path, [order_message(1, order()), order_message(2, order(), at(days=-20))])
+    assert stalled() == [(2,)]

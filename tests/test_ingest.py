@@ -10,6 +10,7 @@ from tests.failures import forget_last_commit
 from tests.made_up import arrive, at, item, item_message, message, order, order_message
 from tillstream.jobs.reconcile import reconcile_layers
 from tillstream.schemas import ITEMS, ORDERS
+from tillstream.sources.dataset import Dataset
 from tillstream.sources.log import EARLIEST, Subscription
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming import ingest
@@ -42,7 +43,7 @@ def test_each_run_adds_only_the_messages_that_are_new(log, lake):
     ]
 
 
-def test_a_batch_cut_short_leaves_no_partial_or_doubled_rows(log, lake):
+def test_a_batch_cut_short_leaves_no_partial_or_doubled_rows(spark, log, lake):
     arrive(log.path, [order_message(0, order("a"))])
     ingest.catch_up(log, lake)
     for table in ("bronze_orders", "silver_orders"):
@@ -52,6 +53,7 @@ def test_a_batch_cut_short_leaves_no_partial_or_doubled_rows(log, lake):
     arrive(log.path, [order_message(1, order("b"))])
     ingest.catch_up(log, lake)
     assert silver_order_ids(lake) == ["a", "b"]
+    assert spark.table("bronze_orders").count() == spark.table("silver_orders").count() == 2
 
 
 def test_bronze_skips_the_backlog_by_default_and_keeps_that_position(log, lake):
@@ -63,7 +65,7 @@ def test_bronze_skips_the_backlog_by_default_and_keeps_that_position(log, lake):
     assert rows_of(lake.read("bronze_orders").select("value")) == [("dated early",), ("new partition",)]
 
 
-def test_a_restart_can_add_columns_without_rewriting_older_rows(log, lake):
+def test_a_restart_can_add_columns_without_rewriting_older_rows(spark, log, lake):
     def files():
         return {(file, file.stat().st_mtime_ns) for file in Path(lake.path("bronze_orders")).glob("part-*")}
 
@@ -73,12 +75,14 @@ def test_a_restart_can_add_columns_without_rewriting_older_rows(log, lake):
     arrive(log.path, [message("orders", 1, "old")])
     run()
     before = files()
+    assert spark.table("bronze_orders").count() == 1
     arrive(log.path, [message("orders", 2, "new")])
     run("msg_offset")
     assert before < files()
     assert rows_of(lake.read("bronze_orders").select("value", "msg_offset")) == [("new", 2), ("old", None)]
+    assert rows_of(spark.sql("SELECT value, msg_offset FROM bronze_orders")) == [("new", 2), ("old", None)]
     await_all(ingest.start_silver(lake, trigger=DRAIN).values())
-    assert ingest.read_silver(lake, ORDERS).count() == 2
+    assert ingest.read_silver(lake, ORDERS).count() == spark.table("silver_orders").count() == 2
 
 
 def test_running_streams_carry_messages_through_as_they_arrive(log, lake):
@@ -138,3 +142,37 @@ def test_reconciliation_finds_missing_rows_and_values_in_the_wrong_column(log, l
         ("orderitems", "bronze", 2, 1, False),
         ("orders", "warehouse", 1, 1, False),
     ]
+
+
+def test_a_rebuild_repairs_silver_and_its_stream_goes_on_without_repeats(spark, log, lake, warehouse):
+    arrive(log.path, [item_message(0, item("i1", item_name="Café"))])
+    ingest.run_all_layers(log, lake, warehouse, unwrap="strip")
+    assert rows_of(warehouse.read("orderitems").select("ItemName")) == [("Cafu00e9",)]
+    ingest.rebuild_silver(lake, ITEMS)
+    arrive(log.path, [item_message(1, item("i2", item_name="Thé"))])
+    ingest.run_all_layers(log, lake, warehouse)
+    for items in (ingest.read_silver(lake, ITEMS), spark.table("silver_orderitems"), warehouse.read("orderitems")):
+        assert rows_of(items.select("OrderItemID", "ItemName")) == [("i1", "Café"), ("i2", "Thé")]
+    assert warehouse.read("orderitems").columns == ITEMS.keys
+
+
+def test_a_rebuild_replaces_the_silver_rows(spark, awkward_data, lake):
+    data = Dataset(spark, awkward_data)
+    for _ in range(2):
+        rebuilt = ingest.rebuild_silver(lake, ITEMS, data.backlog_stream(ITEMS))
+        assert rebuilt.count() == ingest.read_silver(lake, ITEMS).count() == data.backlog(ITEMS).count()
+
+
+def test_a_refused_export_writes_nothing(spark, warehouse):
+    warehouse.write(spark.range(1), "orders")
+    with pytest.raises(AnalysisException, match="already exists"):
+        warehouse.export({"orderitems": spark.range(2), "orders": spark.range(2)})
+    assert not warehouse.has_table("orderitems") and warehouse.read("orders").count() == 1
+
+
+def test_a_managed_table_never_gives_up_its_name(spark, lake):
+    spark.range(3).write.saveAsTable("managed_elsewhere")
+    lake.append(spark.range(1), "managed_elsewhere")
+    with pytest.raises(ValueError, match="is taken"):
+        lake.register("managed_elsewhere")
+    assert spark.table("managed_elsewhere").count() == 3

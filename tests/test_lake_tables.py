@@ -1,6 +1,8 @@
 import json
 from datetime import date
 
+import pytest
+
 from tests import made_up
 from tests.comparing import rows_of
 from tests.made_up import item, order, table
@@ -8,7 +10,7 @@ from tillstream.jobs import lake_tables
 from tillstream.operators.layers import of_topics
 from tillstream.operators.orders import merge_feeds
 from tillstream.operators.sales import regional_rollup
-from tillstream.schemas import ITEMS, MENU, STORED_ITEMS, STORED_ORDERS, STORES, TOPICS
+from tillstream.schemas import MENU, STORED_ITEMS, STORED_ORDERS, STORES, TOPICS
 from tillstream.sources.dataset import Dataset
 from tillstream.sources.warehouse import Warehouse
 
@@ -43,6 +45,15 @@ def test_reloading_a_day_of_facts_replaces_only_that_day(spark, lake):
     assert rows_of(lake.read("lines_without_order")) == [item("i3", "o3")]
 
 
+@pytest.mark.parametrize("days", [[date(2024, 4, 27), date(2024, 4, 28)], None])
+def test_a_reloaded_day_that_has_lost_its_only_order_is_emptied(spark, lake, days):
+    stores, menu = table(spark, STORES, made_up.STORES), table(spark, MENU, made_up.MENU)
+    for versions in ([order()], [order(), order(order_date="2024-04-28 00:00:00")]):
+        items, orders = table(spark, STORED_ITEMS, [item()]), table(spark, STORED_ORDERS, versions)
+        lake_tables.load_sales_facts(items, orders, stores, menu, lake, days, list_orphans=False)
+    assert rows_of(lake.read("sales_facts").select("order_day")) == [(date(2024, 4, 28),)]
+
+
 def test_documents_are_one_json_object_per_line(spark, tmp_path):
     orders, items = table(spark, STORED_ORDERS, [order("o1"), order("o2")]), table(spark, STORED_ITEMS, [item()])
     lake_tables.export_order_documents(orders, items, str(tmp_path / "documents"))
@@ -57,11 +68,6 @@ def test_a_refresh_replaces_the_dashboard(spark, tmp_path):
     assert rows_of(warehouse.read("dashboard")) == [("UK", date(2024, 4, 27), 1, 100, 1, 2, 1, "Cash")]
 
 
-def test_a_rebuild_replaces_the_silver_rows(spark, awkward_data, lake):
-    bronze = Dataset(spark, awkward_data).backlog(ITEMS)
-    assert [lake_tables.rebuild_silver(bronze, ITEMS, lake).count() for _ in range(2)] == [bronze.count()] * 2
-
-
 def test_feeds_are_merged_by_column_name(spark):
     feeds = {
         "plain": table(spark, "a int, b string", [(1, "x"), (1, "x")]),

@@ -1,5 +1,7 @@
+from dataclasses import replace
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,9 +9,11 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.failures import forget_last_commit
 from tests.made_up import START, arrive, at, item, item_message, order, order_message, plain, table
+from tests.measuring import rows_read_by
 from tillstream.jobs.daily_sales import DailySales
 from tillstream.plans.sql import definition_of
 from tillstream.schemas import MESSAGE, STORED_ORDERS
+from tillstream.session import settings
 from tillstream.sources.dataset import Dataset
 from tillstream.streaming import metrics, orders
 from tillstream.streaming.price_alerts import PriceAlerts
@@ -84,12 +88,52 @@ def test_a_late_message_joins_two_sessions(log, lake):
     assert rows_of(sessions.catch_up(log)) == [("UK", "UK-7", plain(START), plain(at(minutes=60)), 3, 300.0)]
 
 
-@pytest.mark.parametrize(("forget_after", "expected"), [(None, "ab"), ("1 day", "aab")])
-def test_an_order_is_forgotten_only_if_that_is_asked_for(log, lake, forget_after, expected):
-    for offset, (order_id, day) in enumerate([("a", 0), ("a", 0), ("b", 5), ("b", 5), ("a", 5)]):
+def test_a_late_order_is_kept_and_a_late_repeat_dropped(log, lake):
+    for offset, (order_id, day) in enumerate([("a", 0), ("b", 50), ("a", 50), ("c", -50)]):
         arrive(log.path, [order_message(offset, order(order_id), at(days=day))])
-    distinct = orders.DistinctOrders(lake, forget_after).catch_up(log)
-    assert [order_id for order_id, *_ in rows_of(distinct)] == list(expected)
+    assert [order_id for order_id, *_ in rows_of(orders.DistinctOrders(lake).catch_up(log))] == list("abc")
+
+
+def test_the_number_of_state_partitions_is_the_lakes(log, lake):
+    arrive(log.path, [order_message(0, order())])
+    sales = metrics.StoreSales(replace(lake, state_partitions=3))
+    sales.catch_up(log)
+    assert len(list(Path(sales.checkpoint).glob("state/0/[0-9]*"))) == 3
+
+
+HISTORY = 60_000
+
+
+@pytest.fixture(scope="module")
+def history():
+    return [order_message(n, order(f"o{n}"), at(minutes=-n)) for n in range(HISTORY)]
+
+
+@pytest.mark.parametrize("live_table", [orders.ItemsWithOrders, orders.OrderCompletion, orders.CurrentOrders])
+def test_a_small_batch_does_not_read_the_history(spark, log, lake, history, live_table):
+    arrive(log.path, history)
+    live_table(lake).catch_up(log)
+    arrive(log.path, [order_message(HISTORY, order("o7"))])
+    assert 0 < rows_read_by(spark, lambda: live_table(lake).catch_up(log)) < HISTORY / 10
+
+
+def test_a_small_merge_reads_neither_the_ledger_nor_the_known_orders(spark, lake, history):
+    known = table(spark, STORED_ORDERS, [order(f"known{n}") for n in range(HISTORY)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        summary = DailySales(lake, known)
+        summary.merge(table(spark, MESSAGE, history))
+    late = table(spark, MESSAGE, [order_message(HISTORY, order("late", order_date="2024-04-01 10:00:00"))])
+    assert 0 < rows_read_by(spark, lambda: summary.merge(late)) < HISTORY / 10
+    assert rows_of(summary.read().select("order_count")) == [(1,), (2 * HISTORY,)]
+
+
+def test_an_interrupted_merge_is_completed_by_the_next(spark, lake, monkeypatch):
+    summary = DailySales(lake, table(spark, STORED_ORDERS, []))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(summary.summary, "upsert", lambda rows, batch_id: 1 / 0)
+        summary.merge(table(spark, MESSAGE, [order_message(0, order())]))
+    summary.merge(table(spark, MESSAGE, []))
+    assert rows_of(summary.read()) == [("UK", date(2024, 4, 27), 1, 100.0, 1, "inserted")]
 
 
 def test_an_item_waits_for_its_order(log, lake):

@@ -1,5 +1,6 @@
 import json
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tests.failures import failing_once
 from tests.made_up import START, arrive, item, message, table
+from tests.measuring import rows_read_by
 from tillstream.jobs.publish import REJECTED_LINES, publish_records, publish_till_lines, published_records
 from tillstream.plans import tills
 from tillstream.schemas import ITEMS, MESSAGE, OFFSETS, STORED_ITEMS
+from tillstream.session import run_together
 from tillstream.sources.dataset import Dataset
-from tillstream.sources.kafka import KafkaLog, from_kafka_records, topic_options
+from tillstream.sources.kafka import KafkaLog, from_kafka_records, kafka_start, topic_options
 from tillstream.sources.log import FileLog, Subscription
 
 
@@ -44,6 +47,19 @@ def test_a_later_run_continues_after_the_offsets_of_its_own_topic(spark, log):
     assert items.where(F.col("msg_key").isNotNull()).isEmpty()
 
 
+def test_publishers_that_overlap_never_share_an_offset(spark, log):
+    run_together(spark, *[partial(publish_records, some_items(spark, 100), ITEMS, log)] * 3)
+    assert offsets_by_partition(log.read()) == {partition: list(range(75)) for partition in range(4)}
+
+
+def test_a_publish_reads_no_old_message_unless_files_came_in_by_another_way(spark, log):
+    publish_records(some_items(spark, 4000), ITEMS, log)
+    assert rows_read_by(spark, partial(publish_records, some_items(spark, 1), ITEMS, log)) < 10
+    arrive(log.path, [message("orderitems", 5000, "{}")])
+    publish_records(some_items(spark, 1), ITEMS, log)
+    assert offsets_by_partition(log.read())[0][-4:] == [999, 1000, 5000, 5001]
+
+
 def test_retried_tasks_neither_lose_nor_repeat_a_message(spark, log):
     items = some_items(spark, 100)
     publish_records(failing_once(items.repartition(3)), ITEMS, log)
@@ -77,13 +93,37 @@ def test_kafka_is_asked_for_only_the_subscribed_topics():
 
 
 def test_kafka_starts_at_the_saved_offsets_and_elsewhere_at_the_end(spark):
-    kafka = KafkaLog(spark, "broker:9092", partitions=2, options={"maxOffsetsPerTrigger": "500"})
+    kafka = KafkaLog(spark, "broker:9092", partitions={"orders": 2}, options={"maxOffsetsPerTrigger": "500"})
     saved = table(spark, OFFSETS, [("orders", 1, 2**40), ("payments", 0, 5)])
     options = kafka.stream_options(Subscription(["orders"], start=saved))
     assert json.loads(options.pop("startingOffsets")) == {"orders": {"0": -1, "1": 2**40}}
     assert options == {"kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "500", "subscribe": "orders"}
 
 
+def test_kafka_loses_no_saved_offset_and_invents_no_partition(spark):
+    def starting_offsets(**partitions):
+        return json.loads(KafkaLog(spark, "broker:9092", partitions).stream_options(subscription)["startingOffsets"])
+
+    subscription = Subscription(["orders", "payments"], start=table(spark, OFFSETS, [("orders", 40, 7)]))
+    offsets = starting_offsets(orders=48, payments=1)
+    assert (offsets["orders"]["40"], len(offsets["orders"]), offsets["payments"]) == (7, 48, {"0": -1})
+    with pytest.raises(ValueError, match="partition 40"):
+        starting_offsets(orders=32, payments=1)
+    with pytest.raises(ValueError, match="number of partitions"):
+        starting_offsets(orders=48)
+
+
+def test_kafka_bounds_its_own_batches(spark):
+    assert KafkaLog(spark, "broker:9092").limited_to(50).stream_options(Subscription())["maxOffsetsPerTrigger"] == "50"
+
+
+def test_the_start_of_a_kafka_stream_is_read_from_its_checkpoint(spark, tmp_path):
+    # The checkpoint is made up for the test, in the connector's format.
+    (tmp_path / "sources/0").mkdir(parents=True)
+    (tmp_path / "sources/0/0").write_text('\0v1\n{"orders":{"0":5,"40":7}}')
+    assert rows_of(kafka_start(spark, str(tmp_path))) == [("orders", 0, 5), ("orders", 40, 7)]
+
+
 def test_kafka_records_become_log_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     records = table(spark, f"{schema}, timestampType int", [(None, b"{}", "orders", 3, 9, START, 0)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.made_up import table
 from tillstream.scratch import shared_root, temporary_folder
-from tillstream.sources.batch_tables import BatchTable, KeyedTable
+from tillstream.sources.batch_tables import BatchTable, HistoryTable, KeyedTable, key_bucket
 from tillstream.storage import OwnFolders
 
 SCHEMA = "key string, value int"
@@ -75,3 +75,16 @@ def test_folding_keeps_the_contents_and_clears_only_what_this_run_wrote(spark, t
         keyed.upsert(table(spark, SCHEMA, [(f"k{batch_id % 3}", batch_id)]), batch_id)
     assert rows_of(keyed.read()) == [("earlier run", 0), ("k0", 6), ("k1", 4), ("k2", 5)]
     assert (stored("snapshots"), stored("changes")) == ([3, 5], [0, 4, 5, 6])
+
+
+def test_old_batches_are_compacted_and_stay_readable_by_batch_and_by_key(spark, tmp_path):
+    history = HistoryTable(spark, str(tmp_path), SCHEMA, key_bucket("key"), merge_every=2)
+    for batch_id in range(9):
+        assert history.append(table(spark, SCHEMA, [(f"k{batch_id % 3}", batch_id)]), batch_id)
+    assert not history.append(table(spark, SCHEMA, [("replayed", 0)]), 3)
+    assert rows_of(history.read().select("value", "batch_id")) == [(n, n) for n in range(9)]
+    assert rows_of(history.read_batch(4)) == [("k1", 4)]
+    assert rows_of(history.read_like(table(spark, SCHEMA, [("k1", 0)]), before=7)) == [("k1", 1), ("k1", 4)]
+    folders = {folder.name.removeprefix("batches-") for folder in tmp_path.iterdir()}
+    assert folders - {"0-3", "4-5", "6-6", "7-7"} == {"0-7", "8-8"}
+    assert {Path(file).parent.name for file in history.read().inputFiles()} == {"batches-0-7", "batches-8-8"}

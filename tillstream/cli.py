@@ -82,10 +82,12 @@ def _add_lake(parser: ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, metavar="FOLDER", help="where the tables lie")
     parser.add_argument("--checkpoints", metavar="FOLDER", help="default: <lake>/_checkpoints")
     parser.add_argument("--lake-format", default="parquet", help="default: %(default)s")
+    parser.add_argument("--database", default="default", help="where the catalog lists bronze and silver")
+    parser.add_argument("--state-partitions", type=int, help="of a new live table; default: the shuffle partitions")
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.lake, args.checkpoints, args.lake_format)
+    return Lake(spark, args.lake, args.checkpoints, args.lake_format, args.database, args.state_partitions)
 
 
 def _add_warehouse(parser: ArgumentParser) -> None:
@@ -142,6 +144,7 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
         args.folder_seconds,
         args.start,
         args.trigger,
+        args.parallel_moves,
     )
     await_all(queries.values())
 
@@ -164,6 +167,13 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
     FreshnessMonitor(lake).watch("silver", ingest.start_silver(lake, feeds, args.unwrap, args.trigger))
 
 
+def _rebuild_silver(spark: SparkSession, args: Namespace) -> None:
+    """Replace silver tables by all of bronze, decoded without loss. Stop their streams first."""
+    for feed in FEEDS:
+        if feed.topic in args.topics:
+            ingest.rebuild_silver(_lake(spark, args), feed)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy the silver tables to the warehouse."""
     FreshnessMonitor(_lake(spark, args)).export(_warehouse(spark, args), args.mode)
@@ -211,7 +221,9 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _copy_orders(spark: SparkSession, args: Namespace) -> None:
     """Load a reporting database from the business database's orders and stores."""
-    database.copy_orders(_database(spark, args.source), _database(spark, args.target))
+    source = _database(spark, args.source)
+    split = args.predicate or source.by_leading_digits("order_id", args.ranges)
+    database.copy_orders(source, _database(spark, args.target), split=split)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -257,6 +269,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--topics", nargs="+", default=TOPICS)
     command.add_argument("--batch-size", type=int, default=archive.LINES_PER_FILE, help="most lines in a file")
     command.add_argument("--folder-seconds", type=int, default=HOUR, help="time that a folder covers")
+    command.add_argument("--parallel-moves", type=int, default=archive.PARALLEL_MOVES, help="renames at a time")
     _add_start(command, LATEST)
     _add_trigger(command, archive.ARCHIVE_TRIGGER)
 
@@ -275,6 +288,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--topics", nargs="+", choices=TOPICS, default=TOPICS)
     _add_trigger(command, AS_ROWS_ARRIVE)
 
+    command = add("rebuild-silver", _rebuild_silver, _add_lake)
+    command.add_argument("--topics", nargs="+", choices=TOPICS, default=TOPICS)
+
     command = add("export", _export, _add_lake, _add_warehouse)
     command.add_argument("--mode", choices=["errorifexists", "overwrite"], default="errorifexists")
 
@@ -303,6 +319,8 @@ def build_parser() -> ArgumentParser:
     command = add("copy-orders", _copy_orders)
     _add_options(command, "--source", "a JDBC option, at least url")
     _add_options(command, "--target", "a JDBC option, at least url")
+    command.add_argument("--ranges", type=int, default=database.CONNECTIONS, help="of the order id, read in parallel")
+    command.add_argument("--predicate", action="append", metavar="SQL", help="one read each, in place of the ranges")
 
     command = add("run", _run)
     command.epilog = _plan_list()

@@ -1,6 +1,4 @@
-"""Names in the raw archive, whose files lie at `/<topic>/<epoch seconds>/part-<15 hex digits>.json`."""
-
-import hashlib
+"""Names in the raw archive, whose files lie in the folders `/<topic>/<epoch seconds>/`."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,11 +18,6 @@ def part_name(seed: Column) -> Column:
     return F.format_string(PART_NAME, F.sha2(seed, 256))
 
 
-def part_name_of(seed: str) -> str:
-    """`part_name` for a plain string."""
-    return PART_NAME % hashlib.sha256(seed.encode()).hexdigest()
-
-
 def path_topic(file_path: Column) -> Column:
     return F.split_part(file_path, F.lit("/"), F.lit(2))
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.archive import by_archive_day, compaction_report, missing_orders, split_lines
+from tillstream.operators.archive import ARCHIVE_DAY, by_archive_day, compaction_report, missing_orders, split_lines
 from tillstream.operators.layers import with_silver_types
 from tillstream.schemas import ORDERS
 from tillstream.sources.archive import read_compacted, write_compacted
 from tillstream.sources.batch_tables import BATCH_ID
-from tillstream.sources.lake import Lake
+from tillstream.sources.lake import Lake, write_empty_partition
 
 
 def backfill_orders(archive_files: DataFrame, orders: DataFrame, lake: Lake) -> DataFrame:
@@ -24,7 +24,13 @@ def backfill_orders(archive_files: DataFrame, orders: DataFrame, lake: Lake) ->
 
 
 def compact_archive(archive_files: DataFrame, target: str) -> DataFrame:
-    """Copy every line into a few large files per topic and day under `target`, and report on the result."""
-    daily_files = by_archive_day(archive_files)
+    """Copy every line into a few large files per topic and day under `target`, and report on the result.
+
+    Every day that has a file is replaced, even if all of its files are empty.
+    """
+    spark, daily_files = archive_files.sparkSession, by_archive_day(archive_files)
     write_compacted(split_lines(daily_files), target)
-    return compaction_report(daily_files, read_compacted(archive_files.sparkSession, target))
+    days = daily_files.groupBy(*ARCHIVE_DAY).agg(F.count_if(F.col("file_text").rlike(r"[^\n]")).alias("full_files"))
+    for day in days.where(F.col("full_files") == 0).select(*ARCHIVE_DAY).collect():
+        write_empty_partition(spark, target, day.asDict())
+    return compaction_report(daily_files, read_compacted(spark, target))

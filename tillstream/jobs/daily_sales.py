@@ -7,66 +7,77 @@ from tillstream.functions.measures import total
 from tillstream.operators.layers import typed_messages
 from tillstream.operators.order_matching import latest_orders, superseding
 from tillstream.operators.orders import dated
-from tillstream.schemas import ORDERS, SENT
+from tillstream.operators.relational import join_null_safe, last_per
+from tillstream.schemas import ORDERS, SEND_ORDER, SENT
 from tillstream.scratch import materialize, temporary_folder
+from tillstream.sources.batch_tables import BATCH_ID, key_bucket
 from tillstream.sources.lake import Lake
 
 DAY = ["country", "order_day"]
 
-# Sums of the same doubles may differ in their last digits from run to run. That is no change.
-REVENUE_NOISE = 1e-12
-
-
-def _per_day(orders: DataFrame, prefix: str) -> DataFrame:
-    return (
-        dated(orders)
-        .groupBy(*DAY)
-        .agg(F.count("*").alias(f"{prefix}_orders"), total("total_amount").cast("double").alias(f"{prefix}_revenue"))
-    )
-
 
 class DailySales:
     """Orders and revenue per country and day: those of the `known_orders`, plus those added from messages.
 
-    A ledger keeps the latest message of each added order. The summary is set from the ledger and never just
-    incremented, so a repeated or interrupted merge does no harm, and a correction can move an order to another
-    day.
+    A ledger keeps the accepted messages by order id, and a journal keeps by day which orders came and went. A merge
+    looks up its own ids in the one and adds up its own days again from the other. Nothing is ever just incremented,
+    so a repeated or interrupted merge does no harm, and a correction can move an order to another day.
     """
 
     def __init__(self, lake: Lake, known_orders: DataFrame):
-        """Store the starting summary, unless the lake has one."""
+        """Store the starting summary and its order ids, unless the lake has them."""
         self.spark = lake.spark
-        self.known_orders = known_orders
         self.fields = ORDERS.only("order_id", "order_date", "country", "total_amount")
-        self.ledger = lake.keyed_table("daily_sales_ledger", f"{self.fields.typed_schema}, {SENT}", ["order_id"])
+        by_id = key_bucket("order_id")
+        self.known_ids = lake.history_table("daily_sales_known_ids", "order_id string", by_id)
+        self.ledger = lake.history_table("daily_sales_ledger", f"{self.fields.typed_schema}, {SENT}", by_id)
+        self.journal = lake.history_table(
+            "daily_sales_journal",
+            "country string, order_day date, order_id string, total_amount double, counts boolean",
+            bucket=F.unix_date("order_day"),
+        )
         self.summary = lake.keyed_table(
             "daily_sales",
             "country string, order_day date, known_orders bigint, known_revenue double, added_orders bigint, "
             "added_revenue double",
             DAY,
         )
-        self.summary.create(_per_day(known_orders, "known"))
+        self.known_ids.append(known_orders.select("order_id").dropna().distinct(), 0)
+        measures = F.count("*").alias("known_orders"), total("total_amount").cast("double").alias("known_revenue")
+        self.summary.create(dated(known_orders).groupBy(*DAY).agg(*measures))
 
     def merge(self, messages: DataFrame) -> None:
-        """Take in the order messages among `messages`. Only the days whose figures change are written."""
-        unknown = latest_orders(typed_messages(messages, self.fields)).join(
-            self.known_orders.select("order_id").distinct(), "order_id", "left_anti"
-        )
+        """Take in the order messages among `messages`. Only the days that they touch are written."""
+        batch_id = self.ledger.next_batch_id()
         with temporary_folder(self.spark, "daily-sales") as folder:
-            newer = superseding(materialize(unknown, "unknown", folder), self.ledger.read())
-            self.ledger.upsert(newer, self.ledger.next_batch_id())
+            incoming = materialize(latest_orders(typed_messages(messages, self.fields)), "incoming", folder)
+            newer = superseding(incoming, self.ledger.read_like(incoming, before=batch_id))
+            unknown = newer.join(self.known_ids.read_like(incoming, before=1), "order_id", "left_anti")
+            self.ledger.append(unknown, batch_id)
+        for pending in range(self.summary.next_batch_id(), batch_id + 1):
+            self._post(pending)
 
-        both = self.summary.read().unionByName(_per_day(self.ledger.read(), "ledger"), allowMissingColumns=True)
-        days = both.groupBy(*DAY).agg(*(total(name).alias(name) for name in both.columns if name not in DAY))
-        revenue_change = F.abs(F.col("ledger_revenue") - F.col("added_revenue"))
-        changed = days.where(
-            (F.col("ledger_orders") != F.col("added_orders"))
-            | (revenue_change > REVENUE_NOISE * F.abs("added_revenue"))
-        )
-        updates = changed.drop("added_orders", "added_revenue").withColumnsRenamed(
-            {"ledger_orders": "added_orders", "ledger_revenue": "added_revenue"}
+    def _post(self, batch_id: int) -> None:
+        """Carry a batch of the ledger over to the journal and the summary."""
+        new = self.ledger.read_batch(batch_id)
+        earlier = self.ledger.read_like(new, before=batch_id).join(new, "order_id", "left_semi")
+        replaced = last_per(earlier, ["order_id"], SEND_ORDER)
+        moves = new.withColumn("counts", F.lit(True)).unionByName(replaced.withColumn("counts", F.lit(False)))
+        self.journal.append(dated(moves).select(*DAY, "order_id", "total_amount", "counts"), batch_id)
+
+        entries = self.journal.read(range(batch_id + 1), self.journal.read_batch(batch_id).select(self.journal.bucket))
+        days = (
+            last_per(entries, [*DAY, "order_id"], [BATCH_ID, "counts"])
+            .groupBy(*DAY)
+            .agg(
+                F.count_if("counts").alias("added_orders"),
+                total(F.when(F.col("counts"), F.col("total_amount"))).alias("added_revenue"),
+                F.max(BATCH_ID).alias("touched_by"),
+            )
+            .where(F.col("touched_by") == batch_id)
         )
-        self.summary.upsert(updates, self.summary.next_batch_id())
+        known = self.summary.read().select(*DAY, "known_orders", "known_revenue")
+        self.summary.upsert(join_null_safe(days.drop("touched_by"), known, DAY, "left"), batch_id)
 
     def read(self) -> DataFrame:
         known, added = F.col("known_orders"), F.col("added_orders")

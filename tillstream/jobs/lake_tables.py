@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.facts import order_documents, sales_facts, sold_lines
-from tillstream.operators.layers import from_silver, to_silver_with_provenance
+from tillstream.operators.facts import latest_versions, order_documents, sales_facts
+from tillstream.operators.layers import from_silver
 from tillstream.operators.message_checks import validate
-from tillstream.operators.orders import cleaned_orders, rejected_orders
+from tillstream.operators.orders import cleaned_orders, dated, rejected_orders
 from tillstream.operators.pricing import is_usable_price, merge_menu, next_prices
 from tillstream.operators.relational import union_all
 from tillstream.operators.sales import daily_dashboard
+from tillstream.operators.skew import HotKeys
 from tillstream.schemas import FEEDS, ITEMS, MENU, ORDERS, POSITION, Feed
 from tillstream.scratch import materialize, temporary_folder
 from tillstream.session import run_together
@@ -35,14 +36,6 @@ def refresh_dashboard_from_silver(lake: Lake, target: Warehouse) -> DataFrame:
     return refresh_dashboard(orders, items, target)
 
 
-def rebuild_silver(bronze: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
-    """Replace `silver_<topic>_exact` with all of bronze, decoded without loss.
-
-    It is a table of its own because a table that a stream appends to cannot also be overwritten.
-    """
-    return lake.replace(to_silver_with_provenance(bronze, feed), f"silver_{feed.topic}_exact")
-
-
 def load_clean_orders(orders: DataFrame, lake: Lake) -> DataFrame:
     """Replace `clean_orders`, and `rejected_orders` with the rows left out and why."""
     cleaned, _ = run_together(
@@ -75,25 +68,33 @@ def load_sales_facts(
     menu: DataFrame,
     lake: Lake,
     days: Sequence[date] | None = None,
+    list_orphans: bool = True,
 ) -> DataFrame:
-    """Load `sales_facts`, replacing only the days loaded: those in `days`, or else all that the input has.
+    """Load `sales_facts`, replacing only the days loaded: those in `days`, or else all on which `orders` has one.
 
-    Lines without an order belong to no day. They replace the table `lines_without_order`.
+    A day that now has no lines is replaced too. Orders are narrowed to the days before they meet the lines. Lines
+    without an order belong to no day and replace the table `lines_without_order`. Finding them takes all order ids,
+    so a quick reload of a few days can turn `list_orphans` off.
     """
     with temporary_folder(lake.spark, "sales-facts") as folder:
-        lines = materialize(sold_lines(items, orders), "lines", folder)
-        facts = sales_facts(lines, stores, menu)
-        if days is not None:
-            facts = facts.where(F.col("order_day").isin(*days))
-        orphans = lines.where(F.col("order_ts").isNull()).select(*items.columns)
-        stored, _ = run_together(
-            lake.spark,
-            partial(lake.replace_partitions, facts, "sales_facts", "order_day"),
-            partial(lake.replace, orphans, "lines_without_order"),
-        )
+        hot_ids, versions = HotKeys.of(items, "order_id"), latest_versions(orders)
+        if days is None:
+            days = _days_in(dated(orders))
+        else:
+            versions = versions.where(F.col("order_day").isin(*days))
+        lines = materialize(hot_ids.join(items, materialize(versions, "orders", folder)).distinct(), "lines", folder)
+        emptied = set(days) - set(_days_in(lines))
+        stored = lake.replace_partitions(sales_facts(lines, stores, menu), "sales_facts", "order_day", emptied)
+    if list_orphans:
+        orphans = hot_ids.join(items, dated(orders).select("order_id").distinct(), "left_anti")
+        lake.replace(orphans.select(*items.columns).distinct(), "lines_without_order")
     return stored
 
 
+def _days_in(rows: DataFrame) -> list[date]:
+    return [day for (day,) in rows.select("order_day").distinct().collect()]
+
+
 def export_order_documents(orders: DataFrame, items: DataFrame, folder: str) -> DataFrame:
     """Write each order with its lines as one line of JSON, into a folder that must not exist yet."""
     documents = order_documents(orders, items)

@@ -10,20 +10,17 @@ from tillstream.operators.skew import HotKeys
 from tillstream.schemas import ITEMS, ORDERS, STORE
 
 
-def sold_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The distinct lines, each with the time, store and payment of the latest version of its order.
-
-    `order_ts` is null for a line that has no dated order.
-    """
+def latest_versions(orders: DataFrame) -> DataFrame:
+    """For each order id with a valid date, the time, day, store and payment of its latest version."""
     details = ["order_ts", *STORE, "payment_method"]
-    latest = last_per(dated(orders).select("order_id", *details), ["order_id"], details)
-    return HotKeys.of(items, "order_id").join(items.distinct(), latest, "left")
+    latest = last_per(dated(orders).dropna(subset="order_id").select("order_id", *details), ["order_id"], details)
+    return latest.withColumn("order_day", utc_day(F.col("order_ts")))
 
 
 def sales_facts(lines: DataFrame, stores: DataFrame, menu: DataFrame) -> DataFrame:
-    """The `sold_lines` that have an order, with their store's key and region and their name on the menu."""
+    """Lines with their order's `latest_versions`, their store's key and region, and their name on the menu."""
     return (
-        with_store_details(lines.where(F.col("order_ts").isNotNull()), stores, "store_key", "sales_region")
+        with_store_details(lines, stores, "store_key", "sales_region")
         .join(broadcast_if_small(menu.select("item_id", F.col("item_name").alias("menu_name"))), "item_id", "left")
         .select(
             "order_item_id",
@@ -32,7 +29,7 @@ def sales_facts(lines: DataFrame, stores: DataFrame, menu: DataFrame) -> DataFra
             "quantity",
             "total_price",
             "order_ts",
-            utc_day(F.col("order_ts")).alias("order_day"),
+            "order_day",
             *STORE,
             "payment_method",
             "store_key",

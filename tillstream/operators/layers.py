@@ -16,7 +16,7 @@ def to_wire(records: DataFrame, feed: Feed) -> DataFrame:
     return records.select(wire_encode(payload).alias("msg_value"))
 
 
-def to_bronze(messages: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+def to_bronze(messages: DataFrame, extra_columns: Sequence[str | Column] = ()) -> DataFrame:
     """Each message's unparsed text and timestamp, and any further message columns asked for."""
     return messages.select(
         message_text().alias("value"), F.col("broker_ts").alias("producer_timestamp"), *extra_columns
@@ -42,10 +42,10 @@ def to_silver(bronze: DataFrame, feed: Feed, unwrap: str = "decode") -> DataFram
     return with_payload(bronze, F.col("value"), feed.silver_schema, unwrap).select("payload.*")
 
 
-def to_silver_with_provenance(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """Exactly decoded silver rows that also keep their timestamp and, if malformed, their text."""
+def to_silver_with_provenance(bronze: DataFrame, feed: Feed, unwrap: str = "decode") -> DataFrame:
+    """Silver rows that also keep their timestamp and, if malformed, their text."""
     is_corrupt = F.col("payload").isNull()
-    return with_payload(bronze, F.col("value"), feed.silver_schema).select(
+    return with_payload(bronze, F.col("value"), feed.silver_schema, unwrap).select(
         "payload.*",
         is_corrupt.alias("is_corrupt"),
         F.when(is_corrupt, F.col("value")).alias("corrupt_record"),

@@ -1,6 +1,6 @@
 """Relating order and item messages to each other, and to what is already stored."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import add_seconds, floor_seconds
@@ -12,7 +12,7 @@ from tillstream.schemas import SEND_ORDER
 TOTAL_TOLERANCE = 0.005
 
 
-def match_items(items: DataFrame, orders: DataFrame, within_seconds: int) -> DataFrame:
+def match_items(items: DataFrame, orders: DataFrame, within_seconds: int, how: str = "inner") -> DataFrame:
     """Pair items (`item_ts`) with the orders (`order_ts`) of the same id that are close enough in time.
 
     The join key includes a time bucket. An order reaches into two buckets, so the messages of an id that is
@@ -21,12 +21,13 @@ def match_items(items: DataFrame, orders: DataFrame, within_seconds: int) -> Dat
     width = 2 * within_seconds
     earliest, latest = (add_seconds(F.col("order_ts"), shift) for shift in (-within_seconds, within_seconds))
     reach = F.array(floor_seconds(earliest, width), floor_seconds(latest, width))
-    return (
-        items.withColumn("bucket", floor_seconds(F.col("item_ts"), width))
-        .join(orders.withColumn("bucket", F.explode(reach)), ["order_id", "bucket"])
-        .where(F.col("item_ts").between(earliest, latest))
-        .drop("bucket")
-    )
+    reaching = orders.withColumn("bucket", F.explode(reach)).withColumnRenamed("order_id", "matched_id")
+    is_match = [
+        F.col("order_id") == F.col("matched_id"),
+        floor_seconds(F.col("item_ts"), width) == F.col("bucket"),
+        F.col("item_ts").between(earliest, latest),
+    ]
+    return items.join(reaching, is_match, how).drop("matched_id", "bucket")
 
 
 def first_parts(parts: DataFrame) -> DataFrame:
@@ -65,15 +66,11 @@ def latest_orders(orders: DataFrame) -> DataFrame:
     return last_per(orders.dropna(subset="order_id").drop("topic"), ["order_id"], SEND_ORDER)
 
 
-def superseding(latest: DataFrame, stored: DataFrame, *about_stored: Column) -> DataFrame:
-    """The rows of `latest_orders` that were sent after whatever `stored` holds for their order id.
-
-    Stored rows that did not come from a message have a null `broker_ts` and always give way. The aggregates
-    `about_stored` describe the rows that give way, and are null for a new id.
-    """
+def superseding(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of `latest_orders` that were sent after whatever `stored` holds for their order id."""
     sent = F.struct(*SEND_ORDER)
     # Aggregating first tames a frequent id. When `latest` is small, the optimizer filters by it before that.
-    held = stored.groupBy("order_id").agg(F.max(sent).alias("held"), *about_stored)
+    held = stored.groupBy("order_id").agg(F.max(sent).alias("held"))
     return (
         latest.join(held.join(latest, "order_id", "left_semi"), "order_id", "left")
         .where(F.col("held").isNull() | (sent > F.col("held")))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.jobs.lake_tables import rebuild_silver, refresh_dashboard_from_silver
+from tillstream.jobs.lake_tables import refresh_dashboard_from_silver
 from tillstream.operators.layers import of_topics, with_column_names, with_key_names, with_silver_types
 from tillstream.operators.relational import empty_table, union_all, union_labelled
 from tillstream.schemas import BRONZE, FEEDS, ITEMS, ORDERS, POSITION, TOPICS, Feed
@@ -14,7 +14,7 @@ from tillstream.sources.lake import Lake
 from tillstream.sources.log import EARLIEST, Subscription
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming import ingest
-from tillstream.streaming.consumers import RECEIVED, BoundedReader, ReaderGroup, resume_groups, start_subscription
+from tillstream.streaming.consumers import RECEIVED, BoundedReader, ReaderGroup, drain_groups, start_subscription
 from tillstream.streaming.runner import DRAIN, await_all
 
 
@@ -28,9 +28,8 @@ def subscribe_topic_pattern(spark: SparkSession, data_dir: str, pattern: str = i
 def consumer_group_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that each reader group receives when it continues from its saved offsets."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark, "reader-groups")
-    queries = resume_groups(data.log, lake, data.consumer_offsets)
-    await_all(queries.values())
-    inboxes = [ReaderGroup(lake, group).inbox.read().withColumn("group_id", F.lit(group)) for group in queries]
+    groups = drain_groups(data.log, lake, data.consumer_offsets)
+    inboxes = [ReaderGroup(lake, group).inbox.read().withColumn("group_id", F.lit(group)) for group in groups]
     received = union_all([empty_table(spark, f"group_id string, {RECEIVED}"), *inboxes])
     return received.select("group_id", *POSITION, "value")
 
@@ -72,8 +71,8 @@ def silver_order_items_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_items_rebuild_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver items rebuilt from bronze by exact decoding, so accents, quotes and backslashes survive."""
-    rebuilt = rebuild_silver(Dataset(spark, data_dir).backlog(ITEMS), ITEMS, Lake.scratch(spark, "silver"))
-    return with_column_names(rebuilt, ITEMS)
+    backlog = Dataset(spark, data_dir).backlog_stream(ITEMS)
+    return with_column_names(ingest.rebuild_silver(Lake.scratch(spark, "silver"), ITEMS, backlog), ITEMS)
 
 
 def _warehouse_rows(warehouse: Warehouse) -> DataFrame:

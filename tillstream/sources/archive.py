@@ -43,6 +43,7 @@ def write_compacted(lines: DataFrame, root: str) -> None:
 
 def read_compacted(spark: SparkSession, root: str) -> DataFrame:
     schema = "line string, topic string, archive_day date"
-    if not Storage(spark, root).names_in(root):
+    # Without any file, Spark finds no partition columns.
+    if not Storage(spark, root).exists(root) or "topic" not in spark.read.text(root).columns:
         return empty_table(spark, schema)
     return spark.read.schema(schema).text(root, lineSep=LINE_FEED)

@@ -7,7 +7,8 @@ a batch. A table has one writer, and belongs with the checkpoint that numbers it
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.operators.relational import empty_table, join_null_safe, last_per
 from tillstream.storage import OwnFolders
@@ -15,6 +16,17 @@ from tillstream.storage import OwnFolders
 BATCH_ID = "batch_id"
 BEFORE_FIRST_BATCH = -1
 
+BUCKET = "bucket"
+KEY_BUCKETS = 2**20
+# A filter for more buckets than this would skip too little to be worth sending to every task.
+MAX_BUCKETS_IN_FILTER = 20_000
+# Parquet skips pages and row groups, so both are kept small where rows are looked up.
+LOOKUP_LAYOUT = {"parquet.page.row.count.limit": "1000", "parquet.block.size": str(8 * 1024 * 1024)}
+
+
+def key_bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
+
 
 class BatchTable:
     """An append-only table, partitioned by `batch_id`."""
@@ -43,9 +55,6 @@ class BatchTable:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        return self.read([earlier for earlier in self.batch_ids() if earlier < batch_id])
-
     def size_of(self, batch_ids: Sequence[int]) -> int:
         return sum(self._storage.size_of(self._folder(batch_id)) for batch_id in batch_ids)
 
@@ -56,6 +65,97 @@ class BatchTable:
                 self._storage.discard(self._folder(earlier))
 
 
+class HistoryTable:
+    """An append-only table of batches numbered from 0, in which a batch can look up earlier rows without a full scan.
+
+    Files are sorted by the expression `bucket`, such as a hash of the key or an hour, so a filter on it skips nearly
+    all of them. Every `merge_every` batches are compacted into one folder, and that with its predecessors while they
+    span no more batches. Readers thus open, and a row is rewritten, a logarithmic number of times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket: Column | None, merge_every: int = 16):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.bucket = bucket
+        self.merge_every = merge_every
+        self._storage = OwnFolders(spark, path)
+        self._superseded: list[range] = []
+
+    def _folder(self, batches: range) -> str:
+        return f"{self.path}/batches-{batches.start}-{batches.stop - 1}"
+
+    def _spans(self) -> list[range]:
+        """The batches of each folder that has not been compacted into a larger one, in order."""
+        stored = (tuple(map(int, name.split("-")[1:])) for name in self._storage.names_in(self.path))
+        spans: list[range] = []
+        for first, last in sorted(stored, key=lambda span: (span[0], -span[1])):
+            if not spans or first >= spans[-1].stop:
+                spans.append(range(first, last + 1))
+        return spans
+
+    def next_batch_id(self) -> int:
+        return max((span.stop for span in self._spans()), default=0)
+
+    def _scan(self, spans: Sequence[range]) -> DataFrame:
+        schema = f"{self.schema}, {BATCH_ID} bigint, {BUCKET} bigint"
+        if not spans:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self._folder, spans))
+
+    def _write(self, rows: DataFrame, batches: range) -> bool:
+        writer = rows.write if self.bucket is None else rows.sortWithinPartitions(BUCKET).write.options(**LOOKUP_LAYOUT)
+        return self._storage.write_once(self._folder(batches), writer.parquet)
+
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store a batch. Returns False, without computing `rows`, if it is stored already."""
+        spans = self._spans()
+        if spans and batch_id < spans[-1].stop:
+            return False
+        self._compact_if_due(spans)
+        marks = {BATCH_ID: F.lit(batch_id).cast("bigint"), BUCKET: F.lit(self.bucket).cast("bigint")}
+        return self._write(rows.withColumns(marks), range(batch_id, batch_id + 1))
+
+    def _compact_if_due(self, spans: list[range]) -> None:
+        count = sum(len(span) == 1 for span in spans)
+        if count < self.merge_every:
+            return
+        while count < len(spans) and len(spans[-count - 1]) <= spans[-1].stop - spans[-count].start:
+            count += 1
+        rows = self._scan(spans[-count:])
+        # The second key divides a bucket that is too large for one task.
+        spread = rows if self.bucket is None else rows.repartitionByRange(BUCKET, F.xxhash64(*rows.columns))
+        self._write(spread, range(spans[-count].start, spans[-1].stop))
+        # The folders just replaced stay for readers that are still scanning them; only older ones go.
+        for span in self._superseded:
+            self._storage.discard(self._folder(span))
+        self._superseded = spans[-count:]
+
+    def read(self, batches: range | None = None, buckets: DataFrame | None = None) -> DataFrame:
+        """The rows of `batches`, by default all, with their `batch_id`.
+
+        `buckets` is a table of one column. Rows of other buckets may then be left out, and as a rule are not read.
+        """
+        spans = self._spans()
+        if batches is None:
+            rows = self._scan(spans)
+        else:
+            spans = [span for span in spans if span.start < batches.stop and batches.start < span.stop]
+            rows = self._scan(spans).where(F.col(BATCH_ID).between(batches.start, batches.stop - 1))
+        if spans and buckets is not None:
+            wanted = [str(bucket) for (bucket,) in buckets.dropna().distinct().take(MAX_BUCKETS_IN_FILTER + 1)]
+            if len(wanted) <= MAX_BUCKETS_IN_FILTER:
+                rows = rows.where(f"{BUCKET} IN ({', '.join(wanted)})" if wanted else "false")
+        return rows.drop(BUCKET)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.read(range(batch_id, batch_id + 1)).drop(BATCH_ID)
+
+    def read_like(self, rows: DataFrame, before: int) -> DataFrame:
+        """At least those rows of the batches before `before` that share a bucket with one of `rows`."""
+        return self.read(range(before), rows.select(self.bucket)).drop(BATCH_ID)
+
+
 class KeyedTable:
     """A table that takes upserts: a snapshot, plus the rows that each later batch changed.
 
@@ -99,11 +199,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         snapshot_ids, change_ids = self._current()
-        changes = self._changes.read(change_ids)
-        newest = last_per(changes, self.key, [BATCH_ID]) if len(change_ids) > 1 else changes
-        if not snapshot_ids:
-            return newest.drop(BATCH_ID)
-        snapshot = self._snapshots.read(snapshot_ids)
+        return self._apply(self._snapshots.read(snapshot_ids), self._changes.read(change_ids), len(change_ids))
+
+    def _apply(self, snapshot: DataFrame, changes: DataFrame, batch_count: int) -> DataFrame:
+        """The snapshot after the changes of so many batches."""
+        newest = last_per(changes, self.key, [BATCH_ID]) if batch_count > 1 else changes
         untouched = join_null_safe(snapshot, changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(newest).drop(BATCH_ID)
 

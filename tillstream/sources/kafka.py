@@ -3,15 +3,16 @@
 import json
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.relational import collect_at_most
+from tillstream.operators.relational import empty_table
+from tillstream.schemas import OFFSETS, PARTITION
 from tillstream.sources.log import Subscription
+from tillstream.storage import Storage
 
-MAX_PARTITIONS = 200_000
 END_OF_PARTITION = -1
 
 
@@ -39,26 +40,40 @@ def topic_options(subscription: Subscription) -> dict[str, str]:
     return {"subscribe": ",".join(topics)}
 
 
-def offsets_json(offsets: DataFrame, topics: Sequence[str], partitions: int) -> str:
+def offsets_json(offsets: DataFrame, topics: Sequence[str], partitions: Mapping[str, int]) -> str:
     """Saved offsets as the option `startingOffsets`, which must name every partition of every topic."""
-    by_topic = {topic: dict.fromkeys(range(partitions), END_OF_PARTITION) for topic in topics}
-    for topic, partition_no, next_offset in collect_at_most(offsets, MAX_PARTITIONS, "topic partitions"):
-        if topic in by_topic and partition_no < partitions:
-            by_topic[topic][partition_no] = next_offset
+    if unknown := [topic for topic in topics if topic not in partitions]:
+        raise ValueError(f"starting from saved offsets needs the number of partitions of {unknown}")
+    by_topic = {topic: dict.fromkeys(range(partitions[topic]), END_OF_PARTITION) for topic in topics}
+    saved = offsets.where(F.col("topic").isin(*topics)).dropna().groupBy(*PARTITION).min("next_offset")
+    for topic, partition_no, next_offset in saved.toLocalIterator():
+        if partition_no not in by_topic[topic]:
+            raise ValueError(f"an offset is saved for partition {partition_no}, but {topic} has {partitions[topic]}")
+        by_topic[topic][partition_no] = next_offset
     return json.dumps(by_topic, sort_keys=True)
 
 
+def kafka_start(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The offsets at which the connector began a stream. Empty if `checkpoint` is not that of a Kafka stream."""
+    path = f"{checkpoint}/sources/0/0"
+    if not Storage(spark, path).exists(path):
+        return empty_table(spark, OFFSETS)
+    by_topic = F.explode(F.from_json("value", "map<string, map<string, bigint>>")).alias("topic", "offsets")
+    offsets = spark.read.text(path).select(by_topic).select("topic", F.explode("offsets"))
+    return offsets.select("topic", F.col("key").cast("bigint"), "value").toDF(*PARTITION, "next_offset")
+
+
 @dataclass(frozen=True)
 class KafkaLog:
     """`options` go to the connector: `maxOffsetsPerTrigger` bounds a batch, `kafka.*` set up the client.
 
     No consumer group is set. Each stream's checkpoint holds its progress, so streams cannot take messages
-    from one another. `partitions`, the number per topic, matters only for starting from saved offsets.
+    from one another. `partitions`, the number of each topic, is needed only for starting from saved offsets.
     """
 
     spark: SparkSession
     bootstrap_servers: str
-    partitions: int = 32
+    partitions: Mapping[str, int] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @property
@@ -69,6 +84,10 @@ class KafkaLog:
         reader = self.spark.read.format("kafka").options(**self._connection, **topic_options(Subscription()))
         return from_kafka_records(reader.load())
 
+    def limited_to(self, messages: int) -> "KafkaLog":
+        """The same log in batches of bounded size. The connector takes at least one message from each partition."""
+        return replace(self, options={**self.options, "maxOffsetsPerTrigger": str(messages)})
+
     def stream_options(self, subscription: Subscription) -> dict[str, str]:
         topics, start = topic_options(subscription), subscription.start
         if subscription.saved_offsets is not None:

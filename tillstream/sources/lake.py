@@ -1,20 +1,25 @@
 """A folder of named tables, with the checkpoints of the streams that fill them."""
 
 import posixpath
+import re
+import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstream.operators.relational import empty_table
 from tillstream.scratch import work_folder
-from tillstream.sources.batch_tables import BatchTable, KeyedTable
+from tillstream.sources.batch_tables import BatchTable, HistoryTable, KeyedTable
 from tillstream.storage import OwnFolders, Storage
 
 # Formats that are just files. Any other, such as `delta`, is taken to keep its own schema and file list.
 PLAIN_FORMATS = ("parquet", "orc")
 
+_REGISTERING = threading.Lock()
+
 
 def stream_files(
     spark: SparkSession,
@@ -40,19 +45,37 @@ def read_segments(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
+def write_empty_partition(spark: SparkSession, path: str, values: Mapping[str, object]) -> None:
+    """Replace a stored partition of a folder of files by no rows, which a dynamic overwrite would skip."""
+    folder_name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    folders = (folder_name(column, None if value is None else str(value)) for column, value in values.items())
+    partition = "/".join([path, *folders])
+    if Storage(spark, path).exists(partition):
+        # Only a partitioned write of no rows leaves no empty file behind.
+        writer = empty_table(spark, "line string, part int").write.partitionBy("part").mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(partition)
+
+
 @dataclass(frozen=True)
 class Lake:
-    """Tables in a columnar file format under `root`. Checkpoints default to `<root>/_checkpoints`."""
+    """Tables in a columnar file format under `root`. Checkpoints default to `<root>/_checkpoints`.
+
+    Bronze and silver are registered by name in the catalog's `database`, unless that is None. A new stateful stream
+    divides its state into `state_partitions`, by default the session's shuffle partitions.
+    """
 
     spark: SparkSession
     root: str
     checkpoint_root: str | None = None
     file_format: str = "parquet"
+    database: str | None = "default"
+    state_partitions: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Lake":
-        """A new, empty lake in the cluster's shared work area."""
-        return cls(spark, work_folder(spark, label))
+        """A new, empty lake in the cluster's shared work area. It takes no names in a catalog that others use."""
+        is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        return cls(spark, work_folder(spark, label), database="spark_catalog.default" if is_private else None)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -75,11 +98,49 @@ class Lake:
             return stream_files(self.spark, self.path(table), schema, self.file_format)
         return self.spark.readStream.format(self.file_format).load(self.path(table))
 
-    def register(self, table: str) -> None:
-        """Make an existing table known to the catalog under its name, for `spark.table` and SQL."""
-        if not self.spark.catalog.tableExists(table):
-            self.spark.catalog.createTable(table, self.path(table), self.file_format, self.read(table).schema)
-        self.spark.catalog.refreshTable(table)
+    def _later_versions(self, table: str) -> int:
+        return len(Storage(self.spark, self.root).names_in(self.path(f"_versions/{table}")))
+
+    def current_version(self, table: str) -> str:
+        """The name under which a table's rows and checkpoint lie. It changes whenever the table is rebuilt."""
+        number = self._later_versions(table)
+        return f"{table}_v{number}" if number else table
+
+    def next_version(self, table: str) -> str:
+        return f"{table}_v{self._later_versions(table) + 1}"
+
+    def switch_to(self, table: str, version: str) -> None:
+        """Make the `next_version` of a table its current one, in one step. The older ones stay where they are."""
+        Storage(self.spark, self.root).make_folder(self.path(f"_versions/{table}/{version}"))
+
+    def register(self, table: str, schema: StructType | None = None) -> None:
+        """Let `spark.table` and SQL find a table by name, with the columns of `schema`, by default of its files.
+
+        Registering again adds new columns, follows a rebuild and drops Spark's cached list of files. A name that
+        belongs to a managed table or a view is an error.
+        """
+        if self.database is None:
+            return
+        catalog, version = self.spark.catalog, self.current_version(table)
+        name = f"{self.database}.{re.sub('[^A-Za-z0-9]', '_', table)}"
+        fields = {field.name: field for field in schema or self.read(version).schema}
+        description = f"tillstream table at {self.path(version)}"
+        with _REGISTERING:
+            if catalog.tableExists(name):
+                entry = catalog.getTable(name)
+                if entry.tableType != "EXTERNAL":
+                    raise ValueError(f"{name} is taken; give the lake another database")
+                if entry.description == description:
+                    known = {field.name: field for field in self.spark.table(name).schema}
+                    if fields.keys() <= known.keys() or self.file_format not in PLAIN_FORMATS:
+                        catalog.refreshTable(name)
+                        return
+                    fields = known | fields
+                # Only the catalog's entry goes: the files of an external table are left alone.
+                self.spark.sql(f"DROP TABLE {name}")
+            Storage(self.spark, self.root).make_folder(self.path(version))
+            catalog.createTable(name, self.path(version), self.file_format, StructType([*fields.values()]), description)
+            catalog.refreshTable(name)
 
     def append(self, rows: DataFrame, table: str) -> None:
         rows.write.save(self.path(table), self.file_format, "append")
@@ -89,15 +150,26 @@ class Lake:
         rows.write.save(self.path(table), self.file_format, "overwrite")
         return self.read(table, rows.schema)
 
-    def replace_partitions(self, rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
-        """Replace the partitions that occur in `rows`, keep the others, and return the whole table.
+    def replace_partitions(self, rows: DataFrame, table: str, column: str, emptied: Iterable[object] = ()) -> DataFrame:
+        """Replace the partitions that occur in `rows`, and those of the values `emptied` by nothing. Returns the table.
 
         Rebalancing gathers a partition's rows into few files, and splits one that is too large for a task.
         """
-        writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path(table), self.file_format, "overwrite", list(partition_by))
+        writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path(table), self.file_format, "overwrite", [column])
+        for value in emptied:
+            if self.file_format in PLAIN_FORMATS:
+                write_empty_partition(self.spark, self.path(table), {column: value})
+            elif self.file_format == "delta":
+                writer = rows.limit(0).write.option("replaceWhere", f"{column} = '{value}'")
+                writer.save(self.path(table), self.file_format, "overwrite", [column])
+            else:
+                raise ValueError(f"a partition in the format {self.file_format} cannot be replaced by no rows")
         return self.read(table, rows.schema).select(*rows.columns)
 
+    def history_table(self, table: str, schema: str, bucket: Column | None = None) -> HistoryTable:
+        return HistoryTable(self.spark, self.path(table), schema, bucket)
+
     def batch_table(self, table: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, self.path(table), schema)
 

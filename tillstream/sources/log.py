@@ -1,22 +1,28 @@
 """Message logs: topics of partitioned, numbered messages that can be published to and streamed from."""
 
+import hashlib
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.relational import broadcast_if_small
-from tillstream.operators.sequencing import with_sequence
+from tillstream.operators.relational import broadcast_if_small, empty_table
+from tillstream.operators.sequencing import Numbered, with_sequence
 from tillstream.schemas import MESSAGE, OFFSETS, PARTITION
 from tillstream.scratch import temporary_folder
-from tillstream.sources.lake import append_segment, read_segments, stream_files
+from tillstream.sources.lake import read_segments, stream_files
 from tillstream.storage import OwnFolders, Storage
 
 EARLIEST = "earliest"
 LATEST = "latest"
 
+PUBLISHED = "published-"
+END_OFFSETS = "_end_offsets.json"
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -69,12 +75,19 @@ def start_offsets(messages: DataFrame, subscription: Subscription) -> DataFrame:
     return ends if saved is None else saved.unionByName(ends.join(saved, PARTITION, "left_anti"))
 
 
+def pinned_start(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The offsets at which the stream of a `FileLog` began. Empty if it began at the earliest."""
+    pinned = f"{checkpoint}/start_offsets"
+    if not Storage(spark, checkpoint).exists(pinned):
+        return empty_table(spark, OFFSETS)
+    return spark.read.schema(OFFSETS).parquet(pinned)
+
+
 @dataclass(frozen=True)
 class FileLog:
     """A log kept as Parquet: a dump of a broker, or a stand-in for one.
 
     `stream_options` go to Spark's file source; `maxFilesPerTrigger` or `maxBytesPerTrigger` bound a batch.
-    A topic takes one publisher at a time.
     """
 
     spark: SparkSession
@@ -99,34 +112,54 @@ class FileLog:
 
     def _pinned_start(self, subscription: Subscription, checkpoint: str) -> DataFrame:
         """The start offsets, worked out at the first start and kept with the checkpoint for all restarts."""
-        pinned = f"{checkpoint}/start_offsets"
         OwnFolders(self.spark, checkpoint).write_once(
-            pinned, lambda folder: start_offsets(self.read(), subscription).write.parquet(folder)
+            f"{checkpoint}/start_offsets", lambda folder: start_offsets(self.read(), subscription).write.parquet(folder)
         )
-        return self.spark.read.schema(OFFSETS).parquet(pinned)
+        return pinned_start(self.spark, checkpoint)
 
     def publish(self, topic: str, values: DataFrame) -> None:
         """Deal the messages out to the partitions in turn, after the offsets that these already hold.
 
-        The messages are never shuffled, and all of them become visible at once.
+        The messages are never shuffled, and all of them become visible at once, as the topic's next numbered
+        segment. Of publishers that overlap only one can take a number, and the others try again after it.
         """
         Storage(self.spark, self.path).make_folder(self.path)
-        held = self.read().where((F.col("topic") == topic) & F.col("partition_no").between(0, self.partitions - 1))
-        # At most `self.partitions` rows, however large the log is.
-        ends = F.broadcast(end_offsets(held).drop("topic"))
         with temporary_folder(self.spark, "publish") as folder:
-            numbered = with_sequence(values, "turn", folder).rows
-            messages = (
-                numbered.withColumn("partition_no", F.col("turn") % self.partitions)
-                .join(ends, "partition_no", "left")
-                .select(
-                    F.lit(topic).alias("topic"),
-                    "partition_no",
-                    F.expr(f"coalesce(next_offset, 0) + turn div {self.partitions:d}").alias("msg_offset"),
-                    F.lit(None).cast("binary").alias("msg_key"),
-                    "msg_value",
-                    F.current_timestamp().alias("broker_ts"),
-                    F.lit(0).alias("ts_type"),
-                )
-            )
-            append_segment(messages, self.path)
+            numbered = with_sequence(values, "turn", folder)
+            while not self._append_segment(topic, numbered):
+                pass
+
+    def _append_segment(self, topic: str, numbered: Numbered) -> bool:
+        storage, prefix = OwnFolders(self.spark, self.path), f"{PUBLISHED}{quote(topic, safe='')}"
+        names = storage.names_in(self.path)
+        newest = max((int(name.rpartition("-")[2]) for name in names if name.rpartition("-")[0] == prefix), default=0)
+
+        # A segment notes where the partitions end. Messages are read only if files have come in by another way.
+        others = hashlib.sha256(repr([name for name in names if not name.startswith(PUBLISHED)]).encode()).hexdigest()
+        noted = json.loads(storage.read_file(f"{self.path}/{prefix}-{newest}/{END_OFFSETS}")) if newest else {}
+        if noted.get("others") == others:
+            ends = dict(noted["ends"])
+        elif newest or not all(name.startswith(PUBLISHED) for name in names):
+            ends = dict(end_offsets(self.read().where(F.col("topic") == topic)).drop("topic").dropna().collect())
+        else:
+            ends = {}
+
+        starts = [ends.get(partition, 0) for partition in range(self.partitions)]
+        messages = numbered.rows.withColumn("partition_no", F.col("turn") % self.partitions).select(
+            F.lit(topic).alias("topic"),
+            "partition_no",
+            F.expr(f"array({str(starts)[1:-1]})[int(partition_no)] + turn div {self.partitions:d}").alias("msg_offset"),
+            F.lit(None).cast("binary").alias("msg_key"),
+            "msg_value",
+            F.current_timestamp().alias("broker_ts"),
+            F.lit(0).alias("ts_type"),
+        )
+        for partition, start in enumerate(starts):
+            ends[partition] = start + len(range(partition, numbered.row_count, self.partitions))
+
+        def write(draft: str) -> None:
+            messages.write.parquet(draft)
+            note = {"others": others, "ends": list(ends.items())}
+            storage.write_file(f"{draft}/{END_OFFSETS}", json.dumps(note).encode())
+
+        return storage.write_once(f"{self.path}/{prefix}-{newest + 1}", write)

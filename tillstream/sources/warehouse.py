@@ -4,9 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import run_together
+from tillstream.storage import Storage
 
 
 @dataclass(frozen=True)
@@ -33,9 +36,20 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.format(self.target_format).options(**self._table_options(table)).load()
 
+    def has_table(self, table: str) -> bool:
+        if path := self._table_options(table).get("path"):
+            return Storage(self.spark, path).exists(path)
+        try:
+            return bool(self.read(table).columns)
+        except (PySparkException, Py4JJavaError):
+            # Connectors have no common error for a missing table. Any other fault shows again on writing.
+            return False
+
     def write(self, rows: DataFrame, table: str, mode: str = "errorifexists") -> None:
         rows.write.format(self.target_format).options(**self._table_options(table)).mode(mode).save()
 
     def export(self, tables: Mapping[str, DataFrame], mode: str = "errorifexists") -> None:
-        """Copy tables unchanged. By default an existing table is an error; `overwrite` replaces it."""
+        """Copy tables unchanged. By default nothing is written if any of them exists; `overwrite` replaces it."""
+        if mode in ("error", "errorifexists") and (taken := next(filter(self.has_table, tables), None)):
+            raise AnalysisException(f"the warehouse table {taken} already exists")
         run_together(self.spark, *(partial(self.write, rows, table, mode) for table, rows in tables.items()))

@@ -11,6 +11,7 @@ class Storage:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -24,13 +25,24 @@ class Storage:
         """The sorted names of a folder's entries, without the hidden ones. Empty if it does not exist."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # The paths cross from the JVM as one string, since a call for each would be slow in a large folder.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder)))
+        listed = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        names = map(posixpath.basename, listed.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def size_of(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def read_file(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_file(self, path: str, content: bytes) -> None:
         """Write a small new file. An existing one is an error."""
         stream = self._fs.create(self._path(path), False)
@@ -43,12 +55,16 @@ class Storage:
         self._fs.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder. An existing target is an error, so nothing is ever replaced."""
-        target_path = self._path(target)
-        if self._fs.exists(target_path):
+        """Rename a file or folder. Nothing is ever replaced: of several moves to one target, all but one fail."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target) if self.exists(target) else OSError(f"could not move {source} to {target}")
+        # If the target appeared just now, Hadoop has moved the source into it.
+        inside = f"{target}/{posixpath.basename(source)}"
+        if not self.is_file(target) and self.exists(inside):
+            self._fs.rename(self._path(inside), self._path(source))
             raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), target_path):
-            raise OSError(f"could not move {source} to {target}")
 
 
 class OwnFolders(Storage):
@@ -66,7 +82,7 @@ class OwnFolders(Storage):
         return folder
 
     def write_once(self, folder: str, write: Callable[[str], None]) -> bool:
-        """Make `folder` appear whole or not at all. Returns False, without writing, if it exists.
+        """Make `folder` appear whole or not at all. Returns False if it exists, or if another writer is faster.
 
         `write` fills a hidden sibling, which is then renamed. Like Spark's own streaming checkpoints, this
         relies on the file system renaming atomically.
@@ -78,6 +94,8 @@ class OwnFolders(Storage):
         try:
             write(draft)
             self.move(draft, folder)
+        except FileExistsError:
+            return False
         finally:
             self.discard(draft)
         self._made.add(folder)

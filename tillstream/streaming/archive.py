@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.archive_paths import part_name_of
 from tillstream.functions.clock import HOUR, floor_seconds
 from tillstream.operators.archive import with_archive_line
 from tillstream.sources.archive import LINE_FEED
@@ -26,13 +25,15 @@ class TopicArchiver:
     """Writes the batches of one topic into the archive exactly once.
 
     Spark can only write folders named `key=value`, so executors write a batch to a hidden staging folder and
-    its files are then renamed into place. The staging folder appears atomically and stays until the next
-    batch. A replay finds it, writes nothing, and moves only the files that are still there.
+    each of its folders is then renamed into place. Only where the archive has that folder already are the files
+    moved one by one. The staging folder appears atomically and stays until the next batch. A replay finds it,
+    writes nothing, and moves only what is still there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, checkpoint: str, batch_size: int):
+    def __init__(self, spark: SparkSession, folder: str, checkpoint: str, batch_size: int, parallel_moves: int):
         self.folder = folder
         self.batch_size = batch_size
+        self.parallel_moves = parallel_moves
         self._storage = OwnFolders(spark, folder)
         # A new checkpoint numbers its batches from 0 again, so it needs staging folders of its own.
         self._writer = OwnFolders(spark, checkpoint).remember(f"{checkpoint}/writer", uuid.uuid4().hex)
@@ -45,15 +46,18 @@ class TopicArchiver:
         writer = lines.hint("rebalance", "second").write.partitionBy("second")
         writer = writer.options(maxRecordsPerFile=self.batch_size, lineSep=LINE_FEED)
         self._storage.write_once(staging, writer.text)
-        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+        with ThreadPoolExecutor(self.parallel_moves) as pool:
             list(pool.map(partial(self._move_into_place, staging), self._storage.names_in(staging)))
         self._storage.discard(self._staging(batch_id - 1))
 
     def _move_into_place(self, staging: str, partition: str) -> None:
-        target = f"{self.folder}/{partition.removeprefix('second=')}"
-        self._storage.make_folder(target)
-        for name in self._storage.names_in(f"{staging}/{partition}"):
-            self._storage.move(f"{staging}/{partition}/{name}", f"{target}/{part_name_of(name)}")
+        source, target = f"{staging}/{partition}", f"{self.folder}/{partition.removeprefix('second=')}"
+        try:
+            self._storage.move(source, target)
+        except FileExistsError:
+            # Spark's file names hold the id of their job, so they are new in the target.
+            for name in self._storage.names_in(source):
+                self._storage.move(f"{source}/{name}", f"{target}/{name}")
 
 
 def start_archive(
@@ -65,6 +69,7 @@ def start_archive(
     folder_seconds: int = HOUR,
     start: str = LATEST,
     trigger: str = ARCHIVE_TRIGGER,
+    parallel_moves: int = PARALLEL_MOVES,
 ) -> dict[str, StreamingQuery]:
     """Archive each message as one line, in files of at most `batch_size` lines. Returns a query per topic.
 
@@ -79,6 +84,6 @@ def start_archive(
         checkpoint = f"{checkpoint_root}/archive_{topic}"
         messages = log.stream(Subscription([topic], start=start), checkpoint)
         lines = with_archive_line(messages).select(second.alias("second"), one_line.alias("line"))
-        archiver = TopicArchiver(messages.sparkSession, f"{root}/{topic}", checkpoint, batch_size)
+        archiver = TopicArchiver(messages.sparkSession, f"{root}/{topic}", checkpoint, batch_size, parallel_moves)
         queries[topic] = start_batches(lines, archiver, checkpoint, trigger)
     return queries

@@ -1,30 +1,33 @@
 """Readers that receive messages as they are: plain subscriptions, reader groups and bounded batches."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, islice
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.measures import whole_quotient
-from tillstream.operators.layers import to_bronze
-from tillstream.operators.relational import broadcast_if_small, collect_at_most, last_per
+from tillstream.operators.layers import of_topics, to_bronze
+from tillstream.operators.relational import broadcast_if_small, last_per
+from tillstream.operators.sequencing import with_sequence
 from tillstream.schemas import BRONZE, OFFSETS, PARTITION, POSITION
 from tillstream.scratch import materialize, temporary_folder
 from tillstream.session import run_together
 from tillstream.sources.batch_tables import BATCH_ID, BatchTable, KeyedTable
+from tillstream.sources.kafka import KafkaLog
 from tillstream.sources.lake import Lake
 from tillstream.sources.log import EARLIEST, MessageLog, Subscription, end_offsets
-from tillstream.storage import OwnFolders, Storage
-from tillstream.streaming.runner import DRAIN, start_append, start_batches
+from tillstream.storage import OwnFolders
+from tillstream.streaming.runner import DRAIN, await_all, start_append, start_batches
 
 RECEIVED = f"topic string, partition_no bigint, msg_offset bigint, {BRONZE}"
 
 # Every group is a streaming query of its own.
-MAX_GROUPS_PER_SESSION = 256
+GROUPS_AT_ONCE = 16
 
 
 def start_subscription(
@@ -70,41 +73,49 @@ class ReaderGroup:
         return start_batches(messages, receive, checkpoint, trigger)
 
 
+def _groups_in(saved_offsets: DataFrame) -> Iterator[Row]:
+    return saved_offsets.groupBy("group_id").agg(F.collect_set("topic")).toLocalIterator()
+
+
+def _resume(
+    log: MessageLog, lake: Lake, saved_offsets: DataFrame, groups: Iterable[Row], trigger: str
+) -> dict[str, StreamingQuery]:
+    def resume(group_id: str, topics: Sequence[str]) -> StreamingQuery:
+        subscription = Subscription(topics, start=saved_offsets.where(F.col("group_id") == group_id))
+        return ReaderGroup(lake, group_id).start(log, subscription, trigger)
+
+    topics_of = dict(groups)
+    return dict(zip(topics_of, run_together(lake.spark, *(partial(resume, *group) for group in topics_of.items()))))
+
+
 def resume_groups(
     log: MessageLog, lake: Lake, saved_offsets: DataFrame, trigger: str = DRAIN
 ) -> dict[str, StreamingQuery]:
     """Start every group in a table of saved offsets on the topics it has rows for. Returns a query per group."""
+    return _resume(log, lake, saved_offsets, _groups_in(saved_offsets), trigger)
 
-    def resume(group_id: str, topics: Sequence[str]) -> StreamingQuery:
-        subscription = Subscription(topics, start=saved_offsets.where(F.col("group_id") == group_id))
-        return ReaderGroup(lake, group_id).start(log, subscription, trigger)
 
-    groups = saved_offsets.groupBy("group_id").agg(F.collect_set("topic"))
-    topics_of = dict(collect_at_most(groups, MAX_GROUPS_PER_SESSION, "reader groups"))
-    queries = run_together(lake.spark, *(partial(resume, *group) for group in topics_of.items()))
-    return dict(zip(topics_of, queries))
+def drain_groups(log: MessageLog, lake: Lake, saved_offsets: DataFrame, at_once: int = GROUPS_AT_ONCE) -> list[str]:
+    """Let any number of groups catch up, in waves of `at_once` queries. Returns the groups' ids."""
+    waiting, drained = _groups_in(saved_offsets), []
+    while wave := _resume(log, lake, saved_offsets, islice(waiting, at_once), DRAIN):
+        await_all(wave.values())
+        drained += wave
+    return drained
 
 
-def split_into_batches(messages: DataFrame, limit: int, folder: str | None = None) -> DataFrame:
-    """Add `batch_no`, from 0 per topic, so that no batch exceeds `limit` and each partition stays in order.
+def plan_batches(positions: DataFrame, limit: int, folder: str | None = None) -> DataFrame:
+    """Divide one topic's (partition_no, msg_offset) into batches of `limit`, with the partitions taking turns.
 
-    Offsets are cut into blocks far smaller than a batch. Only the blocks' counts are put in order, with the
-    partitions taking turns, so the messages themselves are neither sorted nor shuffled.
+    Returns each batch's range in each partition: `batch_no` from 0, `partition_no`, `first` and `last`.
     """
-    block_width = max(limit // 16, 1)
-    # A block belongs to the batch in which it begins, which leaves room for it to end there too.
-    stride = limit - block_width + 1
-    turn = F.row_number().over(Window.partitionBy(*PARTITION).orderBy("block"))
-    before = F.sum("count").over(Window.partitionBy("topic").orderBy("turn", "partition_no")) - F.col("count")
-    in_blocks = messages.withColumn("block", whole_quotient(F.col("msg_offset"), block_width))
-    blocks = (
-        in_blocks.groupBy(*PARTITION, "block")
-        .count()
-        .withColumn("turn", turn)
-        .select(*PARTITION, "block", whole_quotient(before, stride).alias("batch_no"))
+    starts = materialize(positions.groupBy("partition_no").agg(F.min("msg_offset").alias("start")), "starts", folder)
+    in_turn = positions.join(broadcast_if_small(starts), "partition_no")
+    in_turn = in_turn.orderBy(F.col("msg_offset") - F.col("start"), "partition_no")
+    numbered = with_sequence(in_turn.select("partition_no", "msg_offset"), "turn", folder).rows
+    return numbered.groupBy(whole_quotient(F.col("turn"), limit).alias("batch_no"), "partition_no").agg(
+        F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
     )
-    blocks = materialize(blocks, "blocks", folder)
-    return in_blocks.join(broadcast_if_small(blocks), [*PARTITION, "block"]).drop("block")
 
 
 @dataclass(frozen=True)
@@ -128,22 +139,35 @@ class BoundedReader:
         return self.lake.batch_table(self._name, RECEIVED).read().withColumnRenamed(BATCH_ID, "batch_no")
 
     def start(self, log: MessageLog, start: str = EARLIEST, trigger: str = DRAIN) -> StreamingQuery:
-        """What arrives is laid out by batch in one pass; each batch is then stored before the next is read."""
+        """Each batch is stored before any payload of the next is read.
+
+        Kafka bounds its own batches. A file may hold any number of messages, so from a file log only positions are
+        streamed, and the messages are then fetched one batch of offset ranges at a time.
+        """
         spark, checkpoint = self.lake.spark, self.lake.checkpoint(self._name)
-        delivered = self.lake.batch_table(self._name, RECEIVED)
-        notes = OwnFolders(spark, checkpoint)
+        delivered, notes = self.lake.batch_table(self._name, RECEIVED), OwnFolders(spark, checkpoint)
+        subscription, bounds_itself = Subscription([self.topic], start=start), isinstance(log, KafkaLog)
 
         def deliver(arrived: DataFrame, arrival: int) -> None:
             # A replay splits the same way, and must start at the same number to skip what it has stored.
             next_no = max(delivered.batch_ids(), default=0) + 1
             first_no = int(notes.remember(f"{checkpoint}/first_batch/{arrival}", str(next_no)))
             notes.discard(f"{checkpoint}/first_batch/{arrival - 1}")
-            with temporary_folder(spark, "batches") as folder:
-                spool = f"{folder}/spool"
-                split_into_batches(arrived, self.limit, folder).write.partitionBy("batch_no").parquet(spool)
-                for batch_no in range(len(Storage(spark, spool).names_in(spool))):
-                    batch = spark.read.schema(RECEIVED).parquet(f"{spool}/batch_no={batch_no}")
-                    delivered.append(batch, first_no + batch_no)
-
-        messages = log.stream(Subscription([self.topic], start=start), checkpoint)
-        return start_batches(to_bronze(messages, POSITION), deliver, checkpoint, trigger)
+            if not arrived.isEmpty():
+                for batch_no, batch in enumerate([arrived] if bounds_itself else self._fetch(log, arrived), first_no):
+                    delivered.append(to_bronze(batch, POSITION), batch_no)
+
+        if bounds_itself:
+            stream = log.limited_to(self.limit).stream(subscription, checkpoint)
+        else:
+            stream = log.stream(subscription, checkpoint).select("partition_no", "msg_offset")
+        return start_batches(stream, deliver, checkpoint, trigger)
+
+    def _fetch(self, log: MessageLog, positions: DataFrame) -> Iterator[DataFrame]:
+        """The messages at the positions, a batch at a time. The ranges reach the scan, which skips all others."""
+        messages = of_topics(log.read(), self.topic)
+        within = "partition_no = {0.partition_no:d} AND msg_offset >= {0.first:d} AND msg_offset <= {0.last:d}"
+        with temporary_folder(self.lake.spark, "batches") as folder:
+            plan = plan_batches(positions, self.limit, folder).orderBy("batch_no").toLocalIterator()
+            for _, ranges in groupby(plan, key=lambda row: row.batch_no):
+                yield messages.where(" OR ".join(map(within.format, ranges)))

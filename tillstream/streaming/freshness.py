@@ -13,11 +13,12 @@ from tillstream.functions.clock import MINUTE
 from tillstream.functions.measures import total
 from tillstream.operators.layers import of_topics
 from tillstream.operators.relational import broadcast_if_small, empty_table
-from tillstream.schemas import TOPICS
+from tillstream.schemas import PARTITION, TOPICS
+from tillstream.scratch import materialize
 from tillstream.sources.lake import Lake, append_segment, read_segments
 from tillstream.sources.log import EARLIEST, MessageLog
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.ingest import BROKER_TIMES, export_silver, start_bronze, start_silver
+from tillstream.streaming.ingest import BROKER_TIMES, bronze_offsets, export_silver, start_bronze, start_silver
 from tillstream.streaming.runner import DRAIN, await_all
 
 # Times are epoch seconds. `oldest`, `mean` and `newest` describe the broker times of the batch's messages.
@@ -94,10 +95,11 @@ class FreshnessMonitor:
         layer has committed nothing for `stall_seconds` while they waited. A layer that has never committed
         gets a row without a batch for this.
         """
-        batches = self.batches()
+        batches, now = self.batches(), time.time() if now is None else now
         is_last = F.col("batch_no") == F.max("batch_no").over(Window.partitionBy(*LAYER))
-        waiting = _waiting(batches, messages).withColumn("is_last", F.lit(True))
-        idle = F.lit(time.time() if now is None else now) - F.greatest("waiting_since", "committed")
+        offsets = materialize(bronze_offsets(self.lake), "bronze-offsets")
+        waiting = _waiting(batches, messages, offsets, now).withColumn("is_last", F.lit(True))
+        idle = F.lit(now) - F.greatest("waiting_since", "committed")
 
         def latency(sent: str) -> Column:
             return F.col("committed") - F.col(sent)
@@ -143,19 +145,19 @@ def _waiting_batches(batches: DataFrame) -> DataFrame:
     )
 
 
-def _waiting(batches: DataFrame, messages: DataFrame) -> DataFrame:
+def _waiting(batches: DataFrame, messages: DataFrame, offsets: DataFrame, now: float) -> DataFrame:
     """Per layer and topic, how many messages wait for it and since when.
 
-    The broker drops old messages, so its count cannot be compared with bronze's. There, the messages sent
-    after the newest one in bronze are taken to wait.
+    A message waits for bronze if it lies beyond bronze's offset in its partition. Its time comes from the sender's
+    clock, so one that lies in the future says nothing, and cannot put off an alert.
     """
     sent = F.col("broker_ts").cast("double")
-    in_bronze = batches.where(F.col("layer") == "bronze").groupBy("topic").agg(F.max("newest").alias("newest"))
+    since = F.when(sent <= now, sent).otherwise(0.0)
     at_broker = (
         of_topics(messages, *TOPICS)
-        .join(broadcast_if_small(in_bronze), "topic", "left")
-        .where(F.col("newest").isNull() | (sent > F.col("newest")))
-        .select(F.lit("bronze").alias("layer"), "topic", F.lit(1).alias("messages"), sent.alias("committed"))
+        .join(broadcast_if_small(offsets), PARTITION, "left")
+        .where(F.col("msg_offset") >= F.coalesce("next_offset", F.lit(0)))
+        .select(F.lit("bronze").alias("layer"), "topic", F.lit(1).alias("messages"), since.alias("committed"))
     )
     return (
         at_broker.union(_waiting_batches(batches).select(*at_broker.columns))

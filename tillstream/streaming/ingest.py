@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.layers import to_bronze, to_silver
+from tillstream.operators.layers import to_bronze, to_silver, to_silver_with_provenance
 from tillstream.operators.relational import union_all
-from tillstream.schemas import BRONZE, FEEDS, TOPICS, Feed
+from tillstream.schemas import BRONZE, FEEDS, PARTITION, TOPICS, Feed
+from tillstream.sources.kafka import kafka_start
 from tillstream.sources.lake import Lake
-from tillstream.sources.log import EARLIEST, LATEST, MessageLog, Subscription
+from tillstream.sources.log import EARLIEST, LATEST, MessageLog, Subscription, end_offsets, pinned_start
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.runner import AS_ROWS_ARRIVE, DRAIN, await_all, start_append
 
@@ -19,6 +20,8 @@ BRONZE_TRIGGER = "20 seconds"
 
 # The name under which a bronze or silver query reports the broker times of each batch in its progress.
 BROKER_TIMES = "broker_times"
+# The column in which a bronze row keeps its message's partition and offset.
+SOURCE_POSITION = "source_position"
 
 
 def bronze_table(topic: str) -> str:
@@ -40,6 +43,12 @@ def _reporting_broker_times(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _start_table(rows: DataFrame, lake: Lake, table: str, trigger: str) -> StreamingQuery:
+    """Register a table by name, and append a stream to its current version."""
+    lake.register(table, rows.schema)
+    return start_append(rows, lake, lake.current_version(table), trigger)
+
+
 def start_bronze(
     log: MessageLog,
     lake: Lake,
@@ -58,17 +67,47 @@ def start_bronze(
     for topic in topics:
         table = bronze_table(topic)
         messages = log.stream(Subscription([topic], pattern, start), lake.checkpoint(table))
-        bronze = _reporting_broker_times(to_bronze(messages, extra_columns))
-        queries[topic] = start_append(bronze, lake, table, trigger)
+        position = F.struct("partition_no", "msg_offset").alias(SOURCE_POSITION)
+        bronze = _reporting_broker_times(to_bronze(messages, [*extra_columns, position]))
+        queries[topic] = _start_table(bronze, lake, table, trigger)
     return queries
 
 
+def bronze_offsets(lake: Lake, topics: Sequence[str] = TOPICS) -> DataFrame:
+    """(topic, partition_no, next_offset): how far bronze has committed each partition, or where it began there."""
+    reached = []
+    for topic in topics:
+        table = bronze_table(topic)
+        reached += [start_of(lake.spark, lake.checkpoint(table)) for start_of in (pinned_start, kafka_start)]
+        if lake.exists(table):
+            stored = lake.read(table, f"{SOURCE_POSITION} struct<partition_no: bigint, msg_offset: bigint>")
+            reached.append(end_offsets(stored.select(F.lit(topic).alias("topic"), f"{SOURCE_POSITION}.*")))
+    return union_all(reached).groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
+
+
 def start_silver_table(
     bronze: DataFrame, lake: Lake, feed: Feed, unwrap: str = "decode", trigger: str = AS_ROWS_ARRIVE
 ) -> StreamingQuery:
     """Append one typed row to `silver_<topic>` for each row of a bronze stream."""
-    silver = to_silver(_reporting_broker_times(bronze), feed, unwrap)
-    return start_append(silver, lake, silver_table(feed.topic), trigger)
+    table = silver_table(feed.topic)
+    parse = to_silver if lake.current_version(table) == table else to_silver_with_provenance
+    return _start_table(parse(_reporting_broker_times(bronze), feed, unwrap), lake, table, trigger)
+
+
+def rebuild_silver(lake: Lake, feed: Feed, bronze: DataFrame | None = None) -> DataFrame:
+    """Replace a silver table by all of a bronze stream, by default the lake's, decoded without loss. Returns the table.
+
+    The rows are streamed into a new version of the table, to which readers switch at once when it is complete. A
+    silver stream must be stopped before the switch; restarted, it goes on from where the rebuild ended. From then
+    on rows also have `is_corrupt`, `corrupt_record` and `producer_timestamp`.
+    """
+    table = silver_table(feed.topic)
+    version = lake.next_version(table)
+    rows = to_silver_with_provenance(lake.stream(bronze_table(feed.topic), BRONZE) if bronze is None else bronze, feed)
+    await_all([start_append(rows, lake, version, DRAIN)])
+    lake.switch_to(table, version)
+    lake.register(table, rows.schema)
+    return lake.read(version, rows.schema)
 
 
 def start_silver(
@@ -83,7 +122,7 @@ def start_silver(
 
 def read_silver(lake: Lake, feed: Feed) -> DataFrame:
     """The committed rows of a silver table."""
-    return lake.read(silver_table(feed.topic), feed.silver_schema)
+    return lake.read(lake.current_version(silver_table(feed.topic)), feed.silver_schema).select(*feed.keys)
 
 
 def export_silver(lake: Lake, warehouse: Warehouse, mode: str = "errorifexists") -> None:

@@ -46,7 +46,8 @@ class LiveAggregate(LiveTable):
         """The rows to store. Works on a batch of messages as well as on a stream."""
 
     def start(self, log: MessageLog, trigger: str = DRAIN) -> list[StreamingQuery]:
-        return [start_updates(self.aggregate(self._messages(log)), self._store, self.checkpoint, trigger)]
+        aggregate = self.aggregate(self._messages(log))
+        return [start_updates(aggregate, self._store, self.checkpoint, trigger, self.lake.state_partitions)]
 
     def _store(self, changed: DataFrame, batch_id: int) -> bool:
         return self.table.upsert(changed, batch_id)

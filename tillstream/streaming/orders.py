@@ -2,58 +2,51 @@
 
 A repeat, a correction or the other half of an order may come at any time, so nothing can be forgotten.
 Deduplication looks up single orders, which Spark's state store does best. The other jobs keep their records
-in lake tables, where old ones take no executor memory and joins on a frequent order id can be split.
+in lake tables, where old ones take no executor memory and joins on a frequent order id can be split. A batch
+reads only the buckets of those tables that its own messages fall into.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import HOUR, MICROS
+from tillstream.functions.clock import HOUR, floor_seconds
 from tillstream.operators.layers import of_topics, typed_messages, with_silver_types
-from tillstream.operators.order_matching import completion_status, first_parts, latest_orders, match_items, superseding
-from tillstream.operators.skew import HotKeys
-from tillstream.schemas import ITEMS, ORDERS, SEND_ORDER, SENT, TOPICS
-from tillstream.scratch import materialize, temporary_folder
-from tillstream.sources.batch_tables import BATCH_ID
+from tillstream.operators.order_matching import completion_status, first_parts, latest_orders, match_items
+from tillstream.operators.relational import broadcast_if_small
+from tillstream.schemas import ITEMS, ORDERS, POSITION, SEND_ORDER, SENT, TOPICS
+from tillstream.sources.batch_tables import BATCH_ID, KeyedTable, key_bucket
 from tillstream.sources.lake import Lake
 from tillstream.sources.log import MessageLog
 from tillstream.streaming.live_table import LiveTable
 from tillstream.streaming.runner import DRAIN, LARGE_STATE, start_batches, start_updates
 
+# Over how many keys the copies of one order are spread before they meet.
+COPY_SALTS = 256
 
-class DistinctOrders(LiveTable):
-    """Each different order once. Orders that share an id but differ in a field are all kept.
 
-    By default every order is remembered for ever. `forget_after`, an interval such as `"30 days"`, bounds the
-    state with a watermark: a repeat that comes later than that passes, and a message that old is dropped.
-    """
+class DistinctOrders(LiveTable):
+    """Each different order once, however late it or its repeat comes. Orders that differ in any field are all kept."""
 
     name = "distinct_orders"
     topics = [ORDERS.topic]
 
-    def __init__(self, lake: Lake, forget_after: str | None = None):
+    def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.forget_after = forget_after
-        self.table = lake.batch_table(self.name, ORDERS.typed_schema)
-
-    def _first_sightings(self, orders: DataFrame) -> DataFrame:
-        if self.forget_after:
-            return orders.withWatermark("broker_ts", self.forget_after).dropDuplicatesWithinWatermark(ORDERS.columns)
-        # `dropDuplicates` would send every copy of an order to one task, whereas an aggregate merges them
-        # before the shuffle. In a stream the current time is that of the batch, also on a replay, so an order
-        # is new if all of its sightings have the same time.
-        return (
-            orders.withColumn("seen_at", F.current_timestamp())
-            .groupBy(*ORDERS.columns)
-            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-            .where("is_new")
-        )
+        self.table = lake.history_table(self.name, ORDERS.typed_schema)
 
     def start(self, log: MessageLog, trigger: str = DRAIN) -> list[StreamingQuery]:
-        orders = typed_messages(self._messages(log), ORDERS).dropna(subset="order_id")
-        new_orders = self._first_sightings(orders).select(*ORDERS.columns)
-        return [start_updates(new_orders, self.table.append, self.checkpoint, trigger, LARGE_STATE)]
+        # A stream is deduplicated only after the shuffle, so one step would send every copy of an order to one task.
+        new_orders = (
+            typed_messages(self._messages(log), ORDERS)
+            .dropna(subset="order_id")
+            .select(*ORDERS.columns, F.pmod(F.xxhash64(*POSITION), F.lit(COPY_SALTS)).alias("salt"))
+            .dropDuplicates()
+            .drop("salt")
+            .dropDuplicates()
+        )
+        partitions = self.lake.state_partitions
+        return [start_updates(new_orders, self.table.append, self.checkpoint, trigger, partitions, LARGE_STATE)]
 
     def read(self) -> DataFrame:
         return self.table.read().drop(BATCH_ID)
@@ -62,8 +55,8 @@ class DistinctOrders(LiveTable):
 class ItemsWithOrders(LiveTable):
     """Item messages joined to the order messages with their id that were sent around the same time.
 
-    A pair is appended as soon as its second half arrives. An item without a pair is shown with null order
-    columns until one does, so it never has to be taken back.
+    A pair is appended as soon as its second half arrives. An item that arrives without one is appended with null
+    order columns, and that row is shown until a later order pairs with the item.
     """
 
     name = "items_with_orders"
@@ -80,57 +73,40 @@ class ItemsWithOrders(LiveTable):
     def __init__(self, lake: Lake, within_seconds: int = HOUR):
         super().__init__(lake)
         self.within_seconds = within_seconds
-        self.seen = lake.batch_table(
-            f"{self.name}_seen", f"topic string, sent_micros bigint, {self.item_schema}, {self.order_schema}"
+        self.seen = lake.history_table(
+            f"{self.name}_seen",
+            f"topic string, broker_ts timestamp, {self.item_schema}, {self.order_schema}",
+            bucket=floor_seconds(F.col("broker_ts"), within_seconds),
         )
-        self.pairs = lake.batch_table(
-            self.name, f"{self.item_schema}, item_ts timestamp, {self.order_schema}, order_ts timestamp"
+        self.joined = lake.history_table(
+            self.name, f"{self.item_schema}, item_ts timestamp, {self.order_schema}, order_ts timestamp, waited boolean"
         )
-        self._time_spans: dict[int, tuple[int, int]] = {}
 
     def start(self, log: MessageLog, trigger: str = DRAIN) -> list[StreamingQuery]:
         feeds = ITEMS.only(*self.item_fields), ORDERS.only(*self.order_fields)
         messages = typed_messages(self._messages(log), *feeds).dropna(subset="order_id")
-        # As a number the time always has Parquet statistics, by which later batches skip old files.
-        messages = messages.withColumn("sent_micros", F.unix_micros("broker_ts")).drop("broker_ts")
         return [start_batches(messages, self._join_batch, self.checkpoint, trigger)]
 
-    def _items(self, seen: DataFrame) -> DataFrame:
-        item_ts = F.timestamp_micros("sent_micros").alias("item_ts")
-        return of_topics(seen, ITEMS.topic).select(*self.item_position, *self.item_fields, item_ts)
-
-    def _match(self, items_from: DataFrame, orders_from: DataFrame) -> DataFrame:
-        order_ts = F.timestamp_micros("sent_micros").alias("order_ts")
+    def _match(self, items_from: DataFrame, orders_from: DataFrame, how: str) -> DataFrame:
+        item_ts, order_ts = F.col("broker_ts").alias("item_ts"), F.col("broker_ts").alias("order_ts")
+        items = of_topics(items_from, ITEMS.topic).select(*self.item_position, *self.item_fields, item_ts)
         orders = of_topics(orders_from, ORDERS.topic).select(*self.order_fields, order_ts)
-        return match_items(self._items(items_from), orders, self.within_seconds)
-
-    def _measure_new_batches(self) -> None:
-        """Note the first and last send time of each stored batch, so that a join opens only those near it."""
-        measured_up_to = max(self._time_spans, default=-1)
-        unmeasured = self.seen.read([batch_id for batch_id in self.seen.batch_ids() if batch_id > measured_up_to])
-        spans = unmeasured.groupBy(BATCH_ID).agg(F.struct(F.min("sent_micros"), F.max("sent_micros")))
-        self._time_spans.update(spans.collect())
+        return match_items(items, orders, self.within_seconds, how)
 
     def _join_batch(self, messages: DataFrame, batch_id: int) -> None:
         self.seen.append(messages, batch_id)
-        self._measure_new_batches()
-        if batch_id not in self._time_spans:
-            return
-        first, last = self._time_spans[batch_id]
-        since, until = first - self.within_seconds * MICROS, last + self.within_seconds * MICROS
-        near = [
-            earlier
-            for earlier, (begins, ends) in self._time_spans.items()
-            if earlier < batch_id and begins <= until and ends >= since
-        ]
-        new, old = self.seen.read([batch_id]), self.seen.read(near).where(F.col("sent_micros").between(since, until))
-        self.pairs.append(self._match(new, old.union(new)).union(self._match(old, new)), batch_id)
+        new = self.seen.read_batch(batch_id)
+        near = F.array(*(self.seen.bucket + step * self.within_seconds for step in (-1, 0, 1)))
+        old = self.seen.read(range(batch_id), new.select(F.explode(near))).drop(BATCH_ID)
+        of_new_items = self._match(new, old.union(new), "left").withColumn("waited", F.lit(False))
+        of_old_items = self._match(old, new, "inner").withColumn("waited", F.lit(True))
+        self.joined.append(of_new_items.union(of_old_items), batch_id)
 
     def read(self) -> DataFrame:
-        finished = self.pairs.batch_ids()
-        pairs = self.pairs.read(finished).drop(BATCH_ID)
-        waiting = self._items(self.seen.read(finished)).join(pairs, self.item_position, "left_anti")
-        return pairs.unionByName(waiting, allowMissingColumns=True).drop(*self.item_position)
+        """Only the items that ever waited take part in a join."""
+        rows, is_pair = self.joined.read(), F.col("order_ts").isNotNull()
+        waiting = rows.where(~is_pair).join(rows.where("waited"), self.item_position, "left_anti")
+        return rows.where(is_pair).unionByName(waiting).drop(*self.item_position, "waited", BATCH_ID)
 
 
 class OrderCompletion(LiveTable):
@@ -141,8 +117,10 @@ class OrderCompletion(LiveTable):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.parts = lake.batch_table(
-            f"{self.name}_parts", f"order_id string, order_item_id string, amount double, {SENT}"
+        self.parts = lake.history_table(
+            f"{self.name}_parts",
+            f"order_id string, order_item_id string, amount double, {SENT}",
+            bucket=key_bucket("order_id"),
         )
         self.table = lake.keyed_table(
             self.name,
@@ -169,15 +147,29 @@ class OrderCompletion(LiveTable):
 
     def _update_batch(self, parts: DataFrame, batch_id: int) -> None:
         self.parts.append(parts, batch_id)
-        new = self.parts.read([batch_id])
-        earlier = self.parts.read_before(batch_id)
-        earlier = HotKeys.of(earlier, "order_id").join(earlier, new.select("order_id").distinct(), "left_semi")
-        self.table.upsert(completion_status(first_parts(new.unionByName(earlier).drop(BATCH_ID))), batch_id)
+        new = self.parts.read_batch(batch_id)
+        # Both sides are stored tables, so if they are shuffled, adaptive execution can split a frequent id.
+        touched = broadcast_if_small(new).select("order_id")
+        earlier = self.parts.read_like(new, before=batch_id).join(touched, "order_id", "left_semi")
+        self.table.upsert(completion_status(first_parts(new.unionByName(earlier))), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
+class _OrdersBySendTime(KeyedTable):
+    """Of the rows with one id, the one sent last wins, whichever batch brought it. Starting rows have no send time."""
+
+    def _apply(self, snapshot: DataFrame, changes: DataFrame, batch_count: int) -> DataFrame:
+        changed_ids = changes.select("order_id")
+        versions = snapshot.join(changed_ids, "order_id", "left_semi").unionByName(changes)
+        action = F.when(F.bool_or(F.col("merge_action") != "inserted"), "updated").otherwise("inserted")
+        latest = F.max(F.struct(*SEND_ORDER, *(column for column in ORDERS.columns if column != "order_id")))
+        winners = versions.groupBy("order_id").agg(latest.alias("latest"), action.alias("merge_action"))
+        untouched = snapshot.join(changed_ids, "order_id", "left_anti").drop(BATCH_ID)
+        return untouched.unionByName(winners.select("order_id", "latest.*", "merge_action"))
+
+
 class CurrentOrders(LiveTable):
     """The warehouse's orders, in which the latest message for an id replaces all rows with that id.
 
@@ -190,7 +182,8 @@ class CurrentOrders(LiveTable):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.table = lake.keyed_table(self.name, f"{ORDERS.typed_schema}, merge_action string, {SENT}", ["order_id"])
+        schema = f"{ORDERS.typed_schema}, merge_action string, {SENT}"
+        self.table = _OrdersBySendTime(lake.spark, lake.path(self.name), schema, ["order_id"])
 
     def create(self, orders: DataFrame) -> None:
         """Start the table from a full export, unless it exists."""
@@ -201,13 +194,11 @@ class CurrentOrders(LiveTable):
         return [start_batches(orders, self.merge, self.checkpoint, trigger)]
 
     def merge(self, orders: DataFrame, batch_id: int) -> None:
-        """Merge typed order messages. An id that the table started with is `updated`, any other `inserted`."""
-        from_start = F.bool_or(F.col("merge_action") != "inserted").alias("from_start")
-        action = F.when(F.col("from_start"), "updated").otherwise("inserted")
-        with temporary_folder(self.lake.spark, self.name) as folder:
-            latest = materialize(latest_orders(orders), "latest", folder)
-            newer = superseding(latest, self.table.read(), from_start)
-            self.table.upsert(newer.withColumn("merge_action", action).drop("from_start"), batch_id)
+        """Merge typed order messages, without reading the table.
+
+        An id that the table started with then reads as `updated`, and any other as `inserted`.
+        """
+        self.table.upsert(latest_orders(orders).withColumn("merge_action", F.lit("inserted")), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*SEND_ORDER)

@@ -15,10 +15,6 @@ from tillstream.sources.lake import Lake
 DRAIN = "drain"
 AS_ROWS_ARRIVE = "0 seconds"
 
-# State with a few rows per store or hour. Tasks aggregate before the shuffle, so a few partitions are enough
-# on any cluster, and each one more is a state file to commit in every batch.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 # State with a row per order: kept on the executors' disks, with only each batch's changes uploaded.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,22 +46,27 @@ def start_batches(
 
 
 def start_updates(
-    aggregate: DataFrame,
+    stateful: DataFrame,
     store: Callable[[DataFrame, int], bool],
     checkpoint: str,
     trigger: str,
-    state: Mapping[str, str] = SMALL_STATE,
+    state_partitions: int | None = None,
+    state: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Pass the rows of an aggregate that each batch changed to `store`, which returns False for a replay."""
+    """Pass the rows of a stateful stream that each batch changed to `store`, which returns False for a replay.
+
+    The state has `state_partitions`, by default the session's shuffle partitions, for the life of the checkpoint.
+    """
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         if not store(changed, batch_id):
             # Spark saves a batch's state only as its output is read, even if that is stored already.
             changed.write.format("noop").mode("append").save()
 
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     # The query keeps a copy of the settings that it starts with.
-    with _STARTING, settings(aggregate.sparkSession, state):
-        return _writer(aggregate, checkpoint, trigger).outputMode("update").foreachBatch(handle).start()
+    with _STARTING, settings(stateful.sparkSession, {**partitions, **(state or {})}):
+        return _writer(stateful, checkpoint, trigger).outputMode("update").foreachBatch(handle).start()
 
 
 def await_all(queries: Iterable[StreamingQuery], on_poll: Callable[[], None] = lambda: None) -> None:
