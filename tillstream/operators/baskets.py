@@ -108,7 +108,14 @@ def frequent_sets(items: DataFrame, min_support: float = 0.005, min_baskets: int
         # A frequent set of the next size would have size + 1 frequent subsets of this one.
         if frequent.count() <= size:
             break
-        sets = sets.join(broadcast_if_small(frequent), "item_set", "left_semi")
+        # Only an item of some frequent set can extend one. The list is no longer than the range of items sold.
+        usable = frequent.select(F.explode("item_set").alias("item_id")).agg(F.collect_set("item_id")).scalar()
+        extensible = (
+            sets.join(broadcast_if_small(frequent), "item_set", "left_semi")
+            .withColumn("rest", F.array_intersect("rest", usable))
+            .where(F.size("rest") > 0)
+        )
+        sets = materialize(extensible, f"extensible-{size}", folder)
 
     return union_all(levels).select(
         F.array_join(F.col("item_set").cast("array<string>"), ",").alias("item_set"),

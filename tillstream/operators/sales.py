@@ -105,6 +105,8 @@ def daily_dashboard(orders: DataFrame, items: DataFrame) -> DataFrame:
     sales = (
         orders.groupBy(*keys, "payment_method", "store_id")
         .agg(*sales_measures())
+        # A day has one row per store and method by now. The window and both aggregates below share this shuffle.
+        .repartition(*keys)
         .withColumn("method_orders", F.sum("order_count").over(Window.partitionBy(*keys, "payment_method")))
         .groupBy(*keys)
         .agg(
