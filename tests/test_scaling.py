@@ -6,7 +6,9 @@ from datetime import datetime
 from io import StringIO
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tillstream.operators import relational
@@ -47,11 +49,33 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all tables and streams that are written during a test."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            execution = writer._df._jdf.queryExecution()
+            plans.append((execution.analyzed() if writer._df.isStreaming else execution.executedPlan()).toString())
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for method in ("save", "parquet", "text", "json"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    monkeypatch.setattr(DataStreamWriter, "start", recording(DataStreamWriter.start))
+    return plans
+
+
 @pytest.mark.parametrize("name", all_plans())
-def test_no_result_needs_python_a_cross_join_a_broadcast_or_a_global_window(spark, empty_data, name, monkeypatch):
+def test_no_step_needs_python_a_cross_join_a_broadcast_or_a_global_window(
+    spark, empty_data, name, monkeypatch, written_plans
+):
     monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", -1)
     with settings(spark, AS_IF_LARGE):
-        plan = plan_of(all_plans()[name](spark, empty_data))
+        result = all_plans()[name](spark, empty_data)
+        plan = "\n".join([plan_of(result), *written_plans])
     assert not re.search("Python|InPandas|InArrow|Cartesian|Broadcast", plan)
     assert not re.search(r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)", plan)
 
