@@ -66,7 +66,8 @@ def test_learned_formats_find_keys_without_a_keyword_and_leave_long_words_alone(
 
     rows = [(n, f"{ordinary(n)} api_key: {key(n)} AKIA{made_up(UPPER, 16, n)}") for n in range(200)]
     unannounced = [key(999), "ASIA" + made_up(UPPER, 16, 999)]
-    text = f"é {unannounced[0]}. {ordinary(999)} Internationalization {'-' * 40} ({unannounced[1]})"
+    unfamiliar = f"Internationalization CONCEPTUALIZATIONS {'-' * 40}"
+    text = f"é {unannounced[0]}. {ordinary(999)} {unfamiliar} ({unannounced[1]})"
     secrets = scan_for_secrets(documents(spark, [*rows, (999, text)])).where("doc_id = 999").first().secrets
     found = [(secret.kind, secret.format, text[secret.start : secret.end]) for secret in secrets]
     assert found == [("inferred", "assign", unannounced[0]), ("inferred", "access", unannounced[1])]

@@ -12,6 +12,7 @@ import re
 import string
 import zlib
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -39,6 +40,7 @@ INFERRED = "inferred"
 # A shape has 9 for a digit, a or A for a hexadecimal letter, z or Z for another letter, and keeps punctuation.
 SHAPE = str.maketrans(string.digits + string.ascii_letters, "9" * 10 + "a" * 6 + "z" * 20 + "A" * 6 + "Z" * 20)
 SHAPE_ALPHABET = "9azAZ+/_.=-"
+PLAIN_SHAPE = re.compile(r"9+|[AZ]+|[AZ]?[az]+")
 
 EXAMPLES_PER_KIND = 1000
 MAX_EXAMPLE_LENGTH = 128
@@ -72,6 +74,13 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return with_computed(docs, CANDIDATES, lambda texts: [list(map(_candidates_in, texts.to_pylist()))], whole_text())
 
 
+def _by_chance(shape: str) -> float:
+    """A shape's log likelihood before any example. A plain word or number is unsurprising even if none was seen."""
+    if PLAIN_SHAPE.fullmatch(shape):
+        return sum(count * math.log(count / len(shape)) for count in Counter(shape).values())
+    return -(len(shape) + 1) * math.log(len(SHAPE_ALPHABET) + 1)
+
+
 @dataclass(frozen=True)
 class Formats:
     """An automaton over shapes for each kind of credential, and one for ordinary tokens."""
@@ -94,8 +103,7 @@ class Formats:
         if not self.credentials:
             return None, None
         likelihood, kind = max((automaton.log_likelihood(shape), kind) for kind, automaton in self.credentials.items())
-        by_chance = -(len(shape) + 1) * math.log(len(SHAPE_ALPHABET) + 1)
-        return kind, likelihood - max(self.ordinary.log_likelihood(shape), by_chance)
+        return kind, likelihood - max(self.ordinary.log_likelihood(shape), _by_chance(shape))
 
 
 def learn_formats(
@@ -132,8 +140,9 @@ def scan_for_secrets(docs: DataFrame, formats: Formats | None = None, min_log_od
 
     A secret has a `kind`, a `start` and exclusive `end` in code points, its likeliest `format` and the `log_odds` of
     that. For `assign` the span is the value, without its keyword. Secrets are ordered by start and then by `RULES`.
-    A null or empty text has none, and if no rule ever matches, nothing is inferred either. Repeated rows get equal
-    results, other columns are ignored, and an empty table gives an empty one.
+    Texts and secrets of any length are read whole. A null or empty text has none, and if no rule ever matches,
+    nothing is inferred either. Repeated rows get equal results, a null id is carried along, other columns are
+    ignored, and an empty table gives an empty one.
     """
     found = find_candidates(docs.select("doc_id", "text")).drop("text")
     if formats is None:
