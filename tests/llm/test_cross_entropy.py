@@ -2,21 +2,21 @@ import math
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, documents, prose, read_rows
 from tillstream.llm import queries
 from tillstream.llm.cross_entropy import BACKOFF, cross_entropy_difference
-from tillstream.llm.words import plain_form
 
 ROWS = [*ODD_ROWS, *((100 + n, prose(n, 60, vocabulary=8 if n % 2 else 40)) for n in range(40))]
 
 
 def tokens_of(text):
-    words = pa.array([word.decode() for word in (text or "").encode().split()], pa.string())
-    return [*plain_form(words).to_pylist(), None]
+    spaced = regex.sub(r"[\p{P}\p{S}]+", r" \g<0> ", pc.utf8_lower(text or "").as_py())
+    return [*spaced.encode().split(), None]
 
 
 def ngrams_of(tokens, order):
@@ -69,4 +69,4 @@ def test_the_query_ranks_good_documents_before_junk(spark, large_data):
     assert len(scores) == len(read_rows(large_data, "documents", "doc_id"))
     labels = read_rows(large_data, "labels", "doc_id", "quality")
     junk, good = (np.array([scores[doc_id] for doc_id, quality in labels if quality == wanted]) for wanted in (0, 1))
-    assert (good[:, None] < junk).mean() > 0.7
+    assert (good[:, None] < junk).mean() > 0.9

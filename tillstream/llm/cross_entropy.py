@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.tasks import map_batches, regroup, store, whole_text
-from tillstream.llm.words import extend_hash, hash_words, owners, plain_form, split_words
+from tillstream.llm.words import extend_hash, hash_words, owners, split_words
 
 ORDER = 2
 # The share of each order's estimate that is left to the next lower one, and in the end to all words alike.
@@ -35,6 +35,8 @@ BACKOFF = 0.5
 BLOCK_BYTES = 6 * 1024 * 1024
 TOKENS_PER_BUCKET = 1_000_000
 END_OF_TEXT = np.uint64(1)
+# Each run of punctuation and symbols is a token of its own, because junk shows in them more than in its words.
+SYMBOLS = r"[\p{P}\p{S}]+"
 
 BLOCK = "doc_ids array<bigint>, in_target array<boolean>, offsets array<bigint>, words array<bigint>, codes binary"
 REQUEST = "bucket bigint, block bigint, keys binary, counts binary"
@@ -90,8 +92,8 @@ class _Totals(NamedTuple):
 
 def _to_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[list]]:
     for docs in regroup(batches, lambda batch: pc.binary_length(batch["text"]).to_numpy() + 8, block_bytes):
-        words = split_words(docs["text"])
-        hashes = np.append(hash_words(plain_form(words.distinct)), END_OF_TEXT).view(np.int64)
+        words = split_words(pc.replace_substring_regex(pc.utf8_lower(docs["text"]), SYMBOLS, r" \0 "))
+        hashes = np.append(hash_words(words.distinct), END_OF_TEXT).view(np.int64)
         codes = np.insert(words.codes.astype(np.int64), words.offsets[1:], len(words.distinct))
         offsets = words.offsets + np.arange(len(words.offsets))
         row = docs["doc_id"].to_pylist(), docs["in_target"].to_pylist(), offsets, hashes, _pack(codes)
@@ -161,9 +163,10 @@ def cross_entropy_difference(
 
     Returns `doc_id`, `in_target`, `n_tokens`, `target_entropy`, `background_entropy` and their difference `score`,
     in bits per token. Each document is left out of the models that score it, so being in the target does not
-    flatter it; its copies and repeats do count. Tokens are lower-cased words and one end mark, which is all that a
-    null or empty text has. A null `in_target` is false, and a model without text finds all words equally likely.
-    Other columns are ignored, and an empty table gives an empty one.
+    flatter it; its copies and repeats do count. Tokens are lower-cased words, runs of symbols and one end mark,
+    which is all that a null or empty text has. A null `in_target` is false, and a model without text finds all words
+    equally likely. A long text is never cut, even if it is larger than a block. A null id is carried along, other
+    columns are ignored, and an empty table gives an empty one.
 
     `block_bytes` and `tokens_per_bucket` bound a task's memory and change no score. Raise both as far as the
     executors allow for a large corpus, so that a block still sends each bucket many n-grams at a time.
@@ -182,7 +185,7 @@ def cross_entropy_difference(
     rolled_up = lengths.rollup("in_target").agg(F.count("*"), F.sum("tokens")).collect()
     sizes = {group: _Totals(docs, tokens) for group, docs, tokens in rolled_up}
     totals = [sizes.get(model, _Totals(0, 0)) for model in (True, None)]
-    vocabulary = blocks.select(F.explode("words")).distinct().count()
+    vocabulary = store(blocks.select(F.explode("words")).distinct().groupBy().count(), "vocabulary").first()[0]
     buckets = max(math.ceil(totals[1].tokens / tokens_per_bucket), 1)
 
     requests = map_batches(blocks, REQUEST, lambda batches: _to_requests(batches, order, buckets))

@@ -9,6 +9,7 @@ thus hide an insult, or add up to one.
 """
 
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,19 +21,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.tasks import map_batches, store, whole_text, with_computed
-from tillstream.llm.words import Words, offsets_of, owners, plain_form, sorted_distinct, split_words
+from tillstream.llm.words import Words, offsets_of, owners, sorted_distinct, split_words
 from tillstream.operators.relational import union_all
 from tillstream.scratch import temporary_folder
 
 MAX_TRAINING_DOCS = 12_000
 MAX_TRAINING_BYTES = 24 * 1024 * 1024
 
+PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 MAX_STEMS = 4096
 MIN_G_STATISTIC = 6.0
 BIAS = -5.0
 # The chance that a document is labelled toxic for a reason that none of its sentences shows.
 LEAK = 0.01
+# The penalty on a stem, and the G statistic that divides it by e.
 SPARSITY, DOUBT = 8.0, 12.0
 STEPS, LEARNING_RATE = 300, 0.2
 THRESHOLD = 0.5
@@ -62,7 +65,7 @@ class _Sentences(NamedTuple):
 
 def _stems(words: pa.Array) -> list[pa.Array]:
     """Each word with a space after it, and its beginning of each of `STEM_LENGTHS`, or null where it is too short."""
-    plain = plain_form(words)
+    plain = pc.utf8_trim(pc.utf8_lower(words), PUNCTUATION)
     lengths = pc.utf8_length(plain).to_numpy()
     beginnings = [pc.if_else(lengths >= n, pc.utf8_slice_codeunits(plain, 0, n), None) for n in STEM_LENGTHS]
     return [pc.binary_join_element_wise(plain, "", " "), *beginnings]
@@ -196,7 +199,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A document that scores `THRESHOLD` or more lists its sentences that do so too, or else its worst ones, all of
     them if they tie. They have a `start` and an exclusive `end` in code points, and their own `score`. A null or
-    empty text scores 0. Repeated rows score alike, and an empty table stays empty.
+    empty text scores 0, and a long one is read to its end. Repeated rows score alike, and an empty table stays empty.
     """
     return with_computed(docs, SCORE_FIELDS, model.score, whole_text())
 

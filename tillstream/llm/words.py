@@ -1,6 +1,5 @@
 """The words of a batch of texts as flat arrays, so that work on a word is done once per distinct word."""
 
-import string
 from typing import NamedTuple
 
 import numpy as np
@@ -8,8 +7,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
-
 
 class Words(NamedTuple):
     """Text `i` consists of the words `distinct[codes[offsets[i]:offsets[i + 1]]]`."""
@@ -48,11 +45,6 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(is_word)[pieces.offsets])
 
 
-def plain_form(words: pa.Array) -> pa.Array:
-    """Words in lower case, without the punctuation around them."""
-    return pc.utf8_trim(pc.utf8_lower(words), PUNCTUATION)
-
-
 def hash_words(words: pa.Array) -> np.ndarray:
     as_bytes = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxh3_64_intdigest, as_bytes), np.uint64, len(words))
