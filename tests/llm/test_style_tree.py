@@ -44,6 +44,12 @@ def table_layout(n):
     return f"<table><tr><td>{words('menu', 30)}<td>{marked_up(article(n))}<tr><td>Copyright {n}</table>"
 
 
+def generated_layout(n):
+    """The paragraphs have classes, which makes each a node, and the one comment is longer than any of them."""
+    paragraphs = "".join(f"<p class=s{place % 2}>{block}" for place, block in enumerate(article(n)))
+    return f"<div class='x1ad7 post-{n}'>{paragraphs}</div><div class=x2ad7>{words((n, 'comment'), 40)}</div>"
+
+
 def named_layout(n):
     title, *paragraphs = article(n)
     return f"""<title>{title}</title><form><div class="page has-sidebar"><header><h1>Site</h1></header><nav>Menu</nav>
@@ -94,6 +100,7 @@ def test_lone_repeated_and_odd_pages(spark):
         (1, "http://lone.example/", named_layout(1), article(1)),
         *[(2, "http://copies.example/", named_layout(2), article(2))] * 3,
         (None, None, named_layout(3), article(3)),
+        *((n, "http://generated.example/", generated_layout(n), article(n)) for n in range(10, 16)),
         (4, "not a url", "plain text", ["plain text"]),
         (5, "http://long.example/", marked_up(long), long),
         (6, "http://tie.example/", "<div class=x>first</div><div class=y>other</div>", ["first"]),

@@ -1,6 +1,7 @@
 """Reducing an HTML page to its layout nodes and the blocks of text in them. Any string is a page."""
 
 import re
+import string
 import zlib
 from collections import Counter
 from dataclasses import dataclass, field
@@ -36,6 +37,10 @@ FURNITURE_WORDS = {
 }
 # A class like "has-sidebar" or "tag-cookies" describes the content, and does not name the element.
 DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+# A header with one of these words belongs to the article.
+ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
+# A word of a class or id, in any of the usual styles. A generated name such as "c8ad3" is one word.
+NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 
 # A comment, a tag, or a declaration. Each may be cut off by the end of the page.
 MARKUP = re.compile(
@@ -71,6 +76,11 @@ class Node:
     style: list[str] = field(default_factory=list)
     children: Counter[str] = field(default_factory=Counter)
 
+    @property
+    def container(self) -> "Node":
+        """The node itself, or for a paragraph that is a node only because of its class, the box that holds it."""
+        return self if self.parent is None or self.tag in CONTAINERS else self.parent.container
+
 
 @dataclass(frozen=True, slots=True)
 class _Element:
@@ -157,15 +167,17 @@ class Outline:
 
     def _enter_block(self, parent: Node, tag: str, attributes: dict[str, str]) -> Node:
         """The node that holds the text of a new block element: `parent`, or a new one below it."""
-        names = " ".join(attributes.get(name, "") for name in ("class", "role", "id" if tag not in HEADINGS else ""))
-        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", DESCRIPTIVE_CLASS.sub("", names))]
+        # Ids number things, so their digits tell nothing about the layout. A heading's id only repeats its text.
+        own_id = "" if tag in HEADINGS else re.sub(r"\d+", "0", attributes.get("id", ""))
+        names = DESCRIPTIVE_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('role', '')} {own_id}")
+        words = [word.lower() for word in NAME_WORD.findall(names) if not word.isdigit()]
         label = ".".join([tag, *words])
         parent.style.append(label)
         if parent.depth >= MAX_NODE_DEPTH or not (words or tag in CONTAINERS):
             return parent
         trail = f"{parent.trail}{zlib.crc32(label.encode()):08x}/"
-        marks = ({tag} & FURNITURE) | (set(words) & FURNITURE_WORDS)
-        if parent.article_trail:
+        marks = ({tag} & FURNITURE) | ({word.rstrip(string.digits) for word in words} & FURNITURE_WORDS)
+        if parent.article_trail or ARTICLE_WORDS.intersection(words):
             marks.discard("header")
         node = Node(parent, tag, trail, parent.children[trail], parent.depth + 1)
         node.article_trail = trail if tag == "article" else parent.article_trail

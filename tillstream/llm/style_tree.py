@@ -35,7 +35,7 @@ MIN_RELATIVE_IMPORTANCE = 0.4
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 DIGITS = re.compile(r"[0-9]+")
 
-NODES = """layout bigint, nodes array<struct<node: bigint, trail: string, article_trail: string,
+NODES = """layout bigint, nodes array<struct<node: bigint, container: bigint, trail: string, branch: string,
     has_headline: boolean, is_furniture: boolean, style: bigint, chars: bigint, link_chars: bigint,
     features: array<bigint>>>"""
 
@@ -60,7 +60,8 @@ def _nodes_of(host: str, html: str) -> tuple[int, list[tuple]]:
         if chars := sum(map(len, node.texts)):
             # Blocks that differ only in their numbers, such as dates and counters, are the same part of a template.
             features = list({_hash(DIGITS.sub("", text)) for text in node.texts})
-            place = key, node.trail, node.article_trail, node.has_headline, node.is_furniture
+            branch = node.article_trail or node.container.trail
+            place = key, keys[node.container], node.trail, branch, node.has_headline, node.is_furniture
             rows.append((*place, _hash(*node.style), chars, min(node.link_chars, chars), features))
     return layout, rows
 
@@ -110,15 +111,16 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
 def _judge_layouts(outlines: DataFrame, tree: DataFrame, min_relative: float, trust_markup: bool) -> DataFrame:
     """For each `layout`, a verdict on each of its nodes: whether it `is_kept`, and whether it `is_main`."""
     nodes = outlines.select("layout", F.posexplode("nodes").alias("place", "node"))
-    fields = (f"node.{name}" for name in ("node", "trail", "article_trail", "has_headline", "is_furniture"))
+    fields = (f"node.{name}" for name in ("node", "container", "trail", "branch", "has_headline", "is_furniture"))
     nodes = nodes.select("layout", "place", *fields).distinct().join(tree, "node")
 
     # Each window and list below holds the nodes of a single page.
     page = Window.partitionBy("layout")
     is_eligible = ~(F.col("is_furniture") & F.lit(trust_markup))
-    weight = F.struct(is_eligible, F.col("importance") * F.col("mean_chars"), "mean_chars", -F.col("place"))
-    core = F.struct("place", "importance", F.coalesce("article_trail", "trail").alias("branch"))
-    nodes = nodes.withColumn("core", F.max_by(core, weight).over(page))
+    mass = F.when(is_eligible, F.col("importance") * F.col("mean_chars")).cast("decimal(24,6)")
+    nodes = nodes.withColumn("container_mass", F.sum(mass).over(page.orderBy("container").rangeBetween(0, 0)))
+    weight = F.struct("container_mass", mass, "mean_chars", -F.col("place"))
+    nodes = nodes.withColumn("core", F.max_by(F.struct("place", "importance", "branch"), weight).over(page))
     nodes = nodes.withColumn("is_kept", is_eligible & (F.col("importance") >= min_relative * F.col("core.importance")))
 
     leads_in = F.col("is_kept") & F.col("has_headline") & (F.col("place") <= F.col("core.place"))
@@ -146,7 +148,7 @@ def extract_main_text(
     Character references are decoded, the white space in a block becomes single spaces, and blocks are joined by
     line feeds. A line break ends a block. A null `html` is empty, and a page without a host is judged alone.
     Repeated pages get equal texts, and if a host has nothing else, entropy removes nothing. Of equally weighty
-    nodes, the first is the core. An empty table stays empty.
+    nodes, the first is the core. A page may be of any length or depth, and an empty table stays empty.
 
     Pages are parsed twice, for the tree and for their text, so that no copy of them is stored. They are shuffled
     only if the verdicts on their layouts are too many to broadcast.
