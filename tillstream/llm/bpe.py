@@ -155,10 +155,10 @@ class BytePairCodec:
 
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add `ids`, the token ids of `text`. A null or empty text has none.
+    """Add `ids`, the token ids of all of `text`, however long. A null or empty text has none.
 
-    No special token is added, but one that is spelled out in the text gets its id. Repeated rows get equal ids,
-    an empty table stays empty, and an existing column `ids` is replaced.
+    No special token is added, but one that is spelled out in the text gets its id. Of pairs with the same rank the
+    leftmost merges first. Repeated rows get equal ids, an empty table stays empty, and a column `ids` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(BytePairCodec(codec.ids, codec.ranks, codec.special_ids))
     return with_computed(docs, "ids array<int>", lambda texts: [shared.value.encode(texts)], whole_text())

@@ -143,14 +143,14 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """Add what each text shares with `benchmark` (item_id, text), replacing any columns of the same names.
 
-    - `n_words`: the words of the text; 0 if it is null or empty.
+    - `n_words`: the words of the whole text, however long; 0 if it is null or empty.
     - `hit_words`: the sorted positions, from 0, of the words inside any occurrence of a window.
     - `item_ids`: the items with such a window, once each, sorted as strings. An item without an id hits words
       but is not listed.
 
-    Repeated documents get equal results, and an empty benchmark hits nothing. The job is one scan without a
-    shuffle. Windows beyond `max_broadcast_bytes` are divided into blocks of about that size, and each further
-    block costs another scan.
+    Windows that overlap or are equal all count. Repeated documents get equal results, an empty table stays empty,
+    and an empty benchmark hits nothing. The job is one scan without a shuffle. Windows beyond
+    `max_broadcast_bytes` are divided into blocks of about that size, and each further block costs another scan.
     """
     with temporary_folder(docs.sparkSession, "benchmark") as folder:
         windows = store(benchmark_windows(benchmark, window_words), "windows", folder)

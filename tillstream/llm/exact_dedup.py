@@ -136,9 +136,9 @@ class TextIndex:
 def mark_duplicates(docs: DataFrame, index: TextIndex | None = None) -> DataFrame:
     """Add or replace `keep_id`, `group_size` and `kept`. `index` holds all texts of `docs`, and is built if absent.
 
-    Texts are equal if their bytes are, and null equals the empty text. `keep_id` is the largest `doc_id` of a
-    group, or null if none of its rows has one. `kept` says that the row has this id, so it holds for every repeat
-    of that document; `drop_duplicates` leaves just one of them. An empty table stays empty.
+    Texts are equal if all their bytes are, however many, and null equals the empty text. `keep_id` is the largest
+    `doc_id` of a group, or null if none of its rows has one. `kept` says that the row has this id, so it holds for
+    every repeat of that document; `drop_duplicates` leaves just one of them. An empty table stays empty.
     """
     entry, group = unused_name(docs, "entry"), unused_name(docs, "group")
     indexed = (index or TextIndex.build(docs)).with_entry(docs, entry)
