@@ -10,7 +10,7 @@ import json
 import sys
 import unicodedata
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import pairwise
@@ -154,20 +154,27 @@ class BytePairCodec:
         return [data.decode(errors="replace") for data in pc.binary_join(per_text, b"").to_pylist()]
 
 
-def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def encode(docs: DataFrame, codec: BytePairCodec, verify: bool = False) -> DataFrame:
     """Add `ids`, the token ids of all of `text`, however long. A null or empty text has none.
 
     No special token is added, but one that is spelled out in the text gets its id. Of pairs with the same rank the
     leftmost merges first. Repeated rows get equal ids, an empty table stays empty, and a column `ids` is replaced.
+    `verify` also adds or replaces `round_trips`: whether the ids, decoded on the spot, give the text again.
     """
     shared = docs.sparkSession.sparkContext.broadcast(BytePairCodec(codec.ids, codec.ranks, codec.special_ids))
-    return with_computed(docs, "ids array<int>", lambda texts: [shared.value.encode(texts)], whole_text())
 
+    def columns(texts: pa.Array) -> Iterator[pa.Array]:
+        yield (ids := shared.value.encode(texts))
+        if verify:
+            yield pc.equal(pa.array(shared.value.decode(ids)), texts)
 
-def decode(rows: DataFrame, codec: BytePairCodec, into: str = "decoded") -> DataFrame:
-    """Add or replace the column `into` with the text that `ids` spell. A null list spells the empty text.
+    return with_computed(docs, "ids array<int>" + ", round_trips boolean" * verify, columns, whole_text())
+
+
+def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Add or replace `decoded`, the text that `ids` spell. A null list spells the empty text.
 
     Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
     shared = rows.sparkSession.sparkContext.broadcast(BytePairCodec(codec.ids, {}, codec.special_ids))
-    return with_computed(rows, f"{into} string", lambda ids: [shared.value.decode(ids)], F.col("ids"))
+    return with_computed(rows, "decoded string", lambda ids: [shared.value.decode(ids)], F.col("ids"))
