@@ -17,7 +17,7 @@ from tillstream.llm.decontamination import drop_contaminated
 from tillstream.llm.exact_dedup import drop_duplicates
 from tillstream.llm.jaccard_join import drop_near_duplicates
 from tillstream.llm.queries import BYTE_VOCABULARY, is_held_out
-from tillstream.llm.tasks import store, whole_text
+from tillstream.llm.tasks import store
 from tillstream.llm.toxicity import drop_toxic, train_toxicity_model
 from tillstream.scratch import temporary_folder
 
@@ -51,10 +51,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add or replace `ids`, `n_tokens` and `round_trips`: whether the ids decode to the text. Every row stays."""
     codec = bpe.BytePairCodec.from_file(tokenizer_file(BYTE_VOCABULARY))
-    decoded = bpe.decode(bpe.encode(docs, codec), codec, into="round_trips")
-    return decoded.withColumns(
-        {"round_trips": F.col("round_trips") == whole_text(), "n_tokens": F.size("ids").cast("bigint")}
-    )
+    return bpe.encode(docs, codec, verify=True).withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
