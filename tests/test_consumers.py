@@ -13,7 +13,7 @@ from tests.measuring import rows_read_by
 from tillstream.operators.layers import of_topics
 from tillstream.plans.ingestion import bounded_batch_drain
 from tillstream.schemas import OFFSETS, POSITION
-from tillstream.sources.batch_tables import BatchTable
+from tillstream.sources.batch_tables import BatchTable, HistoryTable
 from tillstream.sources.dataset import TABLES, Dataset
 from tillstream.sources.log import FileLog, Subscription
 from tillstream.streaming.consumers import BoundedReader, ReaderGroup, drain_groups, plan_batches, resume_groups
@@ -65,7 +65,7 @@ def test_offsets_do_not_advance_past_messages_that_were_not_stored(spark, log, l
     subscription = Subscription(["orders"], start=table(spark, OFFSETS, [("orders", 0, 0)]))
     arrive(log.path, [message("orders", 0, "a")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(BatchTable, "append", failing_append(0))
+        patch.setattr(HistoryTable, "append", failing_append(0))
         await_all([group.start(log, subscription)])
     assert rows_of(group.offsets.read()) == [("orders", 0, 0)]
     await_all([group.start(log, subscription)])

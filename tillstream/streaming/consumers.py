@@ -17,7 +17,7 @@ from tillstream.operators.sequencing import with_sequence
 from tillstream.schemas import BRONZE, OFFSETS, PARTITION, POSITION
 from tillstream.scratch import materialize, temporary_folder
 from tillstream.session import run_together
-from tillstream.sources.batch_tables import BATCH_ID, BatchTable, KeyedTable
+from tillstream.sources.batch_tables import BATCH_ID, HistoryTable, KeyedTable
 from tillstream.sources.kafka import KafkaLog
 from tillstream.sources.lake import Lake
 from tillstream.sources.log import EARLIEST, MessageLog, Subscription, end_offsets
@@ -50,8 +50,8 @@ class ReaderGroup:
         return f"group_{quote(self.group_id, safe='')}"
 
     @property
-    def inbox(self) -> BatchTable:
-        return self.lake.batch_table(f"{self._name}/inbox", RECEIVED)
+    def inbox(self) -> HistoryTable:
+        return self.lake.history_table(f"{self._name}/inbox", RECEIVED)
 
     @property
     def offsets(self) -> KeyedTable:
@@ -66,7 +66,7 @@ class ReaderGroup:
 
         def receive(messages: DataFrame, batch_id: int) -> None:
             inbox.append(messages, batch_id)
-            reached = offsets.read().unionByName(end_offsets(inbox.read([batch_id])))
+            reached = offsets.read().unionByName(end_offsets(inbox.read_batch(batch_id)))
             offsets.upsert(last_per(reached, PARTITION, ["next_offset"]), batch_id)
 
         messages = to_bronze(log.stream(subscription, checkpoint), POSITION)
