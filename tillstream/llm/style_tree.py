@@ -48,7 +48,9 @@ def _identify(host: str, outline: Outline) -> tuple[int, dict[Node, int]]:
     """The key of a page's layout, and of each of its nodes in the host's tree."""
     keys = {outline.nodes[0]: _hash(host)}
     for node in outline.nodes[1:]:
-        keys[node] = _hash(keys[node.parent], node.trail, node.ordinal, node.parent.children[node.trail])
+        # Like boxes are told apart by their place. Like paragraphs are one node, so a stock phrase among them stays.
+        place = (node.ordinal, node.parent.children[node.trail]) if node.container is node else ()
+        keys[node] = _hash(keys[node.parent], node.trail, *place)
     traits = ((key, node.has_headline, node.is_furniture, bool(node.texts)) for node, key in keys.items())
     return _hash(*traits), keys
 
