@@ -135,3 +135,17 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     # The digest is taken first, so that no text is carried through the final join.
     docs = Corpus(spark, data_dir).documents.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     return mark_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+ALL = (
+    secret_spans,
+    benchmark_overlap,
+    bpe_round_trip,
+    quality_cross_entropy,
+    page_main_text,
+    near_duplicate_components,
+    toxicity_scores,
+    token_shard_round_trip,
+    unigram_token_counts,
+    exact_duplicates,
+)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.tasks import map_batches, store, whole_text, with_computed
 from tillstream.llm.words import Words, offsets_of, owners, sorted_distinct, split_words
-from tillstream.operators.relational import union_all
+from tillstream.operators.relational import union_all, unused_name
 from tillstream.scratch import temporary_folder
 
 MAX_TRAINING_DOCS = 12_000
@@ -206,5 +206,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs`, unchanged, that score less than `threshold`."""
-    scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), model)
-    return scored.where(F.col("score") < threshold).select("row.*")
+    score = unused_name(docs, "score")
+    scored = with_computed(docs, f"{score} double", lambda texts: model.score(texts)[:1], whole_text())
+    return scored.where(F.col(score) < threshold).drop(score)
