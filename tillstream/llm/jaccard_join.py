@@ -3,8 +3,8 @@
 1. Documents with the same shingles become one set, so copies cost nothing further.
 2. Similar sets have similar sizes, so a pair is looked for only in the size band of its smaller set.
 3. Within a band, similar sets share a part key (`Similarity.part_keys`). A set without a shared key has no partner.
-   Each other set moves into the cell of its commonest key, and two cells form a tile if they share a key. Large
-   cells are cut into chunks, so every tile is small, and every candidate pair lies in exactly one.
+   Each other set moves into the cell of the commonest key near it, and two cells form a tile if they share a key.
+   Large cells are cut into chunks, so every tile is small, and every candidate pair lies in exactly one.
 4. A task compares the sets of a tile: first their bitmaps, whose bit counts bound the overlap from above, and
    then the sorted shingles of the few pairs that remain. It returns a link count and one spanning edge for each
    set, never the pairs.
@@ -62,7 +62,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, folder: str) -> DataFrame:
-    """The sets that may have a partner in a band, each with its `cell` and the `keys` that a partner could share."""
+    """The sets that may have a partner in a band, with the `keys` that it could share and their `commonest`."""
     keyed = sets.select("set_no", F.inline("bands")).select("*", F.explode("keys").alias("key")).drop("keys")
     shared = store(keyed.groupBy("key").count().where(F.col("count") > 1), "shared-keys", folder)
     # The list holds one set's own keys. Its commonest keys are its spares: they stem from passages that many
@@ -73,8 +73,20 @@ def _candidates(sets: DataFrame, folder: str) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("ranked"))
         .where(F.size("ranked") > F.col("spares"))
     )
-    keys = F.slice("ranked.key", 1, F.size("ranked") - F.col("spares"))
-    return ranked.select("set_no", "band_end", keys.alias("keys"), F.element_at(keys, -1).alias("cell"))
+    usable = F.slice("ranked", 1, F.size("ranked") - F.col("spares"))
+    return ranked.select("set_no", "band_end", usable["key"].alias("keys"), F.element_at(usable, -1).alias("commonest"))
+
+
+def _gather_in_cells(candidates: DataFrame, folder: str) -> DataFrame:
+    """Give each candidate a `cell`: the commonest key of any set that it shares a key with.
+
+    Any choice would find the same links. This one puts a family of near copies into very few cells, so that each
+    member is sent to very few tiles.
+    """
+    keyed = candidates.select("set_no", "band_end", "commonest", F.explode("keys").alias("key"))
+    offers = store(keyed.groupBy("key").agg(F.max("commonest").alias("offer")), "offers", folder)
+    by_candidate = keyed.join(broadcast_if_small(offers), "key").groupBy("set_no", "band_end")
+    return by_candidate.agg(F.collect_list("key").alias("keys"), F.max("offer")["key"].alias("cell"))
 
 
 def _with_shingles(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -131,6 +143,7 @@ def _tile_results(
     docs: DataFrame, sets: DataFrame, width: int, similarity: Similarity, chunk_sets: int, folder: str
 ) -> DataFrame:
     candidates = store(_candidates(sets, folder), "candidates", folder)
+    candidates = store(_gather_in_cells(candidates, folder), "gathered", folder)
     wanted = store(sets.drop("bands").join(candidates, "set_no", "left_semi"), "wanted", folder)
     seated = _seats(candidates, wanted, chunk_sets, folder).join(_with_shingles(docs, wanted, width), "set_no")
     tiles = seated.select(
