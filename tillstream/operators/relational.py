@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# In files. As a hash table in memory, narrow rows take about eight times as much.
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
