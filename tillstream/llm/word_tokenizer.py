@@ -1,6 +1,7 @@
 """Encoding with a `tokenizers` model that drops white space, by encoding each distinct word only once."""
 
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tillstream.llm.words import offsets_of, split_words
 
-REMEMBERED_BYTES = 64 * 1024 * 1024
+REMEMBERED_BYTES = 192 * 1024 * 1024
 BYTES_PER_REMEMBERED_WORD = 140
 WORDS_PER_CALL = 512
 
@@ -32,15 +33,29 @@ class WordTokenizer:
             raise ValueError(f"{path} does not encode words independently of the white space between them")
         return cls(tokenizer)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words as one text, which is far cheaper than one by one, and divide its tokens by their offsets."""
-        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
+    @cached_property
+    def _word_end_ids(self) -> np.ndarray:
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        return np.array([n for token, n in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)])
+
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words and the bounds between them. As one text they encode far faster than one by one."""
+        text = " ".join(words)
+        if len(self._word_end_ids) and all(map(str.isalpha, words)):
+            # Each word has a word end. If none has two, these show the bounds, and the costly offsets are not needed.
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.flatnonzero(np.isin(ids, self._word_end_ids, kind="table")) + 1
+            if len(ends) == len(words):
+                return ids, np.append(0, ends)
+        encoding = self.tokenizer.encode(text, add_special_tokens=False)
         word_starts = offsets_of([len(word) + 1 for word in words])
-        bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ids.itemsize
+        return np.array(encoding.ids, np.int32), np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+
+    def _learn(self, words: list[str]) -> None:
+        ids, bounds = self._encode_together(words)
         packed = ids.tobytes()
-        self._known.update(zip(words, (packed[start:end] for start, end in pairwise(bounds.tolist()))))
-        self._known_bytes += len(words) * BYTES_PER_REMEMBERED_WORD + int(word_starts[-1]) + len(packed)
+        self._known.update(zip(words, (packed[start:end] for start, end in pairwise((bounds * ids.itemsize).tolist()))))
+        self._known_bytes += len(words) * BYTES_PER_REMEMBERED_WORD + sum(map(len, words)) + len(packed)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens."""
@@ -48,7 +63,7 @@ class WordTokenizer:
             self._known, self._known_bytes = {}, 0
         words = split_words(texts)
         distinct = words.distinct.to_numpy(zero_copy_only=False)
-        new = [word for word in distinct if word not in self._known]
+        new = sorted((word for word in distinct if word not in self._known), key=str.isalpha)
         for start in range(0, len(new), WORDS_PER_CALL):
             self._learn(new[start : start + WORDS_PER_CALL])
         packed = [self._known[word] for word in distinct]
