@@ -47,7 +47,7 @@ def test_a_wavelet_matrix_answers_as_its_sequence_does(length, largest):
 
 
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, library):
-    pieces = st.sampled_from([*"aΣİ's1.́ \n\x1c\x85  ", "<|endoftext|>", "é", "̈́"])
+    pieces = st.sampled_from([*"Éß,!?)aΣİ's1.́ \n\x1c\x85  ", "<|endoftext|>", "é", "̈́"])
 
     @settings(deadline=None, max_examples=500)
     @given(st.lists(st.text() | st.lists(pieces).map("".join), min_size=1, max_size=3))

@@ -4,12 +4,25 @@ It holds one plane of bits for each bit of the values, highest first. Between pl
 with a zero in front, so counting the bits before a position leads from one plane to the next.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from tillstream.llm.words import offsets_of
 
 BLOCK_BITS = 512
 BLOCK_BYTES = BLOCK_BITS // 8
+VALUES_PER_MOVE = 2**14
+
+
+def _moves(bits: np.ndarray, zeros: int) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """The reordering after a plane, in pieces that fit the processor's cache: a stretch, places in it, their target."""
+    filled = [0, zeros]
+    for start in range(0, len(bits), VALUES_PER_MOVE):
+        stretch = slice(start, start + VALUES_PER_MOVE)
+        for bit, (places,) in enumerate(((~bits[stretch]).nonzero(), bits[stretch].nonzero())):
+            yield stretch, places, slice(filled[bit], filled[bit] + len(places))
+            filled[bit] += len(places)
 
 
 class BitPlane:
@@ -64,20 +77,24 @@ class WaveletMatrix:
         """The matrix of non-negative integers, with as many planes as the largest has bits."""
         largest = int(values.max(initial=1))
         values, planes = values.astype(np.min_scalar_type(largest)), []
+        moved, bits = np.empty_like(values), np.empty(len(values), bool)
         for shift in reversed(range(largest.bit_length())):
-            bits = values & (1 << shift) != 0
+            np.not_equal(np.bitwise_and(values, 1 << shift, out=moved), 0, out=bits)
             planes.append(BitPlane.of(bits))
-            values = np.concatenate((values.compress(~bits), values.compress(bits)))
+            for stretch, places, target in _moves(bits, planes[-1].zeros):
+                values[stretch].take(places, out=moved[target], mode="clip")
+            values, moved = moved, values
         return cls(planes)
 
     def to_array(self) -> np.ndarray:
         """All values, by undoing the reorderings from the last plane up."""
         values = np.zeros(self.length, np.min_scalar_type(2 ** len(self.planes) - 1))
+        restored = np.empty_like(values)
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, restored = plane.unpack(), np.empty_like(values)
-            restored[np.flatnonzero(~bits)] = values[: plane.zeros]
-            restored[np.flatnonzero(bits)] = values[plane.zeros :] | (1 << shift)
-            values = restored
+            values[plane.zeros :] |= 1 << shift
+            for stretch, places, target in _moves(plane.unpack(), plane.zeros):
+                restored[stretch][places] = values[target]
+            values, restored = restored, values
         return values
 
     def access(self, positions: np.ndarray) -> np.ndarray:

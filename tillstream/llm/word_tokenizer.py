@@ -1,11 +1,13 @@
 """Encoding with a `tokenizers` model that drops white space, by encoding each distinct word only once."""
 
+import string
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillstream.llm.words import offsets_of, split_words
@@ -13,6 +15,12 @@ from tillstream.llm.words import offsets_of, split_words
 REMEMBERED_BYTES = 192 * 1024 * 1024
 BYTES_PER_REMEMBERED_WORD = 140
 WORDS_PER_CALL = 512
+ID_BYTES = 4
+
+# Most words are plain: Latin-1 letters, perhaps before some punctuation.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = '!"#$%&)*,.:;?'
+PLAIN_WORD = f"^[{LETTERS}]+[{MARKS}]*$"
 
 
 @dataclass
@@ -24,27 +32,39 @@ class WordTokenizer:
     @classmethod
     def from_file(cls, path: str) -> "WordTokenizer":
         """Read a tokenizer's JSON file. One whose tokens depend on the white space around a word is an error."""
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        loaded = cls(Tokenizer.from_file(path))
+        loaded.tokenizer.no_truncation()
+        loaded.tokenizer.no_padding()
         probe = " One two\n\nthree\t4 "
-        whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in (probe, *probe.split()))
-        if whole != [token_id for word in words for token_id in word]:
+        if loaded._ids(probe) != [token_id for word in probe.split() for token_id in loaded._ids(word)]:
             raise ValueError(f"{path} does not encode words independently of the white space between them")
-        return cls(tokenizer)
+        return loaded
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    @cached_property
+    def _ignores_case_and_marks(self) -> bool:
+        """Whether a plain word is encoded like its letters in lower case and then its marks, whatever the letter."""
+        words = [(f"{letter}a{letter}", mark) for letter in LETTERS for mark in (*MARKS, MARKS)]
+        apart = " ".join(f"{letters.lower()} {mark}" for letters, mark in words)
+        if any(token.content.rstrip(MARKS).isalpha() for token in self.tokenizer.get_added_tokens_decoder().values()):
+            return False
+        return self._ids(" ".join(map("".join, words))) == self._ids(apart)
 
     @cached_property
-    def _word_end_ids(self) -> np.ndarray:
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        return np.array([n for token, n in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)])
+    def _ends_word(self) -> np.ndarray:
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        ends = [number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), ends)
 
     def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words and the bounds between them. As one text they encode far faster than one by one."""
         text = " ".join(words)
-        if len(self._word_end_ids) and all(map(str.isalpha, words)):
+        if self._ends_word.any() and "".join(words).isalpha():
             # Each word has a word end. If none has two, these show the bounds, and the costly offsets are not needed.
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-            ends = np.flatnonzero(np.isin(ids, self._word_end_ids, kind="table")) + 1
+            ids = np.array(self._ids(text), np.int32)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
             if len(ends) == len(words):
                 return ids, np.append(0, ends)
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
@@ -54,19 +74,35 @@ class WordTokenizer:
     def _learn(self, words: list[str]) -> None:
         ids, bounds = self._encode_together(words)
         packed = ids.tobytes()
-        self._known.update(zip(words, (packed[start:end] for start, end in pairwise((bounds * ids.itemsize).tolist()))))
+        self._known.update(zip(words, [packed[start:end] for start, end in pairwise((bounds * ID_BYTES).tolist())]))
         self._known_bytes += len(words) * BYTES_PER_REMEMBERED_WORD + sum(map(len, words)) + len(packed)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, without added special tokens."""
+    def _recall(self, words: pa.Array) -> pa.BinaryArray:
+        """The ids of each word, as bytes."""
         if self._known_bytes > REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        words = split_words(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        new = sorted((word for word in distinct if word not in self._known), key=str.isalpha)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._known.get, distinct.tolist())), pa.binary())
+        new = distinct[packed.is_null().to_numpy(zero_copy_only=False)]
+        letters_last = sorted(new, key=str.isalpha)
         for start in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[start : start + WORDS_PER_CALL])
-        packed = [self._known[word] for word in distinct]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        per_word = pa.ListArray.from_arrays(offsets_of(list(map(len, packed))) // ids.itemsize, ids).take(words.codes)
-        return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+            self._learn(letters_last[start : start + WORDS_PER_CALL])
+        learned = pa.array(list(map(self._known.get, new)), pa.binary())
+        return pc.replace_with_mask(packed, packed.is_null(), learned).take(words.indices)
+
+    def _encode_distinct(self, words: pa.Array) -> pa.BinaryArray:
+        """Like `_recall`, but "Word," and "word." share the work for "word" where the tokenizer allows it."""
+        if not self._ignores_case_and_marks:
+            return self._recall(words)
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD)
+        stems = self._recall(pc.if_else(is_plain, pc.ascii_rtrim(pc.utf8_lower(words), MARKS), words))
+        marks = self._recall(pc.if_else(is_plain, pc.utf8_ltrim(words, LETTERS), ""))
+        return pc.binary_join_element_wise(stems, marks, b"")
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, without added special tokens."""
+        words = split_words(texts)
+        _, bounds, ids = self._encode_distinct(words.distinct).take(words.codes).buffers()
+        offsets = np.frombuffer(bounds, np.int32)[words.offsets] // ID_BYTES
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32, offsets[-1]))

@@ -40,9 +40,13 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space: the space and U+0009 to U+000D."""
     pieces = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(pieces.values).to_numpy() > 0
-    encoded = pieces.values.filter(is_word).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(is_word)[pieces.offsets])
+    words, offsets = pieces.values, pieces.offsets.to_numpy().astype(np.int64)
+    # White space at either end of a text leaves an empty piece.
+    is_word = pc.binary_length(words).to_numpy() > 0
+    if not is_word.all():
+        words, offsets = words.filter(is_word), offsets - np.searchsorted(np.flatnonzero(~is_word), offsets)
+    encoded = words.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
