@@ -2,6 +2,7 @@ import random
 import struct
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.samples import ODD_ROWS, bag, documents, read_rows
 from tillstream.llm import queries
 from tillstream.llm.corpus import tokenizer_file
-from tillstream.llm.token_counts import PRE_TOKEN, PrefixTrie, count_tokens, piece_scores, token_totals
+from tillstream.llm.token_counts import PRE_TOKEN, PrefixTrie, UnigramCounter, count_tokens, piece_scores, token_totals
 
 
 @pytest.fixture(scope="module")
@@ -52,17 +53,18 @@ WORD = st.text("abc", min_size=1, max_size=9)
 
 
 @settings(deadline=None)
-@given(st.sets(WORD), st.lists(WORD), st.sampled_from([4, 1000]))
-def test_counts_are_those_of_the_best_of_all_spellings_however_small_the_trie(longer, words, max_nodes):
+@given(st.sets(WORD), st.lists(WORD, unique=True))
+def test_counts_are_those_of_the_best_of_all_spellings(longer, words):
     pieces = {piece: -random.Random(piece).uniform(1, 9) for piece in {*"abc", *longer}}
-    trie = PrefixTrie(pieces, byte_fallback=False, max_nodes=max_nodes)
-    assert list(map(trie.count, words)) == [max(spellings(word, pieces))[1] for word in words]
+    counts = UnigramCounter(pieces, byte_fallback=False).count(pa.array(words, pa.string()))
+    assert counts.tolist() == [max(spellings(word, pieces))[1] for word in words]
 
 
-def test_a_shared_prefix_is_scored_once_and_a_tie_goes_to_the_longer_piece():
-    trie = PrefixTrie({"a": -1.0, "b": -1.0, "ab": -2.0}, byte_fallback=True)
-    assert [trie.count(word) for word in ("abab", "aba", "abab", "abé")] == [2, 2, 2, 3]
-    assert len(trie.scores) == len(["", "a", "ab", "aba", "abab", "abé"])
+def test_a_shared_prefix_is_scored_once_and_a_tie_goes_to_the_shorter_spelling():
+    words, pieces = pa.array(["abab", "abé", "aba"]), {"a": -1.0, "b": -1.0, "ab": -2.0}
+    assert len(PrefixTrie(words).parents) == len(["", "a", "ab", "aba", "abé", "abab"])
+    assert UnigramCounter(pieces, byte_fallback=True).count(words).tolist() == [2, 3, 2]
+    assert UnigramCounter(pieces, byte_fallback=False).count(words).tolist() == [2, 2, 2]
 
 
 def test_odd_rows_are_counted_and_totalled(spark, unigram_count):

@@ -1,30 +1,33 @@
 """Counting the tokens of a unigram tokenizer without producing them.
 
 A unigram tokenizer picks the likeliest way to spell each pre-token with its pieces. The best score of a prefix
-does not depend on what follows, so each task inserts its distinct pre-tokens in a trie, computes one forward score
-per node, and stores the token count where a pre-token ends. Words with a common stem share that work, and a
+does not depend on what follows, so the distinct pre-tokens of each batch are inserted in a trie, which gets one
+forward score per node and a token count where a pre-token ends. Words with a common stem share that work, and a
 repeated word costs one lookup. The job is a scan; only totals are shuffled.
 """
 
 import math
 import re
-from array import array
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillstream.llm.tasks import whole_text, with_computed
+from tillstream.llm.words import offsets_of, owners
 
 # In normalized text "▁" stands for a space. A pre-token is a word with the spaces before it, or a line feed.
 PRE_TOKEN = re.compile(r"▁*[^▁\n]+|▁+|\n")
 # How much less likely than the rarest piece SentencePiece makes a character that it does not know.
 UNKNOWN_PENALTY = 10.0
-MAX_TRIE_NODES = 600_000
+CODE_POINT_BITS = 21
 
 
 def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
@@ -44,92 +47,109 @@ def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
 
 
 class PrefixTrie:
-    """The pre-tokens seen so far. Node `n` is a prefix whose best spelling has `scores[n]` and `counts[n]` tokens.
+    """The trie of distinct, non-empty words, as arrays. Nodes are numbered level by level, and 0 is the root.
 
-    A trie of `max_nodes` nodes starts afresh, which bounds its memory and changes no count.
+    Node `n` adds `characters[n]` to `parents[n]`, word `w` ends at `terminals[w]`, and `levels` are the numbers at
+    which each depth begins.
     """
 
-    def __init__(self, pieces: dict[str, float], byte_fallback: bool, max_nodes: int = MAX_TRIE_NODES):
-        # The endings of pieces are listed too, so that the search for longer pieces knows when to stop.
-        self._endings = {piece[start:]: -math.inf for piece in pieces for start in range(len(piece))} | pieces
-        self._pieces, self._byte_fallback, self._max_nodes = pieces, byte_fallback, max_nodes
-        self._unknown_score = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
-        self._clear()
-
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._terminal_counts: dict[str, int] = {}
-        self.scores, self.counts = array("d", [0.0]), array("q", [0])
-
-    def count(self, pre_token: str) -> int:
-        return self._terminal_counts.get(pre_token) or self._insert(pre_token)
-
-    def _insert(self, pre_token: str) -> int:
-        if len(self.scores) >= self._max_nodes:
-            self._clear()
-        node, path = 0, array("q", [0])
-        for character in pre_token:
-            edge = node << 21 | ord(character)
-            node = self._children.get(edge)
-            if node is None:
-                node = self._add_node(pre_token, path)
-                if node < self._max_nodes:
-                    self._children[edge] = node
-            path.append(node)
-        self._terminal_counts[pre_token] = self.counts[node]
-        return self.counts[node]
-
-    def _add_node(self, pre_token: str, path: array) -> int:
-        """Score the prefix that is one character longer than `path`. Of equal scores, the longer last piece wins."""
-        scores, counts, end = self.scores, self.counts, len(path)
-        best, count = -math.inf, 0
-        if (character := pre_token[end - 1]) not in self._pieces:
-            best = scores[path[-1]] + self._unknown_score
-            count = counts[path[-1]] + (len(character.encode()) if self._byte_fallback else 1)
-        for start in range(end - 1, -1, -1):
-            score = self._endings.get(pre_token[start:end])
-            if score is None:
-                break
-            score += scores[path[start]]
-            if score >= best:
-                best, count = score, counts[path[start]] + 1
-        scores.append(best)
-        counts.append(count)
-        return len(scores) - 1
+    def __init__(self, words: pa.Array):
+        order = pc.sort_indices(words).to_numpy()
+        words = words.take(order)
+        lengths = pc.utf8_length(words).to_numpy()
+        text = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<i4")
+        offsets, places = offsets_of(lengths), np.arange(len(text))
+        word = owners(offsets)
+        depths, previous_length = places - offsets[word], np.append(0, lengths)[word]
+
+        # Inserted in sorted order, a word needs new nodes from where it first differs from the word before.
+        differences = offsets_of((depths >= previous_length) | (text != text[places - previous_length]))
+        is_new = differences[1:] > differences[offsets[word]]
+        keys = depths << 32 | places
+        nodes = np.sort(keys[is_new])
+        self.characters = np.append(0, text[nodes & 0xFFFFFFFF])
+        # A node's parent is the last node made before it one level up.
+        self.parents = np.append(0, np.searchsorted(nodes, nodes - (1 << 32)))
+        self.levels = 1 + offsets_of(np.bincount(nodes >> 32))
+        self.terminals = np.empty(len(words), np.int64)
+        self.terminals[order] = 1 + np.searchsorted(nodes, keys[offsets[1:] - 1])
+
+
+class UnigramCounter:
+    """The pieces of a unigram model, as an automaton that reads a word backwards and meets each piece that ends it."""
+
+    def __init__(self, pieces: dict[str, float], byte_fallback: bool):
+        endings = sorted({"", *(piece[start:] for piece in pieces for start in range(len(piece)))})
+        state_of = {ending: state for state, ending in enumerate(endings)}
+        steps = sorted((state_of[e[1:]] << CODE_POINT_BITS | ord(e[0]), state_of[e]) for e in endings[1:])
+        self._steps, self._targets = map(np.array, zip(*steps))
+        self._scores = np.array([pieces.get(ending, -np.inf) for ending in endings])
+        self._unknown_score, self._byte_fallback = min(pieces.values()) - UNKNOWN_PENALTY, byte_fallback
+
+    def _last_pieces(self, trie: PrefixTrie) -> list[np.ndarray]:
+        """Each way to end a prefix, sorted by node: its node, the node before its last piece, and its gain.
+
+        A gain is a complex number, the log probability less `1j` per token. Complex numbers are ordered by their real
+        part first, so the maximum is the likeliest spelling, and of equally likely ones the shortest.
+        """
+        nodes = np.arange(1, len(trie.parents))
+        tokens = 1 + self._byte_fallback * np.searchsorted([0x80, 0x800, 0x10000], trie.characters[1:], side="right")
+        found = [(nodes, trie.parents[1:], self._unknown_score - 1j * tokens)]
+        before, states = nodes, np.zeros_like(nodes)
+        while len(nodes):
+            wanted = states << CODE_POINT_BITS | trie.characters[before]
+            steps = np.minimum(np.searchsorted(self._steps, wanted), len(self._steps) - 1)
+            alive = np.flatnonzero((self._steps[steps] == wanted) & (before > 0))
+            nodes, before, states = nodes[alive], trie.parents[before[alive]], self._targets[steps[alive]]
+            whole = np.flatnonzero(self._scores[states] > -np.inf)
+            found.append((nodes[whole], before[whole], self._scores[states[whole]] - 1j))
+        columns = [np.concatenate(column) for column in zip(*found)]
+        by_node = np.argsort(columns[0], kind="stable")
+        return [column[by_node] for column in columns]
+
+    def count(self, words: pa.Array) -> np.ndarray:
+        """The tokens in the best spelling of each of some distinct, non-empty words."""
+        trie = PrefixTrie(words)
+        nodes, before, gains = self._last_pieces(trie)
+        first_way, forward = offsets_of(np.bincount(nodes)), np.zeros(len(trie.parents), complex)
+        for start, end in pairwise(trie.levels):
+            ways = slice(first_way[start], first_way[end])
+            totals = forward[before[ways]] + gains[ways]
+            forward[start:end] = np.maximum.reduceat(totals, first_way[start:end] - ways.start)
+        return -forward.imag[trie.terminals].astype(np.int64)
 
 
 @dataclass(frozen=True)
-class _Counter:
-    """A serialized model, from which each worker builds a trie that lasts across its batches."""
+class _Model:
+    """A serialized SentencePiece model, which each worker unpacks once."""
 
     serialized: bytes
-    max_nodes: int
 
     @cached_property
-    def _model(self) -> SentencePieceProcessor:
+    def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.serialized)
 
     @cached_property
-    def _trie(self) -> PrefixTrie:
-        has_bytes = any(map(self._model.is_byte, range(len(self._model))))
-        return PrefixTrie(piece_scores(self._model), has_bytes, self.max_nodes)
+    def _counter(self) -> UnigramCounter:
+        has_bytes = any(map(self._processor.is_byte, range(len(self._processor))))
+        return UnigramCounter(piece_scores(self._processor), has_bytes)
 
-    def count(self, texts: pa.Array) -> tuple[list[int], list[int]]:
-        n_pre_tokens, n_tokens = [], []
-        for text in texts.to_pylist():
-            pre_tokens = PRE_TOKEN.findall(self._model.normalize(text))
-            n_pre_tokens.append(len(pre_tokens))
-            n_tokens.append(sum(map(self._trie.count, pre_tokens)))
-        return n_pre_tokens, n_tokens
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = [PRE_TOKEN.findall(self._processor.normalize(text)) for text in texts.to_pylist()]
+        pre_tokens = pa.array(split, pa.list_(pa.string()))
+        distinct, offsets = pre_tokens.values.dictionary_encode(), pre_tokens.offsets.to_numpy()
+        running = offsets_of(self._counter.count(distinct.dictionary)[distinct.indices])
+        return np.diff(offsets), np.diff(running[offsets])
 
 
-def count_tokens(docs: DataFrame, model_path: str, max_trie_nodes: int = MAX_TRIE_NODES) -> DataFrame:
+def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add or replace `n_pre_tokens` and `n_tokens`, under the pieces of a SentencePiece model file.
 
     Both are 0 for a null or empty text. An unknown character counts as its UTF-8 bytes if the model has byte
-    pieces, and as one token otherwise. Repeated rows get equal counts, and an empty table stays empty.
+    pieces, and as one token otherwise. Of equally likely spellings the shortest counts. Repeated rows get equal
+    counts, and an empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_Counter(Path(model_path).read_bytes(), max_trie_nodes))
+    shared = docs.sparkSession.sparkContext.broadcast(_Model(Path(model_path).read_bytes()))
     fields = "n_pre_tokens bigint, n_tokens bigint"
     return with_computed(docs, fields, lambda texts: shared.value.count(texts), whole_text())
 
