@@ -133,6 +133,14 @@ class TextIndex:
         return joined.withColumn(name, entry).drop(other)
 
 
+def _with_entry(docs: DataFrame, name: str, index: TextIndex | None) -> DataFrame:
+    """An index that the caller did not ask to keep is as large as the corpus, so it goes once it has been read."""
+    if index is not None:
+        return index.with_entry(docs, name)
+    with temporary_folder(docs.sparkSession, "text-index") as folder:
+        return TextIndex.build(docs, folder).with_entry(docs, name)
+
+
 def mark_duplicates(docs: DataFrame, index: TextIndex | None = None) -> DataFrame:
     """Add or replace `keep_id`, `group_size` and `kept`. `index` holds all texts of `docs`, and is built if absent.
 
@@ -141,7 +149,7 @@ def mark_duplicates(docs: DataFrame, index: TextIndex | None = None) -> DataFram
     every repeat of that document; `drop_duplicates` leaves just one of them. An empty table stays empty.
     """
     entry, group = unused_name(docs, "entry"), unused_name(docs, "group")
-    indexed = (index or TextIndex.build(docs)).with_entry(docs, entry)
+    indexed = _with_entry(docs, entry, index)
     summary = F.struct(F.max("doc_id").alias("keep_id"), F.count("*").alias("size"))
     groups = store(indexed.groupBy(entry).agg(summary.alias(group)), "equal-texts")
     keep_id, size = F.col(group)["keep_id"], F.col(group)["size"]
@@ -153,4 +161,4 @@ def mark_duplicates(docs: DataFrame, index: TextIndex | None = None) -> DataFram
 def drop_duplicates(docs: DataFrame, index: TextIndex | None = None) -> DataFrame:
     """One unchanged row for each distinct text: the one with the largest `doc_id`, where null is the smallest."""
     entry = unused_name(docs, "entry")
-    return one_row_per((index or TextIndex.build(docs)).with_entry(docs, entry), entry)
+    return one_row_per(_with_entry(docs, entry, index), entry)
