@@ -12,17 +12,18 @@ import re
 import string
 import zlib
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.automata import Automaton
 from tillstream.llm.tasks import store, whole_text, with_computed
+from tillstream.operators.relational import union_all
 
 # Each rule's pattern and the least length of its group `value`. Spans that start together are listed in this order.
 RULES = {
@@ -111,11 +112,13 @@ def learn_formats(
 ) -> Formats:
     """Infer formats from a repeatable sample of the `candidates`, bounded by the two parameters."""
     examples = found.select(F.inline("candidates")).where(F.length("shape") <= max_example_length)
-    # Spark applies this limit in every task before the shuffle, so no task receives a whole kind.
-    rank = F.row_number().over(Window.partitionBy("kind").orderBy("draw", "shape"))
-    sample = examples.select("kind", "draw", "shape").distinct().withColumn("rank", rank)
-    by_kind = sample.where(F.col("rank") <= examples_per_kind).groupBy("kind").agg(F.collect_list("shape"))
-    return Formats.from_examples(dict(by_kind.collect()))
+    distinct = examples.select("kind", "draw", "shape").distinct()
+    of_each_kind = (distinct.where(F.col("kind").eqNullSafe(kind)) for kind in (*RULES, None))
+    sample = union_all(rows.orderBy("draw", "shape").limit(examples_per_kind) for rows in of_each_kind)
+    by_kind = defaultdict(list)
+    for kind, _, shape in sample.collect():
+        by_kind[kind].append(shape)
+    return Formats.from_examples(by_kind)
 
 
 def score_candidates(found: DataFrame, formats: Formats, min_log_odds: float = MIN_LOG_ODDS) -> DataFrame:
