@@ -214,6 +214,23 @@ class AwkwardData:
         self.random.shuffle(messages)
         return messages
 
+    def payment(self) -> str:
+        amount = self.pick(100, 100, 100, 100.004, 200, *WRONG_VALUES)
+        tender = self.pick(*[{"Amount": amount, "Kind": "card"}] * 20, '{"Amount": 9}', [{"Amount": 9}], *WRONG_VALUES)
+        settled = self.pick(*[True] * 12, False, "true", 1, *WRONG_VALUES)
+        fields = [("OrderID", self.order_id(among=400)), ("Settled", settled), ("Tender", tender)]
+        return json.dumps(dict(self.random.sample(fields, 3)))
+
+    def strays(self) -> list[tuple]:
+        """Payments, dead letters and the items of offline tills, in a partition of their own."""
+        offline = [(f"x{number % 25}", schemas.OFFLINE_ORDER_ID, *self.item()[2:]) for number in range(30)]
+        texts = [
+            *((schemas.PAYMENTS.topic, text) for text in self.with_repeats(self.payment, 300)),
+            *((schemas.DEAD_LETTER_TOPIC, text) for text in self.with_repeats(lambda: self.text(ORDERS), 80)),
+            *((ITEMS.topic, wire_text(ITEMS, record)) for record in offline),
+        ]
+        return [message(topic, offset, text, self.sent_at(), 7) for offset, (topic, text) in enumerate(texts)]
+
     def archive_file(self, number: int) -> tuple:
         feed = self.random.choice(schemas.FEEDS)
         lines = [
@@ -224,7 +241,7 @@ class AwkwardData:
         return f"/{feed.topic}/{second}/part-{number}.json", "\n".join(lines)
 
     def tables(self) -> dict[str, list]:
-        log = self.log()
+        log = self.log() + AwkwardData(seed=2).strays()
         first = min(row[2] for row in log if row[:2] == ("orders", 0))
         last = max(row[2] for row in log if row[:2] == ("orders", 0))
         return {

@@ -6,7 +6,19 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.plans import archiving, estimates, ingestion, live, menu, monitoring, predictions, quality, sales, tills
+from tillstream.plans import (
+    archiving,
+    estimates,
+    ingestion,
+    live,
+    menu,
+    monitoring,
+    predictions,
+    quality,
+    recovery,
+    sales,
+    tills,
+)
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -22,4 +34,6 @@ def plans_in(*modules: ModuleType) -> dict[str, Plan]:
 
 
 def all_plans() -> dict[str, Plan]:
-    return plans_in(tills, ingestion, archiving, live, monitoring, quality, sales, menu, estimates, predictions)
+    return plans_in(
+        tills, ingestion, archiving, live, monitoring, recovery, quality, sales, menu, estimates, predictions
+    )

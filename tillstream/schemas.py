@@ -104,6 +104,32 @@ ITEMS = Feed(
 FEEDS = (ORDERS, ITEMS)
 TOPICS = tuple(feed.topic for feed in FEEDS)
 
+# The fields that the senders' next record version adds, by topic.
+NEWER_FIELDS = {
+    ORDERS.topic: (
+        Field("CustomerID", "customer_id", "string", "string"),
+        Field("CustomerName", "customer_name", "string", "string"),
+        Field("Status", "status", "string", "string"),
+    ),
+    ITEMS.topic: (
+        Field("SpecialInstructions", "special_instructions", "string", "string"),
+        Field("DiscountApplied", "discount_applied", "double", "double"),
+    ),
+}
+
+PAYMENTS = Feed(
+    "payments",
+    (
+        Field("OrderID", "order_id", "string", "string"),
+        Field("Settled", "settled", "boolean", "boolean"),
+        Field("Tender", "tender", "struct<Amount: double>", "struct<Amount: double>"),
+    ),
+)
+# Orders that could not be delivered to their own topic.
+DEAD_LETTER_TOPIC = "orders_dlq"
+# The order id that a till puts on items while it is offline.
+OFFLINE_ORDER_ID = "00000000-0000-4000-8000-000000000000"
+
 STORED_ORDERS = (
     "order_id string, order_date string, store_id bigint, global_id string, country string, "
     "payment_method string, total_amount bigint"
