@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillstream.functions.measures import total
 from tillstream.operators.layers import of_topics, to_bronze, to_silver
 from tillstream.operators.relational import union_labelled
-from tillstream.schemas import BRONZE, FEEDS, Feed
+from tillstream.schemas import FEEDS, Feed
 from tillstream.sources.lake import Lake
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.ingest import bronze_table, read_silver
+from tillstream.streaming.bronze import Bronze
+from tillstream.streaming.ingest import SilverLayout, read_silver
 
 
 def compare_tables(expected: DataFrame, stored: DataFrame) -> DataFrame:
@@ -30,14 +31,15 @@ def compare_tables(expected: DataFrame, stored: DataFrame) -> DataFrame:
 def reconcile_layers(messages: DataFrame, lake: Lake, warehouse: Warehouse, unwrap: str = "decode") -> DataFrame:
     """Compare each layer of each order topic with what follows from the one before.
 
-    Meant for layers that have caught up, and for `messages` that are all that bronze was given.
+    Meant for layers that have caught up, and for `messages` that are all that bronze was given. Rows that have
+    expired from bronze show as a difference.
     """
 
     def layers(feed: Feed) -> DataFrame:
-        bronze, silver = lake.read(bronze_table(feed.topic), BRONZE), read_silver(lake, feed)
+        bronze, silver = Bronze(lake, feed.topic).read(), read_silver(lake, feed)
         comparisons = {
             "bronze": compare_tables(to_bronze(of_topics(messages, feed.topic)), bronze),
-            "silver": compare_tables(to_silver(bronze, feed, unwrap), silver),
+            "silver": compare_tables(to_silver(bronze, SilverLayout.of(lake, feed).feed, unwrap), silver),
             "warehouse": compare_tables(silver, warehouse.read(feed.topic)),
         }
         return union_labelled(comparisons, "layer")

@@ -23,11 +23,13 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# Streams append to the catalog's tables by path. Without this, a query by name needs REFRESH TABLE to see that.
+LIVE_CATALOG = {"spark.sql.filesourceTableRelationCacheSize": "0"}
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's tuning. Without `master`, the one given to spark-submit applies."""
-    conf = SparkConf().setAppName("tillstream").setAll(list({**TUNING, **(overrides or {})}.items()))
+    conf = SparkConf().setAppName("tillstream").setAll(list({**TUNING, **LIVE_CATALOG, **(overrides or {})}.items()))
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()

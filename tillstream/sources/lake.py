@@ -1,11 +1,13 @@
 """A folder of named tables, with the checkpoints of the streams that fill them."""
 
+import json
 import posixpath
 import re
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +19,7 @@ from tillstream.storage import OwnFolders, Storage
 
 # Formats that are just files. Any other, such as `delta`, is taken to keep its own schema and file list.
 PLAIN_FORMATS = ("parquet", "orc")
+NOTE = "_note.json"
 
 _REGISTERING = threading.Lock()
 
@@ -93,21 +96,32 @@ class Lake:
             reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
         return reader.load(self.path(table))
 
-    def stream(self, table: str, schema: str) -> DataFrame:
+    def stream(self, table: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
         if self.file_format in PLAIN_FORMATS:
-            return stream_files(self.spark, self.path(table), schema, self.file_format)
+            return stream_files(self.spark, self.path(table), schema, self.file_format, options)
         return self.spark.readStream.format(self.file_format).load(self.path(table))
 
-    def _later_versions(self, table: str) -> int:
-        return len(Storage(self.spark, self.root).names_in(self.path(f"_versions/{table}")))
+    def _version_number(self, table: str) -> int:
+        versions = Storage(self.spark, self.root).names_in(self.path(f"_versions/{table}"))
+        return max((int(version.rpartition("_v")[2]) for version in versions), default=0)
 
     def current_version(self, table: str) -> str:
-        """The name under which a table's rows and checkpoint lie. It changes whenever the table is rebuilt."""
-        number = self._later_versions(table)
+        """The name under which a table's rows lie. It changes whenever the table is rewritten."""
+        number = self._version_number(table)
         return f"{table}_v{number}" if number else table
 
     def next_version(self, table: str) -> str:
-        return f"{table}_v{self._later_versions(table) + 1}"
+        """A name for a rewrite of the table. One that an abandoned rewrite has used is skipped."""
+        versions = (f"{table}_v{number}" for number in count(self._version_number(table) + 1))
+        return next(version for version in versions if not self.exists(version))
+
+    def write_note(self, version: str, note: Mapping[str, object]) -> None:
+        """Keep, with the rows of a new version, what its streams need to know about it."""
+        Storage(self.spark, self.root).write_file(self.path(f"{version}/{NOTE}"), json.dumps(note).encode())
+
+    def note_of(self, version: str) -> dict:
+        storage, path = Storage(self.spark, self.root), self.path(f"{version}/{NOTE}")
+        return json.loads(storage.read_file(path)) if storage.exists(path) else {}
 
     def switch_to(self, table: str, version: str) -> None:
         """Make the `next_version` of a table its current one, in one step. The older ones stay where they are."""

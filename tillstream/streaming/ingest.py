@@ -1,6 +1,7 @@
 """The way from the topics to the warehouse: bronze keeps the text, silver types it, and gold is its copy."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.layers import to_bronze, to_silver, to_silver_with_provenance
 from tillstream.operators.relational import union_all
-from tillstream.schemas import BRONZE, FEEDS, PARTITION, TOPICS, Feed
+from tillstream.schemas import FEEDS, NEWER_FIELDS, PARTITION, TOPICS, Feed, Field
 from tillstream.sources.kafka import kafka_start
 from tillstream.sources.lake import Lake
 from tillstream.sources.log import EARLIEST, LATEST, MessageLog, Subscription, end_offsets, pinned_start
 from tillstream.sources.warehouse import Warehouse
+from tillstream.streaming.bronze import POSITION_FIELD, SOURCE_POSITION, Bronze, bronze_table
 from tillstream.streaming.runner import AS_ROWS_ARRIVE, DRAIN, await_all, start_append
 
 ORDER_TOPIC_PATTERN = "order.*"
@@ -20,12 +22,6 @@ BRONZE_TRIGGER = "20 seconds"
 
 # The name under which a bronze or silver query reports the broker times of each batch in its progress.
 BROKER_TIMES = "broker_times"
-# The column in which a bronze row keeps its message's partition and offset.
-SOURCE_POSITION = "source_position"
-
-
-def bronze_table(topic: str) -> str:
-    return f"bronze_{topic}"
 
 
 def silver_table(topic: str) -> str:
@@ -43,12 +39,6 @@ def _reporting_broker_times(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _start_table(rows: DataFrame, lake: Lake, table: str, trigger: str) -> StreamingQuery:
-    """Register a table by name, and append a stream to its current version."""
-    lake.register(table, rows.schema)
-    return start_append(rows, lake, lake.current_version(table), trigger)
-
-
 def start_bronze(
     log: MessageLog,
     lake: Lake,
@@ -69,7 +59,8 @@ def start_bronze(
         messages = log.stream(Subscription([topic], pattern, start), lake.checkpoint(table))
         position = F.struct("partition_no", "msg_offset").alias(SOURCE_POSITION)
         bronze = _reporting_broker_times(to_bronze(messages, [*extra_columns, position]))
-        queries[topic] = _start_table(bronze, lake, table, trigger)
+        lake.register(table, bronze.drop(SOURCE_POSITION).schema)
+        queries[topic] = start_append(bronze, lake, lake.current_version(table), trigger, checkpoint=table)
     return queries
 
 
@@ -77,21 +68,56 @@ def bronze_offsets(lake: Lake, topics: Sequence[str] = TOPICS) -> DataFrame:
     """(topic, partition_no, next_offset): how far bronze has committed each partition, or where it began there."""
     reached = []
     for topic in topics:
-        table = bronze_table(topic)
+        table, bronze = bronze_table(topic), Bronze(lake, topic)
         reached += [start_of(lake.spark, lake.checkpoint(table)) for start_of in (pinned_start, kafka_start)]
-        if lake.exists(table):
-            stored = lake.read(table, f"{SOURCE_POSITION} struct<partition_no: bigint, msg_offset: bigint>")
-            reached.append(end_offsets(stored.select(F.lit(topic).alias("topic"), f"{SOURCE_POSITION}.*")))
+        if lake.exists(bronze.version):
+            stored = bronze.read(POSITION_FIELD).select(F.lit(topic).alias("topic"), f"{SOURCE_POSITION}.*")
+            reached += [end_offsets(stored), bronze.expired()]
     return union_all(reached).groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
 
 
+@dataclass(frozen=True)
+class SilverLayout:
+    """The columns of a silver table: the fields of `feed`, and perhaps each row's provenance."""
+
+    feed: Feed
+    has_provenance: bool
+
+    @classmethod
+    def of(cls, lake: Lake, feed: Feed) -> "SilverLayout":
+        """The layout that the table was last rewritten with, or else that of `feed`."""
+        table = silver_table(feed.topic)
+        version = lake.current_version(table)
+        note = lake.note_of(version)
+        fields = tuple(Field(*field) for field in note.get("fields", feed.fields))
+        return cls(Feed(feed.topic, fields), note.get("has_provenance", version != table))
+
+    def parse(self, bronze: DataFrame, unwrap: str = "decode") -> DataFrame:
+        return (to_silver_with_provenance if self.has_provenance else to_silver)(bronze, self.feed, unwrap)
+
+
 def start_silver_table(
     bronze: DataFrame, lake: Lake, feed: Feed, unwrap: str = "decode", trigger: str = AS_ROWS_ARRIVE
 ) -> StreamingQuery:
-    """Append one typed row to `silver_<topic>` for each row of a bronze stream."""
+    """Append one typed row to `silver_<topic>` for each row of a bronze stream, in the layout that the table has."""
     table = silver_table(feed.topic)
-    parse = to_silver if lake.current_version(table) == table else to_silver_with_provenance
-    return _start_table(parse(_reporting_broker_times(bronze), feed, unwrap), lake, table, trigger)
+    rows = SilverLayout.of(lake, feed).parse(_reporting_broker_times(bronze), unwrap)
+    lake.register(table, rows.schema)
+    return start_append(rows, lake, lake.current_version(table), trigger)
+
+
+def _rewrite_silver(lake: Lake, layout: SilverLayout, bronze: DataFrame | None) -> DataFrame:
+    topic = layout.feed.topic
+    table, stored = silver_table(topic), Bronze(lake, topic)
+    if bronze is None and not stored.expired().isEmpty():
+        raise ValueError(f"rows of {bronze_table(topic)} have expired, so a rewrite from it would lose them in {table}")
+    version = lake.next_version(table)
+    rows = layout.parse(stored.stream(version) if bronze is None else bronze)
+    await_all([start_append(rows, lake, version, DRAIN)])
+    lake.write_note(version, {"fields": layout.feed.fields, "has_provenance": layout.has_provenance})
+    lake.switch_to(table, version)
+    lake.register(table, rows.schema)
+    return lake.read(version, rows.schema)
 
 
 def rebuild_silver(lake: Lake, feed: Feed, bronze: DataFrame | None = None) -> DataFrame:
@@ -99,30 +125,42 @@ def rebuild_silver(lake: Lake, feed: Feed, bronze: DataFrame | None = None) -> D
 
     The rows are streamed into a new version of the table, to which readers switch at once when it is complete. A
     silver stream must be stopped before the switch; restarted, it goes on from where the rebuild ended. From then
-    on rows also have `is_corrupt`, `corrupt_record` and `producer_timestamp`.
+    on rows also have `is_corrupt`, `corrupt_record` and `producer_timestamp`. The lake's own bronze table is refused
+    once any of its rows have expired.
     """
-    table = silver_table(feed.topic)
-    version = lake.next_version(table)
-    rows = to_silver_with_provenance(lake.stream(bronze_table(feed.topic), BRONZE) if bronze is None else bronze, feed)
-    await_all([start_append(rows, lake, version, DRAIN)])
-    lake.switch_to(table, version)
-    lake.register(table, rows.schema)
-    return lake.read(version, rows.schema)
+    return _rewrite_silver(lake, SilverLayout(SilverLayout.of(lake, feed).feed, has_provenance=True), bronze)
+
+
+def upgrade_silver(lake: Lake, feed: Feed, fields: Sequence[Field] | None = None) -> bool:
+    """Add `fields`, by default those of the next record version, to a silver table, and fill them in from bronze.
+
+    Like a rebuild, this switches to a new version of the table, and needs all of bronze. The table remembers its
+    fields, so its stream and its readers take them up without being told. Returns False, and changes nothing, if
+    the table has them all.
+    """
+    layout = SilverLayout.of(lake, feed)
+    wanted = NEWER_FIELDS[feed.topic] if fields is None else fields
+    if added := [field for field in wanted if field.key not in layout.feed.keys]:
+        widened = Feed(feed.topic, (*layout.feed.fields, *added))
+        _rewrite_silver(lake, SilverLayout(widened, layout.has_provenance), None)
+    return bool(added)
 
 
 def start_silver(
     lake: Lake, feeds: Sequence[Feed] = FEEDS, unwrap: str = "decode", trigger: str = AS_ROWS_ARRIVE
 ) -> dict[str, StreamingQuery]:
     """Feed the lake's silver tables from its bronze tables. Returns a query per topic."""
-    return {
-        feed.topic: start_silver_table(lake.stream(bronze_table(feed.topic), BRONZE), lake, feed, unwrap, trigger)
-        for feed in feeds
-    }
+    queries = {}
+    for feed in feeds:
+        bronze = Bronze(lake, feed.topic).stream(reader=lake.current_version(silver_table(feed.topic)))
+        queries[feed.topic] = start_silver_table(bronze, lake, feed, unwrap, trigger)
+    return queries
 
 
 def read_silver(lake: Lake, feed: Feed) -> DataFrame:
-    """The committed rows of a silver table."""
-    return lake.read(lake.current_version(silver_table(feed.topic)), feed.silver_schema).select(*feed.keys)
+    """The committed rows of a silver table, with any fields that an upgrade has added."""
+    stored = SilverLayout.of(lake, feed).feed
+    return lake.read(lake.current_version(silver_table(feed.topic)), stored.silver_schema).select(*stored.keys)
 
 
 def export_silver(lake: Lake, warehouse: Warehouse, mode: str = "errorifexists") -> None:
@@ -147,7 +185,8 @@ def run_all_layers(
 def layer_counts(lake: Lake) -> DataFrame:
     """(topic, bronze_rows, silver_rows) as committed at the time of the call."""
     return union_all(
-        lake.read(bronze_table(feed.topic), BRONZE)
+        Bronze(lake, feed.topic)
+        .read()
         .agg(F.count("*").alias("bronze_rows"))
         .select(
             F.lit(feed.topic).alias("topic"),

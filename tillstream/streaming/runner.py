@@ -32,9 +32,11 @@ def _writer(stream: DataFrame, checkpoint: str, trigger: str) -> DataStreamWrite
     return writer.trigger(availableNow=True) if trigger == DRAIN else writer.trigger(processingTime=trigger)
 
 
-def start_append(stream: DataFrame, lake: Lake, table: str, trigger: str) -> StreamingQuery:
-    """Append a stream to a lake table exactly once, under a checkpoint named after the table."""
-    writer = _writer(stream, lake.checkpoint(table), trigger).option("mergeSchema", "true")
+def start_append(
+    stream: DataFrame, lake: Lake, table: str, trigger: str, checkpoint: str | None = None
+) -> StreamingQuery:
+    """Append a stream to a lake table exactly once, under a `checkpoint` that is by default named after the table."""
+    writer = _writer(stream, lake.checkpoint(checkpoint or table), trigger).option("mergeSchema", "true")
     return writer.start(lake.path(table), lake.file_format)
 
 
