@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 from tillstream.functions.clock import HOUR
 from tillstream.functions.wire import UNWRAPPERS
-from tillstream.jobs import database
+from tillstream.jobs import database, named_tables, recovery, retention
 from tillstream.jobs.archive import compact_archive
 from tillstream.jobs.lake_tables import refresh_dashboard_from_silver
 from tillstream.jobs.publish import publish_orders, publish_till_lines
 from tillstream.operators.generate import SyntheticOrders
+from tillstream.operators.recovery import LINK_MILLISECONDS, settlement_status
 from tillstream.plans.catalog import all_plans
 from tillstream.schemas import COUNTRIES, FEEDS, TOPICS
 from tillstream.scratch import materialize
@@ -174,6 +175,50 @@ def _rebuild_silver(spark: SparkSession, args: Namespace) -> None:
             ingest.rebuild_silver(_lake(spark, args), feed)
 
 
+def _upgrade_silver(spark: SparkSession, args: Namespace) -> None:
+    """Add the next record version's fields to silver tables, filled in from bronze. Stop their streams first."""
+    for feed in FEEDS:
+        if feed.topic in args.topics:
+            ingest.upgrade_silver(_lake(spark, args), feed)
+
+
+def _expire_bronze(spark: SparkSession, args: Namespace) -> None:
+    """Remove old bronze rows that silver has read, and merge the rest. Stop the topics' streams first."""
+    lake, feeds = _lake(spark, args), [feed for feed in FEEDS if feed.topic in args.topics]
+    for feed in feeds:
+        retention.expire_bronze(lake, feed.topic, args.before)
+    retention.retention_report(lake, feeds).orderBy(["broker_day", "topic"], ascending=False).show()
+
+
+def _tables(spark: SparkSession, args: Namespace) -> None:
+    """Show the columns and counts of the catalog's bronze and silver tables."""
+    named_tables.describe_tables(spark, args.database, args.tables).show(1000, truncate=False)
+
+
+def _export_by_name(spark: SparkSession, args: Namespace) -> None:
+    """Copy the silver tables to the warehouse, finding them through a shared catalog."""
+    named_tables.export_by_name(spark, args.database, _warehouse(spark, args), args.mode)
+
+
+def _settlements(spark: SparkSession, args: Namespace) -> None:
+    """Match payments to orders in the table settlements, and count the orders by status."""
+    settlements = _lake(spark, args).replace(settlement_status(_log(spark, args).read()), "settlements")
+    settlements.groupBy("status").count().show()
+
+
+def _dead_letters(spark: SparkSession, args: Namespace) -> None:
+    """Store the dead letters whose order never arrived, and count all of them by outcome."""
+    log, lake = _log(spark, args), _lake(spark, args)
+    letters = recovery.resend_dead_letters(log, lake) if args.resend else recovery.sort_dead_letters(log.read(), lake)
+    letters.groupBy("outcome").count().show()
+
+
+def _relink_items(spark: SparkSession, args: Namespace) -> None:
+    """Give the items of offline tills back to their orders, and count them by status."""
+    links = recovery.relink_offline_items(_log(spark, args).read(), _lake(spark, args), args.within_ms)
+    links.groupBy("status").count().show()
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy the silver tables to the warehouse."""
     FreshnessMonitor(_lake(spark, args)).export(_warehouse(spark, args), args.mode)
@@ -291,6 +336,29 @@ def build_parser() -> ArgumentParser:
     command = add("rebuild-silver", _rebuild_silver, _add_lake)
     command.add_argument("--topics", nargs="+", choices=TOPICS, default=TOPICS)
 
+    command = add("upgrade-silver", _upgrade_silver, _add_lake)
+    command.add_argument("--topics", nargs="+", choices=TOPICS, default=TOPICS)
+
+    command = add("expire-bronze", _expire_bronze, _add_lake)
+    command.add_argument("--topics", nargs="+", choices=TOPICS, default=TOPICS)
+    command.add_argument("--before", required=True, type=datetime.fromisoformat, help="a date or time, by default UTC")
+
+    command = add("tables", _tables)
+    command.add_argument("--database", default="default")
+    command.add_argument("--tables", nargs="+", default=named_tables.LAYER_TABLES)
+
+    command = add("export-by-name", _export_by_name, _add_warehouse)
+    command.add_argument("--database", default="default")
+    command.add_argument("--mode", choices=["errorifexists", "overwrite"], default="errorifexists")
+
+    add("settlements", _settlements, _add_log, _add_lake)
+
+    command = add("dead-letters", _dead_letters, _add_log, _add_lake)
+    command.add_argument("--resend", action="store_true", help="also publish the missing orders")
+
+    command = add("relink-items", _relink_items, _add_log, _add_lake)
+    command.add_argument("--within-ms", type=int, default=LINK_MILLISECONDS, help="default: %(default)s")
+
     command = add("export", _export, _add_lake, _add_warehouse)
     command.add_argument("--mode", choices=["errorifexists", "overwrite"], default="errorifexists")
 
