@@ -51,11 +51,20 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+# A decimal reference with more digits than any code point has. Python refuses to convert thousands of digits.
+LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 # Containers below this depth are counted as part of the one above them. Their text is kept.
 MAX_NODE_DEPTH = 48
 
 
+def _decode_references(text: str) -> str:
+    """Eight significant digits already lie beyond Unicode, so a longer number decodes as they do."""
+    if "&#" in text:
+        text = LONG_REFERENCE.sub(lambda reference: f"&#0{reference[1].lstrip('0')[:8]}", text)
+    return unescape(text)
+
+
 @dataclass(eq=False)
 class Node:
     """A part of the layout. Paragraphs, headings and lists without a class are the content of the node around them.
@@ -117,7 +126,7 @@ class Outline:
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].is_unread:
-            self._pieces.append(unescape(text))
+            self._pieces.append(_decode_references(text))
             if self._places.get("a"):
                 self._open[-1].node.link_chars += len(self._pieces[-1].strip())
 
