@@ -6,11 +6,14 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.samples import bag, documents, read_rows
 from tillstream.llm import queries
 from tillstream.llm.html_outline import Outline
 from tillstream.llm.style_tree import extract_main_text
+from tillstream.operators import relational
+from tillstream.session import settings as spark_settings
 
 PAGE = "page_id bigint, url string, html string"
 
@@ -69,6 +72,7 @@ def named_layout(n):
         ("<p>cut off <a href='x", ["cut off"]),
         ("</div></p><![CDATA[x]]><?php ?>text<script>never closed", ["text"]),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deep"),
+        pytest.param(f"a&#{'9' * 5000};b &#{'0' * 5000}65; &#{'0' * 5000}", ["a\ufffdb A \ufffd"], id="long references"),
     ],
 )
 def test_blocks(page, blocks):
@@ -111,6 +115,16 @@ def test_lone_repeated_and_odd_pages(spark):
     assert extract_main_text(documents(spark, [], PAGE)).isEmpty()
 
 
+def test_the_pages_of_one_layout_are_spread_over_tasks_when_nothing_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", -1)
+    pages = spark.range(45_000).selectExpr("'http://hot.example/' || id AS url", "'<p>page ' || id AS html", "id")
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with spark_settings(spark, large):
+        right = extract_main_text(pages).withColumn("task", F.spark_partition_id()).where("text = 'page ' || id")
+        sizes = [size for _, size in right.groupBy("task").count().collect()]
+    assert sum(sizes) == 45_000 and max(sizes) < 31_000
+
+
 def test_the_query_returns_exactly_each_pages_article(spark, typical_data):
     expected = Counter()
     for page_id, url, page in read_rows(typical_data, "pages", "page_id", "url", "html"):

@@ -26,6 +26,7 @@ from xxhash import xxh3_64_intdigest
 from tillstream.llm.html_outline import Node, Outline
 from tillstream.llm.tasks import store, whole_text, with_computed
 from tillstream.operators.relational import broadcast_if_small, unused_name
+from tillstream.operators.skew import HotKeys
 from tillstream.scratch import temporary_folder
 
 CONTENT_WEIGHT = 0.9
@@ -153,16 +154,18 @@ def extract_main_text(
     nodes, the first is the core. A page may be of any length or depth, and an empty table stays empty.
 
     Pages are parsed twice, for the tree and for their text, so that no copy of them is stored. They are shuffled
-    only if the verdicts on their layouts are too many to broadcast.
+    only if the verdicts on their layouts are too many to broadcast, and those of a common layout are then spread
+    by their URL.
     """
+    layout, blocks, verdicts = (unused_name(pages, name) for name in ("layout", "blocks", "verdicts"))
     with temporary_folder(pages.sparkSession, "style-tree") as folder:
         parsed = with_computed(pages, NODES, partial(_for_each_page, _nodes_of), *_host_and_html())
         outlines = store(parsed.select("layout", "nodes"), "outlines", folder)
         tree = store(site_style_tree(outlines), "tree", folder)
         judged = store(_judge_layouts(outlines, tree, min_relative_importance, trust_markup), "layouts")
+        common = HotKeys.of(outlines.select(F.col("layout").alias(layout)), layout)
 
-    layout, blocks, verdicts = (unused_name(pages, name) for name in ("layout", "blocks", "verdicts"))
     fields = f"{layout} bigint, {blocks} array<struct<place: int, text: string>>"
     parsed = with_computed(pages, fields, partial(_for_each_page, _blocks_of), *_host_and_html())
-    joined = parsed.join(broadcast_if_small(judged).toDF(layout, verdicts), layout, "left")
+    joined = common.join(parsed, broadcast_if_small(judged).toDF(layout, verdicts), "left", spread_by=["url"])
     return joined.withColumn("text", _main_text(F.col(blocks), F.col(verdicts))).drop(layout, blocks, verdicts)
