@@ -22,7 +22,13 @@ def test_generated_orders_reach_the_warehouse_the_dashboard_and_the_archive(spar
     run("bronze --log ~/log --lake ~/lake --start earliest --trigger drain")
     run("silver --lake ~/lake --trigger drain")
     run("rebuild-silver --lake ~/lake --topics orders")
+    run("upgrade-silver --lake ~/lake")
+    run("expire-bronze --lake ~/lake --before 2999-01-01")
     run("export --lake ~/lake --warehouse path=~/warehouse")
+    run("export-by-name --warehouse path=~/by-name")
+    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{folder}/orders") for folder in ("warehouse", "by-name")))
+    run("tables --tables silver_orders")
+    assert "CustomerName" in capsys.readouterr().out
     run("all-layers --log ~/log --lake ~/lake --warehouse path=~/warehouse")
     run("dashboard --lake ~/lake --warehouse path=~/warehouse")
     dashboard = spark.read.parquet(f"{tmp_path}/warehouse/dashboard")
@@ -36,6 +42,14 @@ def test_generated_orders_reach_the_warehouse_the_dashboard_and_the_archive(spar
     assert capsys.readouterr().out.count("|complete|") == 20
 
 
+@pytest.mark.parametrize(
+    ("command", "shown"), [("settlements", "mismatch"), ("dead-letters", "resend"), ("relink-items", "doubtful")]
+)
+def test_recovery_commands_count_what_they_stored(run, awkward_data, capsys, command, shown):
+    run(f"{command} --log {awkward_data}/broker_log.parquet --lake ~/lake")
+    assert shown in capsys.readouterr().out
+
+
 def test_till_lines_are_published(spark, run, tmp_path, awkward_data):
     run(f"publish --till-lines {awkward_data}/till_lines.parquet --menu ~/menu.csv --log ~/log --lake ~/lake")
     topics = spark.read.parquet(f"{tmp_path}/log/*").select("topic").distinct()
