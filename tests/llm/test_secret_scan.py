@@ -27,7 +27,7 @@ FRAGMENTS += [made_up(HEX, 12, 0), made_up(HEX, 11, 1), "AKIA" + made_up(UPPER,
 def by_the_rules(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        [m.span(2) for m in re.finditer(assign, text or "", re.IGNORECASE | re.ASCII) if len(m[2]) >= 6],
+        [m.span() for m in re.finditer(assign, text or "", re.IGNORECASE | re.ASCII) if len(m[2]) >= 6],
         [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20],
         [m.span() for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 24],
     ]
@@ -57,6 +57,30 @@ def test_the_query_keeps_every_span_of_the_rules(spark, tmp_path, typical_data):
     assert all(sum(row[kind] for row in result) > 10 for kind in ("n_assign", "n_access", "n_hex"))
 
 
+def test_the_query_starts_an_assignment_at_its_keyword(spark, tmp_path):
+    # The credentials are made up for the test.
+    expected = {
+        "password=Hunter-2": "assign:0:17",
+        'é🙂 {"API_Key" : "abcdef"}': "assign:5:23",
+        f"token={made_up(HEX, 24, 0)}": "assign:0:30,hex:6:30",
+        f"{made_up(HEX, 23, 0)}apikey: AKIA{made_up(UPPER, 16, 0)}": "hex:0:24,assign:23:51,access:31:51",
+        "password = short": "",
+    }
+    result = queries.secret_spans(spark, write_corpus(tmp_path, documents=list(enumerate(expected))))
+    found = [(row.spans, row.base_sha256) for row in result.orderBy("doc_id").collect()]
+    assert found == [(spans, sha256(spans.encode()).hexdigest()) for spans in expected.values()]
+
+
+def test_keywords_are_left_out_unless_asked_for_and_change_no_score(spark):
+    formats = Formats.from_examples({"session": [made_up(HEX, 20, n) for n in range(100)]})
+    docs = documents(spark, [(1, f"token: {made_up(HEX, 20, 998)} {made_up(HEX, 20, 999)}")])
+    plain = scan_for_secrets(docs, formats).first().secrets
+    whole = scan_for_secrets(docs, formats, with_keywords=True).first().secrets
+    assert [secret[:3] for secret in plain] == [("assign", 7, 27), ("inferred", 28, 48)]
+    assert [secret[:3] for secret in whole] == [("assign", 0, 27), ("inferred", 28, 48)]
+    assert [secret[3:] for secret in whole] == [secret[3:] for secret in plain]
+
+
 def test_learned_formats_find_keys_without_a_keyword_and_leave_long_words_alone(spark):
     def key(seed):
         return "zq_" + made_up(string.ascii_letters + string.digits, 30, seed)

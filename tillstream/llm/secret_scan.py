@@ -51,9 +51,9 @@ CANDIDATES = "candidates array<struct<kind: string, start: bigint, end: bigint,
 SECRETS = "secrets array<struct<kind: string, start: bigint, end: bigint, format: string, log_odds: double>>"
 
 
-def _candidates_in(text: str) -> list[tuple]:
+def _candidates_in(text: str, with_keywords: bool) -> list[tuple]:
     spans = [
-        (kind, *match.span("value"))
+        (kind, *match.span("value"), match.start(0 if with_keywords else "value"))
         for kind, (pattern, least) in RULES.items()
         for match in pattern.finditer(text)
         if len(match["value"]) >= least
@@ -61,18 +61,25 @@ def _candidates_in(text: str) -> list[tuple]:
     spans.sort(key=lambda span: span[1])
     starts, reach = [span[1] for span in spans], list(accumulate((span[2] for span in spans), max, initial=0))
     tokens = (match.span() for match in LONG_TOKEN.finditer(text))
-    spans += [(None, start, end) for start, end in tokens if reach[bisect_left(starts, end)] <= start]
-    spans.sort(key=lambda span: span[1])
+    spans += [(None, start, end, start) for start, end in tokens if reach[bisect_left(starts, end)] <= start]
+    spans.sort(key=lambda span: span[3])
     # Copies of a text make the same draws, so they count as one example. A draw tells nothing about the token.
     return [
-        (kind, start, end, text[start:end].translate(SHAPE), zlib.crc32(b"%d of %d" % (start, len(text))) >> 1)
-        for kind, start, end in spans
+        (kind, opening, end, text[start:end].translate(SHAPE), zlib.crc32(b"%d of %d" % (start, len(text))) >> 1)
+        for kind, start, end, opening in spans
     ]
 
 
-def find_candidates(docs: DataFrame) -> DataFrame:
-    """Add or replace `candidates`: the rules' matches, and with a null `kind` the long tokens that overlap none."""
-    return with_computed(docs, CANDIDATES, lambda texts: [list(map(_candidates_in, texts.to_pylist()))], whole_text())
+def find_candidates(docs: DataFrame, with_keywords: bool = False) -> DataFrame:
+    """Add or replace `candidates`: the rules' matches, and with a null `kind` the long tokens that overlap none.
+
+    `with_keywords` starts an assignment's span at its keyword. Shapes and overlaps always go by the value alone.
+    """
+
+    def scan(texts: pa.Array) -> list[list]:
+        return [[_candidates_in(text, with_keywords) for text in texts.to_pylist()]]
+
+    return with_computed(docs, CANDIDATES, scan, whole_text())
 
 
 def _by_chance(shape: str) -> float:
@@ -138,16 +145,19 @@ def score_candidates(found: DataFrame, formats: Formats, min_log_odds: float = M
     return with_computed(found, SECRETS, score, F.col("candidates")).drop("candidates")
 
 
-def scan_for_secrets(docs: DataFrame, formats: Formats | None = None, min_log_odds: float = MIN_LOG_ODDS) -> DataFrame:
+def scan_for_secrets(
+    docs: DataFrame, formats: Formats | None = None, min_log_odds: float = MIN_LOG_ODDS, with_keywords: bool = False
+) -> DataFrame:
     """`doc_id` and `secrets` for each row of `docs`. Without `formats`, they are learned from these documents.
 
     A secret has a `kind`, a `start` and exclusive `end` in code points, its likeliest `format` and the `log_odds` of
-    that. For `assign` the span is the value, without its keyword. Secrets are ordered by start and then by `RULES`.
+    that. For `assign` the span is the value or, `with_keywords`, the whole match from the keyword on; only the value
+    is scored. Secrets are ordered by start and then by `RULES`.
     Texts and secrets of any length are read whole. A null or empty text has none, and if no rule ever matches,
     nothing is inferred either. Repeated rows get equal results, a null id is carried along, other columns are
     ignored, and an empty table gives an empty one.
     """
-    found = find_candidates(docs.select("doc_id", "text")).drop("text")
+    found = find_candidates(docs.select("doc_id", "text"), with_keywords).drop("text")
     if formats is None:
         found = store(found, "secret-candidates")
         formats = learn_formats(found)
